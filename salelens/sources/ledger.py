@@ -1,0 +1,35 @@
+"""Which landed responses a batch job has taken, so that reruns and overlapping runs handle each one once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from salelens.sources.table import Table
+
+
+def handle_once(responses: DataFrame, ledger_path: str, handle: Callable[[DataFrame, int], object]) -> None:
+    """Call `handle(batch, load)` for the responses that no finished load has covered.
+
+    A load's response ids are recorded before it is handled. If the job stops, the rerun hands over the same
+    responses under the same number, so tables that already hold that load skip it and the others catch up.
+    """
+    ledger = Table(responses.sparkSession, ledger_path, {"response_id": "BIGINT"})
+
+    def finish(batch: DataFrame, load: int) -> None:
+        handle(batch, load)
+        ledger.folder.touch(f"_finished-{load}")
+
+    earlier = ledger.loads()
+    if earlier:
+        if not ledger.folder.has(f"_finished-{earlier[-1]}"):
+            finish(_claimed(responses, ledger.read_load(earlier[-1])), earlier[-1])
+        responses = responses.join(ledger.read(), "response_id", "left_anti")
+    new_ids = responses.select("response_id")
+    if not (earlier and new_ids.isEmpty()):
+        finish(responses, ledger.append(new_ids))
+
+
+def _claimed(responses: DataFrame, ids: DataFrame) -> DataFrame:
+    if not ids.join(responses, "response_id", "left_anti").isEmpty():
+        raise RuntimeError("An earlier run stopped midway. Rerun it with its own input before loading anything else.")
+    return responses.join(ids, "response_id", "left_semi")
