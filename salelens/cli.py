@@ -114,9 +114,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("salelens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    arguments = {name: OPTIONS[name].open(spark, value) if OPTIONS[name].open else value for name, value in given.items()}
+    opened = {name: OPTIONS[name].open(spark, value) for name, value in given.items() if OPTIONS[name].open}
     try:
-        result = job(**arguments)
+        result = job(**(given | opened))
     except (feed_checks.SchemaDriftError, TemporalLeakError) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1

@@ -43,7 +43,8 @@ def largest_sticker_set(stickers: str = "stickers") -> str:
     return f"""aggregate(
         sort_array({stickers}.sticker_id),
         named_struct('previous', bigint(NULL), 'run', 0, 'longest', 1),
-        (seen, sticker_id) -> named_struct('previous', sticker_id, 'run', {run}, 'longest', greatest(seen.longest, {run})),
+        (seen, sticker_id) ->
+            named_struct('previous', sticker_id, 'run', {run}, 'longest', greatest(seen.longest, {run})),
         seen -> seen.longest)"""
 
 

@@ -25,6 +25,11 @@ def name_array(names: Iterable[str]) -> str:
     return array(f"'{name}'" for name in names)
 
 
+def is_one_of(value: str, names: Iterable[str]) -> str:
+    """Whether a string is one of the names, of which there may be none."""
+    return f"array_contains(CAST({name_array(names)} AS ARRAY<STRING>), {value})"
+
+
 def struct(fields: Mapping[str, str]) -> str:
     """A struct with the given field names and expressions."""
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"

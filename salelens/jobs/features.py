@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from salelens.functions.prices import APEX_THRESHOLD
-from salelens.functions.syntax import name_array
+from salelens.functions.syntax import is_one_of
 from salelens.jobs.ingest import ingest_responses
 from salelens.operators.features import current_features, feature_changes, source_columns
 from salelens.operators.versions import current_sales, versions_of
@@ -45,7 +45,7 @@ def refresh_features(responses: DataFrame, warehouse: Warehouse, threshold: floa
     ingest_responses(responses, warehouse)
     loads = unreflected_loads(warehouse)
     versions = warehouse.sales.read()
-    deliveries = versions.where(f"array_contains({name_array(['', *loads])}, concat(source, '-', string(load)))")
+    deliveries = versions.where(is_one_of("concat(source, '-', string(load))", loads))
     touched = current_sales(versions_of(versions, deliveries), source_columns(FEATURE_ROWS))
     before = warehouse.features.read()
     changes = warehouse.features.apply(feature_changes(touched, threshold))

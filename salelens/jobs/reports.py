@@ -15,7 +15,9 @@ from salelens.sources.scratch import materialize
 from salelens.sources.table import publish
 
 
-def publish_all(spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def publish_all(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
     """Compute and publish the named tables side by side, and return them read back."""
 
     def compute_and_publish(name: str) -> DataFrame:
@@ -31,13 +33,13 @@ def profile_targets(versions: DataFrame, report_folder: str, threshold: float =
     ratios = derive(sales.where(HAS_POSITIVE_PRICES), columns)
     usable = build_features(sales, price_profile.RATIO_SERIES, threshold)
     tables = {
-        "ratio_statistics": lambda: price_profile.ratio_statistics(ratios, threshold),
+        "distribution_stats": lambda: price_profile.ratio_statistics(ratios, threshold),
         "target_histograms": lambda: price_profile.ratio_histograms(usable),
         "quality_report": lambda: price_profile.quality_report(sales),
         "apex_counts": lambda: price_profile.apex_counts(ratios, threshold),
         "top_apex_sales": lambda: price_profile.top_apex_sales(ratios, threshold),
     }
-    return publish_all(versions.sparkSession, report_folder, tables)["ratio_statistics"]
+    return publish_all(versions.sparkSession, report_folder, tables)["distribution_stats"]
 
 
 def profile_features(versions: DataFrame, report_folder: str, threshold: float = APEX_THRESHOLD) -> DataFrame:

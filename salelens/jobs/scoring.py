@@ -45,7 +45,7 @@ def score_listings(listings: DataFrame, store: DataFrame, warehouse: Warehouse)
 
 
 def promote_models(versions: DataFrame, store: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Test the saved challengers on the newest sales; write the decisions and the model store that follows from them."""
+    """Test the saved challengers on the newest sales; write the decisions and the resulting model store."""
     test = temporal_split(materialize(current_features(versions, (*saved.SCORING_COLUMNS, "sold_at")))).test
     decisions = publish(saved.promotion_decisions(test, store), warehouse.path("promotion_decisions"))
     publish(saved.apply_promotions(store, decisions), warehouse.path("saved_models"))

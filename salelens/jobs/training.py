@@ -64,7 +64,7 @@ def train_and_compare(
     )
     best = tuning.best_fits(searched)
     tables = {
-        "model_comparison": lambda: _comparison(split, baselines, best) if best else small_frame(spark, [], _COMPARISON),
+        "model_comparison": lambda: _comparison(split, baselines, best),
         "baselines": lambda: baselines,
         "tree_trials": lambda: tuning.trial_report(spark, searched),
         "feature_importance": lambda: tuning.importance_report(spark, best.get("target_b")),
@@ -74,6 +74,8 @@ def train_and_compare(
 
 
 def _comparison(split: TemporalSplit, baselines: DataFrame, fits: Mapping[str, TreeFit]) -> DataFrame:
+    if not fits:
+        return small_frame(baselines.sparkSession, [], _COMPARISON)
     trees = tree_predictions(split.test, fits).selectExpr(
         "replace(target, 'target', 'model') AS model", "target", "'trees' AS method", "actual", "prediction"
     )
@@ -128,7 +130,11 @@ def retrain(features: DataFrame, registry: ModelRegistry, trials: int, max_round
 
 
 def weekly_retrain(
-    versions: DataFrame, registry: ModelRegistry, trials: int = tuning.TRIALS, max_rounds: int = MAX_ROUNDS, seed: int = 0
+    versions: DataFrame,
+    registry: ModelRegistry,
+    trials: int = tuning.TRIALS,
+    max_rounds: int = MAX_ROUNDS,
+    seed: int = 0,
 ) -> DataFrame:
     """Run one retraining of the appraisal-residual trees, promoting them only if they beat the champion.
 

@@ -53,7 +53,8 @@ class ModelRegistry:
         """The run that was promoted last and its model, loaded from storage; None before the first run."""
         if not self._runs.loads():
             return None
-        ((run, encoder, folder),) = totals(self.history().where("promoted"), "max(struct(run, encoder, ensemble_folder))")
+        promoted = self.history().where("promoted")
+        ((run, encoder, folder),) = totals(promoted, "max(struct(run, encoder, ensemble_folder))")
         return run, TreeModel(TreeEncoder(**json.loads(encoder)), GBTRegressionModel.load(f"{self.path}/{folder}"))
 
     def record(self, challenger: TreeFit, **decision) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from salelens.functions.dates import SOLD_MONTH
 from salelens.functions.metrics import percentage_error, rmse_log
 from salelens.functions.prices import PRICE_COLUMNS, REFERENCE_PRICE
-from salelens.functions.syntax import name_array
+from salelens.functions.syntax import is_one_of
 from salelens.models.evaluation import prediction_errors
 from salelens.models.linear import LinearModel, Term
 from salelens.operators.frames import aggregate, small_frame, stack_levels, stacked, union_all, with_columns
@@ -24,8 +24,8 @@ SCORING_COLUMNS = (*MODEL_INPUTS, *TARGETS, *PRICE_COLUMNS)
 # A larger store is scored in several passes, which keeps the generated code of each small.
 MODELS_PER_PASS = 16
 
-_KNOWN_TARGET = f"array_contains({name_array(TARGETS)}, target)"
-_USABLE_TERMS = f"""filter(terms, term -> array_contains({name_array(MODEL_INPUTS)}, term.feature)
+_KNOWN_TARGET = is_one_of("target", TARGETS)
+_USABLE_TERMS = f"""filter(terms, term -> {is_one_of("term.feature", MODEL_INPUTS)}
     AND term.std != 0 AND term.mean IS NOT NULL AND term.weight IS NOT NULL)"""
 
 _NO_PREDICTIONS = """inline(CAST(array() AS

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from salelens.functions.syntax import double, name_array
+from salelens.functions.syntax import double, is_one_of
 from salelens.operators.binning import hexagon_counts, histograms
 from salelens.operators.frames import aggregate, broadcast_if_small, small_frame, stack_levels, stacked, with_columns
 from salelens.operators.moments import Moments, collect_moments
@@ -99,9 +99,7 @@ def _association(moments: Moments, i: int, j: int) -> tuple[float, float | None]
 
 def target_correlations(matrix: DataFrame) -> DataFrame:
     """From a `correlation_matrix`, the numeric features ranked by the strength of their link to each target."""
-    pairs = matrix.where(
-        f"array_contains({name_array(TARGETS)}, feature_y) AND array_contains({name_array(NUMERIC_FEATURES)}, feature_x)"
-    )
+    pairs = matrix.where(is_one_of("feature_y", TARGETS)).where(is_one_of("feature_x", NUMERIC_FEATURES))
     # Rounding lets correlations that are equal but for the order of summation tie.
     rank = "row_number() OVER (PARTITION BY feature_y ORDER BY round(abs(r), 12) DESC NULLS LAST, feature_x)"
     return pairs.selectExpr("feature_y AS target", "feature_x AS feature", "n", "r", f"{rank} AS rank")

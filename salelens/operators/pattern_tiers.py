@@ -25,23 +25,32 @@ _MIN_PREMIUM = 1.2
 _MIN_STANDARD_ERRORS = 3
 
 
-def learn_pattern_tiers(train: DataFrame) -> DataFrame:
-    """The `pattern_tier` of each pattern that stands out. Prices count as evidence, so pass only training sales."""
+def learn_pattern_tiers(sales: DataFrame) -> DataFrame:
+    """The `pattern_tier` of each pattern that stands out, from sales with their `side` of the split.
+
+    Scores describe the pattern itself and are taken from all sales. Prices count as evidence only on the training
+    side, so the tiers give nothing away about the test sales.
+    """
+    evidence = with_columns(sales, premium="IF(side = 'train', target_c, NULL)")
     patterns = aggregate(
-        train,
+        evidence,
         PATTERN_KEY,
         "max(blue_gem_playside) AS blue_gem",
         "max(fade_pct) AS fade",
-        "count(*) AS n",
-        "sum(target_c) AS total",
+        "count(premium) AS n",
+        "sum(premium) AS total",
     )
     finishes = aggregate(
-        train, FINISH_KEY, "count(*) AS finish_n", "sum(target_c) AS finish_total", "stddev_pop(target_c) AS spread"
+        evidence,
+        FINISH_KEY,
+        "count(premium) AS finish_n",
+        "sum(premium) AS finish_total",
+        "stddev_pop(premium) AS spread",
     )
     compared = with_columns(
         patterns.join(broadcast_if_small(finishes), list(FINISH_KEY)),
-        excess="total / n - try_divide(finish_total - total, finish_n - n)",
-        standard_error="spread * sqrt(1 / n + try_divide(1, finish_n - n))",
+        excess="try_divide(total, n) - try_divide(finish_total - total, finish_n - n)",
+        standard_error="spread * sqrt(try_divide(1, n) + try_divide(1, finish_n - n))",
     )
     scored = " ".join(
         f"WHEN {score} >= {least} THEN '{score}_{tier}'"

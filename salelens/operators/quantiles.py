@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salelens.functions.syntax import double, double_array
+from salelens.functions.syntax import double, double_array, struct
 from salelens.operators.frames import aggregate, aliased, broadcast_if_small, totals
 
 MAX_VALUES = 200_000
@@ -77,9 +77,16 @@ class _Bracket(NamedTuple):
 
     def summary(self, of_inside: str) -> str:
         """Aggregate: the bracket's ends, the counts that place it in its group, and `of_inside`."""
-        return f"""named_struct(
-            'low', max({self.low}), 'high', max({self.high}), 'n', count({self.value}),
-            'n_before', count_if({self.value} <= {self.low}), 'n_inside', count({self.inside}), 'inside', {of_inside})"""
+        return struct(
+            {
+                "low": f"max({self.low})",
+                "high": f"max({self.high})",
+                "n": f"count({self.value})",
+                "n_before": f"count_if({self.value} <= {self.low})",
+                "n_inside": f"count({self.inside})",
+                "inside": of_inside,
+            }
+        )
 
 
 def _group(keys: Sequence[str]) -> str:

@@ -56,8 +56,10 @@ def _require_fraction(fraction: float) -> None:
         raise ValueError(f"The fraction must be strictly between 0 and 1, not {fraction}.")
 
 
-def temporal_split(rows: DataFrame, time_column: str = "sold_at", test_fraction: float = TEST_FRACTION) -> TemporalSplit:
-    """Split at the time of the row that starts the newest `test_fraction`. Rows tied with it all go to the test side."""
+def temporal_split(
+    rows: DataFrame, time_column: str = "sold_at", test_fraction: float = TEST_FRACTION
+) -> TemporalSplit:
+    """Split at the time of the row that starts the newest `test_fraction`. All rows of that time are test rows."""
     _require_fraction(test_fraction)
     cutoff = instant_at(rows, time_column, lambda n: min(int(n * (1 - test_fraction)), n - 1))
     if cutoff is None:

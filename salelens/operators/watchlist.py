@@ -81,7 +81,7 @@ def fetch_plan(files: DataFrame, run_dates: DataFrame) -> DataFrame:
 
 
 def ingest_report(due: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """For each of the `daily_entries`, its responses, the rejected ones and the rows loaded; zeros if there are none."""
+    """For each of the `daily_entries`, its responses, the rejected ones and the rows loaded, or zeros."""
     entry_key = ["run_date", *ITEM_KEY]
     counts = {
         "n_responses": "count(*)",

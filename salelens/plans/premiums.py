@@ -42,10 +42,10 @@ def phase_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_tier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable sale with the collectors' tier of its pattern, from a lookup learned on the training side."""
+    """Every usable sale with the collectors' tier of its pattern, from a lookup that no test price enters."""
     split = Inputs(spark, data_dir).split(*SALE_KEY, *pattern_tiers.EVIDENCE_COLUMNS)
     sales = split.rows.select(*SALE_KEY, "side", "def_index", "paint_seed")
-    return pattern_tiers.with_pattern_tier(sales, pattern_tiers.learn_pattern_tiers(split.train))
+    return pattern_tiers.with_pattern_tier(sales, pattern_tiers.learn_pattern_tiers(split.rows))
 
 
 def weekly_appraisal_error(spark: SparkSession, data_dir: str) -> DataFrame:

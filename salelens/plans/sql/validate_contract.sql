@@ -31,7 +31,8 @@ SELECT response_id, pos, path,
         WHEN kind IN ('text', 'time') AND type != 'VARCHAR' THEN 'type'
         WHEN kind = 'text' THEN NULL
         WHEN kind = 'time' THEN IF(
-            regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
+            regexp_full_match(text,
+                '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
                 AND text NOT LIKE '0000%' AND try_cast(left(text, 10) AS DATE) IS NOT NULL,
             NULL, 'time')
         WHEN kind = 'flag' AND type = 'VARCHAR' THEN IF(

@@ -205,7 +205,8 @@ def log_transform_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent weapon types."""
-    return value_counts(spark, data_dir).where("feature = 'def_index'").selectExpr("rank", "int(level) AS def_index", "n")
+    weapons = value_counts(spark, data_dir).where("feature = 'def_index'")
+    return weapons.selectExpr("rank", "int(level) AS def_index", "n")
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
