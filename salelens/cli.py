@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salelens.jobs import features, feed_checks, ingest, reports, scoring, tables, training
 from salelens.models.registry import ModelRegistry
 from salelens.operators.splits import TemporalLeakError
+from salelens.plans import catalogue
+from salelens.plans.inputs import Inputs
 from salelens.session import build_session
 from salelens.sources import readers
 from salelens.sources.warehouse import Warehouse
@@ -43,12 +45,14 @@ COMMANDS: Mapping[str, Callable] = {
     "score-sales": scoring.score_sales,
     "score-sales-with-trees": scoring.score_sales_with_trees,
     "score-listings": scoring.score_listings,
+    "add-challengers": scoring.add_challengers,
     "promote-models": scoring.promote_models,
     "stream-ingest": response_streams.stream_ingest,
     "stream-drift": response_streams.stream_drift,
     "stream-scores": response_streams.stream_scores,
     "stream-features": version_streams.stream_features,
     "stream-daily-premium": version_streams.stream_daily_premium,
+    "query": catalogue.run_query,
 }
 
 
@@ -60,6 +64,7 @@ class Option(NamedTuple):
     open: Callable[[SparkSession, str], Any] | None = None
     type: Callable[[str], Any] = str
     nargs: str | None = None
+    choices: Sequence[str] | None = None
 
 
 OPTIONS = {
@@ -80,8 +85,10 @@ OPTIONS = {
     "load": Option("--load", "number of this load; one that is already stored is skipped", type=int),
     "state_partitions": Option("--state-partitions", "partitions of the streaming state", type=int),
     "slug": Option("--slug", "item name in lower case, with _ for spaces"),
-    "sql": Option("--query", "SQL text"),
-    "sql_file": Option("--query-file", "file with the SQL text"),
+    "sql": Option("--text", "SQL text"),
+    "sql_file": Option("--file", "file with the SQL text"),
+    "inputs": Option("--data", "data folder with the input tables", Inputs),
+    "query": Option("--name", "one of: %(choices)s", choices=tuple(catalogue.QUERIES)),
 }
 
 
@@ -101,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
                     help=option.help,
                     type=option.type,
                     nargs=option.nargs,
+                    choices=option.choices,
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
                 )

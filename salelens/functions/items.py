@@ -1,7 +1,7 @@
 """What makes one copy of an item worth more than another: wear, stickers and pattern."""
 
 from salelens.functions import json_values as js
-from salelens.functions.syntax import array_total, double, let
+from salelens.functions.syntax import array_total, double, let, lookup
 
 # Each wear bucket's lowest float value and its width.
 WEAR_BUCKETS = {
@@ -15,11 +15,11 @@ WEAR_BUCKETS = {
 
 def wear_position(float_value: str = "float_value", wear_name: str = "wear_name") -> str:
     """Where the float lies in its wear bucket, 0 being the best. Not clamped; an unknown bucket gives 0."""
-    branches = " ".join(
-        f"WHEN '{name}' THEN (double({float_value}) - {double(low)}) / {double(width)}"
+    positions = {
+        name: f"(double({float_value}) - {double(low)}) / {double(width)}"
         for name, (low, width) in WEAR_BUCKETS.items()
-    )
-    return f"CASE {wear_name} {branches} ELSE 0D END"
+    }
+    return lookup(wear_name, positions, default="0D")
 
 
 def sticker_count(stickers: str = "stickers") -> str:

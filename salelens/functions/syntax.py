@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 def double(value: float) -> str:
     """A DOUBLE literal that keeps every bit of the value; a bare `0.07` would be a decimal."""
     value = float(value)
-    return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(elements: Iterable[str]) -> str:
@@ -30,6 +30,12 @@ def is_one_of(value: str, names: Iterable[str]) -> str:
     return f"array_contains(CAST({name_array(names)} AS ARRAY<STRING>), {value})"
 
 
+def lookup(name: str, cases: Mapping[str, str], default: str = "NULL") -> str:
+    """The expression that a string selects from the cases."""
+    branches = " ".join(f"WHEN '{case}' THEN {value}" for case, value in cases.items())
+    return f"CASE {name} {branches} ELSE {default} END"
+
+
 def struct(fields: Mapping[str, str]) -> str:
     """A struct with the given field names and expressions."""
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from salelens.jobs.ledger import handle_once
 from salelens.operators import feed, feed_audit
 from salelens.operators.frames import aggregate
-from salelens.sources.ledger import handle_once
 from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse, archive_shard
 

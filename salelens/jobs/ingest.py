@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salelens.concurrency import run_together
+from salelens.jobs.ledger import handle_once
 from salelens.operators import feed, watchlist
 from salelens.operators.frames import broadcast_if_small, small_frame, with_columns
 from salelens.operators.versions import merged_sales
 from salelens.schemas import ITEM_KEY, RESPONSES, SALES
-from salelens.sources.ledger import handle_once
 from salelens.sources.scratch import materialize
 from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse
@@ -20,9 +19,9 @@ from salelens.sources.warehouse import Warehouse
 _INGEST = "ingest"
 
 
-def load_responses(responses: DataFrame, load: int, warehouse: Warehouse) -> None:
-    """Check the responses once, and store their sales, their rejections and their outcomes as one numbered load."""
-    checked = materialize(feed.check_responses(responses))
+def store_checked(checked: DataFrame, load: int, warehouse: Warehouse) -> None:
+    """Store the sales, the rejections and the outcomes of checked responses as one numbered load."""
+    checked = materialize(checked)
     run_together(
         warehouse.spark,
         [
@@ -35,8 +34,11 @@ def load_responses(responses: DataFrame, load: int, warehouse: Warehouse) -> Non
 
 def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> None:
     """Load those of the responses that no earlier run has loaded."""
-    load = partial(load_responses, warehouse=warehouse.written_by(_INGEST))
-    handle_once(responses, warehouse.path(f"ledgers/{_INGEST}"), load)
+
+    def store(batch: DataFrame, load: int) -> None:
+        store_checked(feed.check_responses(batch), load, warehouse.written_by(_INGEST))
+
+    handle_once(responses, warehouse.path(f"ledgers/{_INGEST}"), store)
 
 
 def plan_requests(watchlist_files: DataFrame, run_dates: Sequence[date], report_folder: str) -> DataFrame:

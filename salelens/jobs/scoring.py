@@ -1,15 +1,20 @@
 """Jobs that apply saved models and decide which of them are in use."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from salelens.concurrency import run_together
 from salelens.functions.prices import REFERENCE_PRICE
 from salelens.jobs.training import WEEKLY_TARGET
 from salelens.models import saved
+from salelens.models.linear import fit_ridge
 from salelens.models.registry import ModelRegistry
 from salelens.models.tree_inputs import TREE_INPUTS
 from salelens.operators.features import current_features
+from salelens.operators.frames import small_frame
 from salelens.operators.splits import temporal_split
-from salelens.schemas import SALE_KEY
+from salelens.schemas import MODEL_INPUTS, SALE_KEY, SAVED_MODELS, TARGETS
 from salelens.sources.scratch import materialize
 from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse
@@ -44,6 +49,16 @@ def score_listings(listings: DataFrame, store: DataFrame, warehouse: Warehouse)
     return publish(saved.score_listings(listings, store), warehouse.path("scored_listings"))
 
 
+def add_challengers(versions: DataFrame, warehouse: Warehouse, store: DataFrame | None = None) -> DataFrame:
+    """Fit a ridge model per target on the older sales, and write a model store that has them as new challengers."""
+    spark = warehouse.spark
+    train = temporal_split(materialize(current_features(versions, (*MODEL_INPUTS, *TARGETS, "sold_at")))).train
+    fitted = zip(TARGETS, run_together(spark, [partial(fit_ridge, train, target) for target in TARGETS]))
+    earlier = small_frame(spark, [], SAVED_MODELS) if store is None else store
+    extended = saved.with_challengers(earlier, {target: model for target, model in fitted if model})
+    return publish(extended, warehouse.path("saved_models"))
+
+
 def promote_models(versions: DataFrame, store: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Test the saved challengers on the newest sales; write the decisions and the resulting model store."""
     test = temporal_split(materialize(current_features(versions, (*saved.SCORING_COLUMNS, "sold_at")))).test

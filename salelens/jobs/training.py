@@ -93,10 +93,15 @@ def _comparison(split: TemporalSplit, baselines: DataFrame, fits: Mapping[str, T
     return best_baseline.unionByName(others, allowMissingColumns=True)
 
 
-def retrain(features: DataFrame, registry: ModelRegistry, trials: int, max_rounds: int, seed: int = 0) -> None:
-    """Tune a challenger on materialised feature rows, test it against the stored champion, and record the decision."""
+def retrain(
+    features: DataFrame, registry: ModelRegistry, trials: int, max_rounds: int, seed: int = 0, run: int | None = None
+) -> None:
+    """Tune a challenger on materialised feature rows, test it against the stored champion, and record the decision.
+
+    The run gets the given number or the next one. With too few rows to fit anything, nothing is recorded.
+    """
     split = temporal_split(features)
-    run = registry.next_run()
+    run = run or registry.next_run()
 
     def train_challenger() -> TreeFit | None:
         candidates = tuning.draw_settings(trials, seed + run)

@@ -39,15 +39,17 @@ class Curve:
     @property
     def value(self) -> str:
         """The curve's height, as an expression over its input column."""
-        polynomials = np.lib.stride_tricks.sliding_window_view(self.coefficients, 4) @ _CUBIC_PIECES.T
-        intervals = len(polynomials)
-        place = f"((double({self.feature}) - {double(self.low)}) / {double(self.high - self.low)} * {intervals})"
-        nearest = f"least(greatest({place}, 0D), {intervals}D)"
-        interval = f"least(int({nearest}), {intervals - 1})"
-        u = f"({nearest} - {interval})"
-        a, b, c, d = (f"{double_array(column)}[{interval}]" for column in polynomials.T)
-        slope = f"({b} + {u} * (2 * {c} + 3 * {u} * {d}))"
-        return f"({a} + {u} * ({b} + {u} * ({c} + {u} * {d})) + {slope} * ({place} - {nearest}))"
+        cubics = np.lib.stride_tricks.sliding_window_view(self.coefficients, 4) @ _CUBIC_PIECES.T
+        # Each tangent is one more piece, in an interval that is open towards the outside.
+        before = [cubics[0, 0] - cubics[0, 1], cubics[0, 1], 0, 0]
+        after = [cubics[-1].sum(), cubics[-1] @ np.arange(4), 0, 0]
+        pieces = np.vstack([before, cubics, after])
+        width = (self.high - self.low) / len(cubics)
+        place = f"((double({self.feature}) - {double(self.low)}) / {double(width)} + 1D)"
+        piece = f"int(least(greatest({place}, 0D), {len(pieces) - 1}D))"
+        u = f"({place} - {piece})"
+        a, b, c, d = (f"get({double_array(column)}, {piece})" for column in pieces.T)
+        return f"({a} + {u} * ({b} + {u} * ({c} + {u} * {d})))"
 
 
 @dataclass(frozen=True)

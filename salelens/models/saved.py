@@ -3,7 +3,7 @@
 A stored model is a dozen numbers. It is turned into an expression, so scoring needs no join and no shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -12,24 +12,24 @@ from pyspark.sql import DataFrame
 from salelens.functions.dates import SOLD_MONTH
 from salelens.functions.metrics import percentage_error, rmse_log
 from salelens.functions.prices import PRICE_COLUMNS, REFERENCE_PRICE
-from salelens.functions.syntax import is_one_of
+from salelens.functions.syntax import array, double, double_array, is_one_of, lookup
 from salelens.models.evaluation import prediction_errors
 from salelens.models.linear import LinearModel, Term
-from salelens.operators.frames import aggregate, small_frame, stack_levels, stacked, union_all, with_columns
+from salelens.operators.frames import aggregate, small_frame, stack_levels, totals, union_all, with_columns
 from salelens.operators.listings import with_model_inputs
-from salelens.schemas import MODEL_INPUTS, TARGETS, TREE_CATEGORIES
+from salelens.schemas import MODEL_INPUTS, SAVED_MODELS, TARGETS, TREE_CATEGORIES
 
 SCORING_COLUMNS = (*MODEL_INPUTS, *TARGETS, *PRICE_COLUMNS)
 
-# A larger store is scored in several passes, which keeps the generated code of each small.
-MODELS_PER_PASS = 16
+# A larger store is scored in several passes, which bounds what is sent along with each task.
+MODELS_PER_PASS = 500
 
 _KNOWN_TARGET = is_one_of("target", TARGETS)
 _USABLE_TERMS = f"""filter(terms, term -> {is_one_of("term.feature", MODEL_INPUTS)}
     AND term.std != 0 AND term.mean IS NOT NULL AND term.weight IS NOT NULL)"""
 
-_NO_PREDICTIONS = """inline(CAST(array() AS
-    ARRAY<STRUCT<target: STRING, model_id: BIGINT, actual: DOUBLE, reference_price: INT, prediction: DOUBLE>>))"""
+_MODEL_CONSTANTS = """ARRAY<STRUCT<
+    target: STRING, model_id: BIGINT, intercept: DOUBLE, centres: ARRAY<DOUBLE>, slopes: ARRAY<DOUBLE>>>"""
 
 
 class SavedModel(NamedTuple):
@@ -50,6 +50,16 @@ def load_models(store: DataFrame) -> list[SavedModel]:
     ]
 
 
+def with_challengers(store: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """The store with one new challenger for each given target."""
+    (newest,) = totals(store, "coalesce(max(model_id), 0)")
+    records = [
+        (model_id, target, "challenger", model.intercept, [term._asdict() for term in model.terms])
+        for model_id, (target, model) in enumerate(models.items(), start=newest + 1)
+    ]
+    return store.unionByName(small_frame(store.sparkSession, records, SAVED_MODELS))
+
+
 def champions(store: DataFrame) -> DataFrame:
     """The model in use for each target: the newest of its champions."""
     newest = "max_by(struct(model_id, stage, intercept, terms), model_id) AS newest"
@@ -57,17 +67,24 @@ def champions(store: DataFrame) -> DataFrame:
 
 
 def _predictions(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]) -> DataFrame:
-    cases = [
-        {
-            "target": f"'{saved.target}'",
-            "model_id": f"{saved.model_id}L",
-            "actual": saved.target,
-            "reference_price": REFERENCE_PRICE[saved.target],
-            "prediction": saved.model.prediction,
-        }
-        for saved in models
-    ]
-    return rows.selectExpr(stacked(cases) if cases else _NO_PREDICTIONS, *keep)
+    """One row per input row and model. The models are constants that one formula reads, so the code stays small."""
+
+    def constants(saved: SavedModel) -> str:
+        terms = {name: Term(name, 0.0, 1.0, 0.0) for name in MODEL_INPUTS}
+        terms.update((term.feature, term) for term in saved.model.terms)
+        centres = double_array(term.mean for term in terms.values())
+        slopes = double_array(term.weight / term.std for term in terms.values())
+        return f"struct('{saved.target}', {saved.model_id}L, {double(saved.model.intercept)}, {centres}, {slopes})"
+
+    effects = (f"slopes[{place}] * (double({name}) - centres[{place}])" for place, name in enumerate(MODEL_INPUTS))
+    return rows.selectExpr("*", f"inline(CAST({array(map(constants, models))} AS {_MODEL_CONSTANTS}))").selectExpr(
+        "target",
+        "model_id",
+        *keep,
+        f"{lookup('target', {target: target for target in TARGETS})} AS actual",
+        f"{lookup('target', REFERENCE_PRICE)} AS reference_price",
+        f"intercept + {' + '.join(effects)} AS prediction",
+    )
 
 
 def score_sales(features: DataFrame, store: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -1,15 +1,15 @@
 """What the features look like before training: levels, distributions, correlations and their bearing on the targets."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from salelens.functions.syntax import double, is_one_of
+from salelens.functions.syntax import double, is_one_of, lookup
 from salelens.operators.binning import hexagon_counts, histograms
 from salelens.operators.frames import aggregate, broadcast_if_small, small_frame, stack_levels, stacked, with_columns
 from salelens.operators.moments import Moments, collect_moments
-from salelens.operators.quantiles import Quantile, aggregate_with_quantiles, median
+from salelens.operators.quantiles import Quantile, aggregate_with_quantiles
 from salelens.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, SMALL_CATEGORIES, TARGETS
 
 COUNTED_FEATURES = (*SMALL_CATEGORIES, "def_index")
@@ -105,30 +105,34 @@ def target_correlations(matrix: DataFrame) -> DataFrame:
     return pairs.selectExpr("feature_y AS target", "feature_x AS feature", "n", "r", f"{rank} AS rank")
 
 
-def _targets_by_level(features: DataFrame) -> DataFrame:
-    targets = stacked({"target": f"'{name}'", "value": name} for name in TARGETS)
-    return stack_levels(features, SMALL_CATEGORIES, *TARGETS).selectExpr("feature", "level", targets)
+def _target_quantiles_by_level(levels: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per target, feature and level: `n` and the named quantiles. Both targets share the passes over the rows."""
+    wanted = {f"{target}_{name}": Quantile(target, q) for target in TARGETS for name, q in quantiles.items()}
+    by_target = stacked(
+        {"target": f"'{target}'", "feature": "feature", "level": "level", "n": "n"}
+        | {name: f"{target}_{name}" for name in quantiles}
+        for target in TARGETS
+    )
+    return aggregate_with_quantiles(levels, ["feature", "level"], wanted, n="count(*)").selectExpr(by_target)
 
 
 def category_medians(features: DataFrame) -> DataFrame:
     """The levels of each small category, ranked by the exact median of each target."""
-    medians = aggregate_with_quantiles(
-        _targets_by_level(features), ["target", "feature", "level"], {"median": median("value")}, n="count(*)"
-    )
+    medians = _target_quantiles_by_level(stack_levels(features, SMALL_CATEGORIES, *TARGETS), {"median": 0.5})
     return with_columns(medians, rank="row_number() OVER (PARTITION BY target, feature ORDER BY median DESC, level)")
 
 
 def category_box_stats(features: DataFrame) -> DataFrame:
     """Box plots of each target per level: exact quartiles, whiskers and the number of outliers beyond them."""
-    keys = ["target", "feature", "level"]
-    values = _targets_by_level(features)
-    quartiles = {"q1": Quantile("value", 0.25), "median": median("value"), "q3": Quantile("value", 0.75)}
-    boxes = broadcast_if_small(aggregate_with_quantiles(values, keys, quartiles))
+    levels = stack_levels(features, SMALL_CATEGORIES, *TARGETS)
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    boxes = broadcast_if_small(_target_quantiles_by_level(levels, quartiles))
+    value = lookup("target", {target: target for target in TARGETS})
     reach = f"{double(_WHISKER_REACH)} * (q3 - q1)"
     within_fences = f"IF(value >= q1 - {reach} AND value <= q3 + {reach}, value, NULL)"
     return aggregate(
-        values.join(boxes, keys),
-        keys,
+        with_columns(levels.join(boxes, ["feature", "level"]), value=value),
+        ["target", "feature", "level"],
         "count(*) AS n",
         f"least(min({within_fences}), min(q1)) AS whisker_low",
         *(f"min({name}) AS {name}" for name in quartiles),

@@ -9,6 +9,7 @@ from salelens.functions.prices import usd
 from salelens.functions.syntax import count_where, let, name_array, struct
 from salelens.operators.feed import RECORDS, check_responses, explode_records, valid_records
 from salelens.operators.frames import aggregate, computed_once, with_columns
+from salelens.operators.quantiles import quantile_of_sorted
 
 # The keys whose absence counts as drift. This is stricter than the layout, which lets some of them be absent.
 _EXPECTED_KEYS = {
@@ -188,24 +189,18 @@ def response_summaries(responses: DataFrame) -> DataFrame:
         "response_id",
         "bigint(array_size(series.prices)) AS n_sales",
         "array_min(series.prices) AS min_usd",
-        f"{_middle('series.prices')} AS median_usd",
+        f"{quantile_of_sorted('series.prices', 0.5)} AS median_usd",
         "array_max(series.prices) AS max_usd",
         "try_divide(max_usd, median_usd) AS max_to_median",
         "array_min(series.times) AS first_sold_at",
         "array_max(series.times) AS last_sold_at",
         "bigint(array_size(series.ratios)) AS n_ratios",
         f"array_min({enough_ratios}) AS min_ratio",
-        f"{_middle(enough_ratios)} AS median_ratio",
+        f"{quantile_of_sorted(enough_ratios, 0.5)} AS median_ratio",
         f"array_max({enough_ratios}) AS max_ratio",
     )
 
 
-def _middle(ordered: str) -> str:
-    """The median of a sorted array."""
-    size = f"array_size({ordered})"
-    return f"(get({ordered}, int(({size} - 1) DIV 2)) + get({ordered}, int({size} DIV 2))) / 2"
-
-
 def blue_gem_keys(sales: DataFrame) -> DataFrame:
     """The keys and value types in the stored free-form pattern JSON. Text that is no object counts under '$'."""
     entries = "map_entries(try_cast(try_parse_json(blue_gem) AS MAP<STRING, VARIANT>))"

@@ -1,9 +1,9 @@
 """Exact quantiles per group, in bounded memory however large a group is.
 
-Spark's `percentile` gathers a whole group in one task. Here only groups of at most `MAX_VALUES` rows are gathered.
-For a larger group, mergeable sketches first narrow each quantile to a bracket that is known to hold it. The last
-pass counts the values below the bracket and gathers only the few inside. The sketches steer the search and never
-supply a result, so the answer is exact.
+Spark's `percentile` gathers a whole group in one task. Here only groups of at most `MAX_VALUES` rows are gathered
+and sorted. A larger group is never brought together. Its values are counted in cells where they lie, the counts show
+which cell holds the quantile, and that cell is counted again more finely until the value is pinned down. That takes
+two passes for groups of millions of rows and three for billions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,16 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salelens.functions.syntax import double, double_array, struct
-from salelens.operators.frames import aggregate, aliased, broadcast_if_small, totals
+from salelens.functions.syntax import array, double
+from salelens.operators.frames import aggregate, aliased, broadcast_if_small, stacked, union_all, with_columns
+from salelens.sources.scratch import materialize
 
+# The most values, or counts of cells, that one task gets of one group.
 MAX_VALUES = 200_000
 
-# A narrowing pass cuts a bracket into this many equally full slices. Its sketch is off by at most a tenth of a
-# slice, and the new bracket has a spare slice at each end, so it spans at most five.
-_SLICES = 500
-_SKETCH_ACCURACY = 10 * _SLICES
-_SHRINK_FACTOR = _SLICES // 5
+# The first cells are on a logarithmic scale, which covers all doubles with fewer than MAX_VALUES of them.
+_FIRST_CELL = ("signum(x)", "floor(ln(abs(x)) * 64)")
+_CELL_COUNTS = ("count(*) AS n", "min(x) AS low", "max(x) AS high")
 
 
 class Quantile(NamedTuple):
@@ -36,6 +36,12 @@ def median(value: str) -> Quantile:
     return Quantile(value, 0.5)
 
 
+def quantile_of_sorted(values: str, q: float) -> str:
+    """The expression for a quantile of a sorted array; null if that is empty."""
+    position = f"({double(q)} * (array_size({values}) - 1))"
+    return _interpolate(f"get({values}, int(floor({position})))", f"get({values}, int(ceil({position})))", position)
+
+
 def aggregate_with_quantiles(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], **aggregates: str
 ) -> DataFrame:
@@ -43,104 +49,82 @@ def aggregate_with_quantiles(
 
     The rows are read more than once, so `materialize` them if they are costly to compute.
     """
-    quantiles = {name: Quantile(f"double({value})", q) for name, (value, q) in quantiles.items()}
-    sizes = aggregate(rows, keys, "count(*) AS _size")
-    (largest,) = totals(sizes, "coalesce(max(_size), 0)")
-    if largest <= MAX_VALUES:
-        return _gather(rows, keys, quantiles, aggregates, bracketed=False)
+    sizes = aggregate(rows, [f"{key} AS _large_{key}" for key in keys], "count(*) AS _size")
+    large = materialize(with_columns(sizes.where(f"_size > {MAX_VALUES}"), _group="monotonically_increasing_id()"))
+    if large.isEmpty():
+        return _by_sorting(rows, keys, quantiles, aggregates)
+    if not keys:
+        return _by_counting(with_columns(rows, _group="0L"), keys, quantiles, aggregates)
+    same_group = F.expr(" AND ".join(f"{key} <=> _large_{key}" for key in keys))
+    marked = rows.join(broadcast_if_small(large), same_group, "left")
+    small_groups = _by_sorting(marked.where("_group IS NULL"), keys, quantiles, aggregates)
+    return small_groups.unionByName(_by_counting(marked.where("_group IS NOT NULL"), keys, quantiles, aggregates))
 
-    brackets = sizes.where(f"_size > {MAX_VALUES}").selectExpr(f"{_group(keys)} AS _group")
-    bracketed = False
-    while largest > MAX_VALUES:
-        brackets = _narrow(_join_brackets(rows, keys, brackets, "inner"), quantiles, bracketed)
-        bracketed = True
-        largest //= _SHRINK_FACTOR
-    return _gather(_join_brackets(rows, keys, brackets, "left"), keys, quantiles, aggregates, bracketed)
 
+def _interpolate(below: str, above: str, position: str) -> str:
+    weight = f"({position} - floor({position}))"
+    return f"IF({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})"
 
-class _Bracket(NamedTuple):
-    """Expressions for a quantile's values in relation to its bracket. A null end is open."""
 
-    value: str
-    low: str
-    high: str
-
-    @classmethod
-    def of(cls, name: str, quantile: Quantile, bracketed: bool) -> "_Bracket":
-        ends = (f"_low_{name}", f"_high_{name}") if bracketed else ("double(NULL)", "double(NULL)")
-        return cls(quantile.value, *ends)
-
-    @property
-    def inside(self) -> str:
-        """The value if it is strictly inside. Values equal to an end are only counted, so ties can't fill a bracket."""
-        return f"IF({self.value} <= {self.low} OR {self.value} >= {self.high}, NULL, {self.value})"
-
-    def summary(self, of_inside: str) -> str:
-        """Aggregate: the bracket's ends, the counts that place it in its group, and `of_inside`."""
-        return struct(
-            {
-                "low": f"max({self.low})",
-                "high": f"max({self.high})",
-                "n": f"count({self.value})",
-                "n_before": f"count_if({self.value} <= {self.low})",
-                "n_inside": f"count({self.inside})",
-                "inside": of_inside,
-            }
-        )
-
-
-def _group(keys: Sequence[str]) -> str:
-    """The keys as one value that can be joined on even if some are null."""
-    return f"struct({', '.join(keys)})"
-
-
-def _join_brackets(rows: DataFrame, keys: Sequence[str], brackets: DataFrame, how: str) -> DataFrame:
-    if not keys:
-        (ends,) = brackets.drop("_group").collect()
-        constants = {name: F.lit(end).cast("double") for name, end in ends.asDict().items()}
-        return rows.withColumns({"_group": F.lit(0), **constants})
-    return rows.withColumn("_group", F.expr(_group(keys))).join(broadcast_if_small(brackets), "_group", how)
-
-
-def _narrow(rows: DataFrame, quantiles: Mapping[str, Quantile], bracketed: bool) -> DataFrame:
-    """One pass that shrinks the bracket of every large group and quantile."""
-    marks = double_array(step / _SLICES for step in range(_SLICES + 1))
-    summaries, ends = {}, {}
-    for name, quantile in quantiles.items():
-        bracket = _Bracket.of(name, quantile, bracketed)
-        summaries[name] = bracket.summary(f"percentile_approx({bracket.inside}, {marks}, {_SKETCH_ACCURACY})")
-        position = f"({double(quantile.q)} * ({name}.n - 1) - {name}.n_before)"
-        first = f"floor(try_divide(floor({position}), {name}.n_inside) * {_SLICES}) - 1"
-        last = f"ceil(try_divide(ceil({position}) + 1, {name}.n_inside) * {_SLICES}) + 1"
-        ends[f"_low_{name}"] = f"IF({first} >= 0, {name}.inside[int(least({first}, {_SLICES}))], {name}.low)"
-        ends[f"_high_{name}"] = f"IF({last} <= {_SLICES}, {name}.inside[int(greatest({last}, 0))], {name}.high)"
-    return aggregate(rows, ["_group"], *aliased(summaries)).selectExpr("_group", *aliased(ends))
-
-
-def _gather(
-    rows: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, Quantile],
-    aggregates: Mapping[str, str],
-    bracketed: bool,
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    """The last pass: sort the values inside each bracket, at most `MAX_VALUES`, and pick by position."""
-    summaries, results = {}, {}
-    for name, quantile in quantiles.items():
-        bracket = _Bracket.of(name, quantile, bracketed)
-        summaries[name] = bracket.summary(f"sort_array(collect_list({bracket.inside}))")
-        position = f"({double(quantile.q)} * ({name}.n - 1))"
-        below, above = _value_at(name, f"floor({position})"), _value_at(name, f"ceil({position})")
-        weight = f"({position} - floor({position}))"
-        results[name] = f"IF({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})"
-    grouped = aggregate(rows, keys, *aliased(aggregates), *aliased(summaries))
-    return grouped.selectExpr(*keys, *aggregates, *aliased(results))
-
-
-def _value_at(summary: str, position: str) -> str:
-    place = f"({position} - {summary}.n_before)"
-    return f"""CASE
-        WHEN {place} < 0 THEN {summary}.low
-        WHEN {place} < {summary}.n_inside THEN {summary}.inside[int({place})]
-        ELSE {summary}.high
-    END"""
+    """For groups that are known to have at most `MAX_VALUES` rows."""
+    lists = {value: f"_sorted_{name}" for name, (value, _) in quantiles.items()}
+    gathered = (f"sort_array(collect_list(double({value}))) AS {name}" for value, name in lists.items())
+    picked = {name: quantile_of_sorted(lists[value], q) for name, (value, q) in quantiles.items()}
+    return aggregate(rows, keys, *aliased(aggregates), *gathered).selectExpr(*keys, *aggregates, *aliased(picked))
+
+
+def _by_counting(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """For groups of any size, numbered by `_group`."""
+    series = list(dict.fromkeys(quantile.value for quantile in quantiles.values()))
+    exploded = f"posexplode({array(f'double({value})' for value in series)}) AS (series, x)"
+    values = rows.selectExpr("_group", exploded).where("x IS NOT NULL")
+    wanted = stacked(
+        {"name": f"'{name}'", "of_series": str(series.index(value)), "q": double(q)}
+        for name, (value, q) in quantiles.items()
+    )
+    cells = aggregate(values, ["_group", "series", *_FIRST_CELL], *_CELL_COUNTS)
+    cells = cells.selectExpr("*", wanted).where("series = of_series")
+    cells = with_columns(cells, position="q * (sum(n) OVER (PARTITION BY _group, name) - 1)")
+
+    passes = []
+    while True:
+        passes.append(materialize(_locate(cells)))
+        unresolved = passes[-1].where("value IS NULL")
+        if unresolved.isEmpty():
+            break
+        inside = values.join(broadcast_if_small(unresolved), ["_group", "series"]).where("x >= low AND x <= high")
+        finer = f"IF(n <= {MAX_VALUES}, x, floor((x - low) / (high - low) * {MAX_VALUES - 1}))"
+        cells = aggregate(inside, ["_group", "series", "name", "position", finer], *_CELL_COUNTS)
+
+    measured = aggregate(rows, ["_group", *keys], "count(*)", *aliased(aggregates))
+    parts = measured.selectExpr("_group", f"struct({', '.join(['_group', *keys, *aggregates])}) AS measured")
+    joined = aggregate(
+        parts.unionByName(union_all(passes), allowMissingColumns=True),
+        ["_group"],
+        "any_value(measured, true) AS measured",
+        *(f"max(IF(name = '{name}', value, NULL)) AS {name}" for name in quantiles),
+    )
+    return joined.selectExpr(*(f"measured.{name}" for name in (*keys, *aggregates)), *quantiles)
+
+
+def _locate(cells: DataFrame) -> DataFrame:
+    """Per group and quantile, the cell that holds its position, the position within that, and the `value` if known.
+
+    It is known if the cell has only one distinct value, or if the position lies between two neighbouring cells.
+    """
+    placed = with_columns(cells, start="sum(n) OVER (PARTITION BY _group, name ORDER BY low) - n")
+    between = _interpolate("min(high)", "max(low)", "min(position)")
+    return aggregate(
+        placed.where("start <= ceil(position) AND floor(position) < start + n"),
+        ["_group", "name", "series"],
+        f"IF(count(*) = 2 OR min(low) = max(high), {between}, NULL) AS value",
+        "min(position) - min(start) AS position",
+        "sum(n) AS n",
+        "min(low) AS low",
+        "max(high) AS high",
+    )

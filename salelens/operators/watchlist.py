@@ -32,7 +32,8 @@ def scan_entries(files: DataFrame) -> DataFrame:
     def listed(content: str) -> list:
         try:
             document = yaml.load(content, getattr(yaml, "CSafeLoader", yaml.SafeLoader))
-        except (yaml.YAMLError, ValueError):
+        except (yaml.YAMLError, ValueError, LookupError, AttributeError):
+            # Besides its own errors, PyYAML lets those of its scalar conversions through.
             return []
         entries = document.get("skins") if isinstance(document, dict) else None
         return entries if isinstance(entries, list) else []

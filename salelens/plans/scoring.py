@@ -38,6 +38,13 @@ def approx_model_mdape(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.estimate_monthly_errors(inputs.features(*saved.SCORING_COLUMNS, "sold_at"), inputs.store)
 
 
+def ridge_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add freshly fitted ridge models to the store, and rank them among the saved ones on the test sales."""
+    inputs = Inputs(spark, data_dir)
+    store = scoring.add_challengers(inputs.versions, new_warehouse(spark), inputs.store)
+    return saved.model_metrics(inputs.split(*saved.SCORING_COLUMNS).test, store)
+
+
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the challengers against the champions, write the new model store, and return the decisions."""
     inputs = Inputs(spark, data_dir)

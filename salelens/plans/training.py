@@ -91,8 +91,9 @@ def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     features = Inputs(spark, data_dir).materialized_features(*TRAINING_COLUMNS)
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     (newest,) = totals(features, "coalesce(max(unix_micros(sold_at)), 0)")
-    for known in (features.where(f"unix_micros(sold_at) <= {newest - _WEEK_MICROS}L"), features):
-        training.retrain(known, registry, QUICK_TRIALS, QUICK_ROUNDS)
+    last_week = features.where(f"unix_micros(sold_at) <= {newest - _WEEK_MICROS}L")
+    for run, known in enumerate((last_week, features), start=1):
+        training.retrain(known, registry, QUICK_TRIALS, QUICK_ROUNDS, run=run)
     return registry.history().select(*DECISION)
 
 

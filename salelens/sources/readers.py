@@ -33,8 +33,8 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     file_format = "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
     responses = read_declared(spark, path, schemas.RESPONSES, file_format)
     cores = spark.sparkContext.defaultParallelism
-    # Checking a body costs far more than moving it, so a few small files are dealt out over all cores.
-    if len(responses.inputFiles()) < cores and responses.rdd.getNumPartitions() <= cores:
+    # Checking a body costs far more than moving it, so an input too small to fill the cores is dealt out.
+    if responses.rdd.getNumPartitions() < cores:
         return responses.repartition(cores, "response_id")
     return responses
 

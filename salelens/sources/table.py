@@ -16,12 +16,14 @@ from salelens.sources.folders import Folder
 
 _SOURCE = "source="
 _LOAD = "load="
+_WRITERS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `partitions` maps integer partition columns to the expressions that derive them.
+    """A stored table.
 
+    `partitions` maps integer partition columns to the expressions that derive them, and `order` sorts their files.
     Where several jobs add to one table, each is a `source` and numbers its own loads; reading covers them all.
     """
 
@@ -97,9 +99,9 @@ class Table:
             *(f"{expression} AS {column}" for column, expression in partitions.items()),
         )
         if partitions:
-            # Unlike a repartition, a rebalance splits a busy month over many tasks, and it still writes few files.
-            rows = rows.hint("rebalance", *partitions)
-        if self.order:
+            # Every month goes to a few tasks, which keeps its files few; the rebalance splits a busy one further.
+            salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.order)}), {_WRITERS_PER_PARTITION}) AS _salt")
+            rows = salted.hint("rebalance", *partitions, "_salt").drop("_salt")
             rows = rows.sortWithinPartitions(*partitions, *self.order)
         rows.write.format(self.format).partitionBy(*partitions).save(self.folder.entry(name))
 

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from salelens.jobs.ingest import load_responses
+from salelens.jobs.ingest import store_checked
 from salelens.models import saved
 from salelens.operators import feed, feed_audit
 from salelens.operators.features import build_features
@@ -30,8 +30,9 @@ def stream_ingest(landing: Landing, warehouse: Warehouse) -> DataFrame:
     This is the upsert too, since the newest version of a sale wins whenever the table is read. A batch is stored
     under its own number, so the tables that already hold a replayed batch skip it.
     """
-    load = partial(load_responses, warehouse=warehouse.written_by("stream"))
-    run_available(landing.stream(RESPONSES).writeStream.foreachBatch(load), warehouse, "ingest")
+    checked = feed.check_responses(landing.stream(RESPONSES))
+    store = partial(store_checked, warehouse=warehouse.written_by("stream"))
+    run_available(checked.writeStream.foreachBatch(store), warehouse, "ingest")
     outcomes = warehouse.outcomes.read().where("source = 'stream'")
     return outcomes.select("response_id", "run_date", "outcome", "rows_inserted", "price_sum")
 

@@ -105,7 +105,7 @@ _VERSIONS = [
     version("tie-text", wear_name="\U0001f409"),
     version("tie-text", wear_name="～"),
     # One id under keys that differ only slightly.
-    *(version("same", market_hash_name=name) for name in ("Café", "Café", "café", "Café ", "")),
+    *(version("same", market_hash_name=name) for name in ("Café", "Cafe\u0301", "café", "Café ", "")),
     *(version("same", paint_index=index, price=1000 + index) for index in (0, 44, 45)),
     # A correction into another month, which then makes the sale unusable, and a late load of an old run.
     version("moved", sold_at=at("2025-09-30T23:59:59.999999"), _ingested_at=at("2025-09-30T23:59:59.999")),

@@ -7,6 +7,7 @@ import pytest
 
 from salelens import cli
 from salelens.sources.table import read_published
+from tests.comparison import assert_same_rows, run_sql
 from tests.samples import ABSENT, NAME, record, response
 
 
@@ -41,3 +42,8 @@ def test_drift_check_signals_failure(spark, tmp_path, capsys, changes, status):
     assert cli.main(["check-drift", "--responses", responses, "--reports", str(tmp_path)]) == status
     assert ("item.rarity missing" in capsys.readouterr().err) == bool(status)
     assert read_published(spark, f"{tmp_path}/schema_drift").count() == status
+
+
+def test_a_named_query_is_run_and_written(spark, small_dir, tmp_path):
+    assert cli.main(["query", "--name", "apex_counts", "--data", small_dir, "--reports", str(tmp_path)]) == 0
+    assert_same_rows(read_published(spark, f"{tmp_path}/apex_counts"), run_sql("apex_counts", small_dir))

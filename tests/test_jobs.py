@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from salelens.jobs import features, feed_checks, ingest, reports, scoring, tables
+from salelens.models import saved
+from salelens.models.evaluation import compare_baselines
 from salelens.operators.features import current_features
+from salelens.plans import scoring as scoring_queries
 from salelens.plans.inputs import Inputs
-from salelens.schemas import FEATURES, LISTINGS, RESPONSES, SALE_KEY, SALES, SAVED_MODELS, WATCHLIST_FILES
+from salelens.schemas import FEATURES, LISTINGS, MODEL_INPUTS, RESPONSES, SALE_KEY, SALES, SAVED_MODELS, WATCHLIST_FILES
 from salelens.sources import readers
 from salelens.sources.table import Table, publish, read_published
 from salelens.sources.warehouse import Warehouse
@@ -136,7 +139,8 @@ def test_a_later_listing_snapshot_leaves_earlier_ones_untouched(spark, warehouse
 
 
 def test_sql_sees_only_current_versions(spark, tmp_path):
-    log = [version(str(n), price=price, _ingested_at=at("2026-03-02", days=-price)) for n in range(7) for price in (1, 2)]
+    prices = {at("2026-03-01"): 2, at("2026-03-02"): 1}
+    log = [version(str(n), price=price, _ingested_at=time) for n in range(7) for time, price in prices.items()]
     (tmp_path / "query.sql").write_text("SELECT price, '{braces}' AS note\nFROM sales;\n")
     result = tables.query_sales(frame(spark, log, SALES), sql_file=str(tmp_path / "query.sql"))
     assert (result.n_rows, result.preview) == (7, [(1, "{braces}")] * 5)
@@ -193,3 +197,17 @@ def test_promotion_writes_the_new_store(spark, warehouse):
     store = readers.read_saved_models(spark, warehouse.path("saved_models"))
     stages = [row.stage for row in sorted(store.collect())]
     assert stages == ["archived", "archived", "challenger", "champion", "champion", "challenger"]
+
+
+def test_a_fitted_challenger_is_stored_as_it_was_fitted(spark, awkward_dir):
+    ranked = scoring_queries.ridge_challengers(spark, awkward_dir).collect()
+    stored_ids = set(run_sql("model_metrics", awkward_dir)["model_id"].to_pylist())
+    added = {row.target: row for row in ranked if row.model_id not in stored_ids}
+    assert {target: row.stage for target, row in added.items()} == {"target_b": "challenger", "target_c": "challenger"}
+    (ridge,) = compare_baselines(Inputs(spark, awkward_dir).split(*MODEL_INPUTS, "target_b"), ["ridge"]).collect()
+    assert (added["target_b"].rmse_log, added["target_b"].mdape) == pytest.approx((ridge.rmse_log, ridge.mdape))
+
+
+def test_a_large_store_is_scored_in_several_passes(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(saved, "MODELS_PER_PASS", 6)
+    assert_same_rows(scoring_queries.model_metrics(spark, awkward_dir), run_sql("model_metrics", awkward_dir))

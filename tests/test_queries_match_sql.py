@@ -1,20 +1,12 @@
 """Every query whose result SQL can state, against DuckDB."""
 
-import inspect
-
 import pytest
 
-from salelens.plans import feed, premiums, profiling, sales, scoring, splits, steps, streams, training, watchlist
+from salelens.plans import steps
+from salelens.plans.catalogue import QUERIES
 from salelens.plans.equivalent_sql import has_statement
 from tests.comparison import assert_same_rows, run_sql
 
-QUERIES = {
-    name: function
-    for module in (watchlist, feed, sales, profiling, premiums, splits, training, scoring, streams, steps)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_matches_its_sql(spark, awkward_dir, name):
