@@ -1,7 +1,9 @@
 """Folders in which files land, read as streams."""
 
 import math
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from salelens.sources.scratch import new_folder
 from salelens.sources.warehouse import Warehouse
 
 _FILES_PER_REPLAYED_BATCH = 4
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -48,24 +51,28 @@ def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) ->
 def run_available(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, settings: Mapping[str, str] | None = None
 ) -> None:
-    """Run a streaming query over all that has landed, resuming from its checkpoint in the warehouse.
-
-    A query copies the session's settings when it starts, so the extra ones are in force for that moment only.
-    """
-    conf = warehouse.spark.conf
-    earlier = {key: conf.get(key, None) for key in settings or {}}
-    try:
-        for key in earlier:
-            conf.set(key, settings[key])
-        checkpoint = warehouse.path(f"checkpoints/{name}")
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
+    """Run a streaming query over all that has landed, resuming from its checkpoint in the warehouse."""
+    writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).trigger(availableNow=True)
+    with _briefly_set(warehouse.spark, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _briefly_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A streaming query has no settings of its own: it copies the session's when it starts."""
+    with _STARTING:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from salelens.plans import steps
@@ -7,14 +9,37 @@ from salelens.plans.catalogue import QUERIES
 from salelens.plans.equivalent_sql import has_statement
 from tests.comparison import assert_same_rows, run_sql
 
+WITH_SQL = [name for name in QUERIES if has_statement(name)]
+WHOLE_JOBS = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, awkward_dir, empty_dir):
+    """The queries of all selected tests, started a few at a time, since on tables this small each mostly waits."""
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    selected = {item: item.callspec.params for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(run, given["name"], given["tables"]) for item, given in selected.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running, name, tables):
+    return running[request.node].result()
+
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_sql(spark, awkward_dir, name):
-    expected = run_sql(name, awkward_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(result, awkward_dir, name):
+    assert result.num_rows
+    assert_same_rows(result, run_sql(name, awkward_dir))
 
 
+@pytest.mark.parametrize("tables", ["awkward"])
 @pytest.mark.parametrize(
     ("name", "sql", "json_column"),
     [
@@ -24,15 +49,16 @@ def test_query_matches_its_sql(spark, awkward_dir, name):
         ("quarantine_sink", "quarantined_responses", "raw"),
     ],
 )
-def test_query_with_json_text_matches_by_value(spark, awkward_dir, name, sql, json_column):
-    actual = QUERIES[name](spark, awkward_dir).drop("quarantined_at")
-    assert_same_rows(actual, run_sql(sql, awkward_dir).select(actual.columns), as_json=[json_column])
+def test_query_with_json_text_matches_by_value(result, awkward_dir, sql, json_column):
+    columns = [column for column in result.column_names if column != "quarantined_at"]
+    assert_same_rows(result.select(columns), run_sql(sql, awkward_dir).select(columns), as_json=[json_column])
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ != steps.__name__])
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_query_copes_with_empty_tables(result, empty_dir, name):
     if has_statement(name):
         assert_same_rows(result, run_sql(name, empty_dir))
     else:
-        assert result.collect() == ([(0, 0, 0, 0, 0)] if name == "approx_cardinality" else [])
+        rows = [list(row.values()) for row in result.to_pylist()]
+        assert rows == ([[0, 0, 0, 0, 0]] if name == "approx_cardinality" else [])
