@@ -14,6 +14,7 @@ from salelens.operators.listings import with_defaults
 from salelens.operators.versions import BY_SALE, current_sales
 from salelens.schemas import LISTINGS
 from salelens.sources.scratch import materialize
+from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def backfill_sales(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
 def compact_sales(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write a log without its superseded versions as the sales table of a new warehouse; report what each month kept.
 
-    The old table is only read. Switch over to the new one once this has finished.
+    The old table is only read. Pause loading meanwhile, and put the new `sales` folder in its place afterwards.
     """
     compacted = warehouse.written_by("compaction").sales
     if any(table.loads() for table in compacted.sources()):
@@ -109,11 +110,16 @@ class SqlResult(NamedTuple):
     preview: list[Row]
 
 
-def query_sales(versions: DataFrame, sql: str = EXPLORATION_SQL, sql_file: str | None = None) -> SqlResult:
-    """Run Spark SQL, given as text or in a file, against the view `sales`, which holds only current versions."""
+def query_sales(
+    versions: DataFrame, sql: str = EXPLORATION_SQL, sql_file: str | None = None, report_folder: str | None = None
+) -> SqlResult:
+    """Run Spark SQL, given as text or in a file, against the view `sales`, which holds only current versions.
+
+    The row count and a preview are logged. The result is also written to the report folder, if one is given.
+    """
     current_sales(versions).createOrReplaceTempView(SALES_VIEW)
-    text = Path(sql_file).read_text(encoding="utf-8") if sql_file else sql
-    rows = materialize(versions.sparkSession.sql(text))
+    rows = versions.sparkSession.sql(Path(sql_file).read_text(encoding="utf-8") if sql_file else sql)
+    rows = publish(rows, f"{report_folder}/sql_result") if report_folder else materialize(rows)
     result = SqlResult(rows, rows.count(), rows.take(PREVIEW_ROWS))
     _log.info("%d rows, starting with:\n%s", result.n_rows, "\n".join(map(str, result.preview)))
     return result

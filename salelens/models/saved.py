@@ -3,7 +3,7 @@
 A stored model is a dozen numbers. It is turned into an expression, so scoring needs no join and no shuffle.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -18,10 +18,11 @@ from salelens.models.linear import LinearModel, Term
 from salelens.operators.frames import aggregate, small_frame, stack_levels, totals, union_all, with_columns
 from salelens.operators.listings import with_model_inputs
 from salelens.schemas import MODEL_INPUTS, SAVED_MODELS, TARGETS, TREE_CATEGORIES
+from salelens.sources.scratch import materialize
 
 SCORING_COLUMNS = (*MODEL_INPUTS, *TARGETS, *PRICE_COLUMNS)
 
-# A larger store is scored in several passes, which bounds what is sent along with each task.
+# A larger store is scored in several passes, which bounds what is loaded at once and sent with each task.
 MODELS_PER_PASS = 500
 
 _KNOWN_TARGET = is_one_of("target", TARGETS)
@@ -37,17 +38,14 @@ class SavedModel(NamedTuple):
 
     model_id: int
     target: str
-    stage: str
     model: LinearModel
 
 
-def load_models(store: DataFrame) -> list[SavedModel]:
+def load_models(store: DataFrame) -> Iterator[SavedModel]:
     """The store's models for known targets. A term that is incomplete, or names no input, adds nothing."""
-    rows = store.where(_KNOWN_TARGET).selectExpr("model_id", "target", "stage", "intercept", _USABLE_TERMS)
-    return [
-        SavedModel(model_id, target, stage, LinearModel.from_terms(intercept, (Term(*term) for term in terms)))
-        for model_id, target, stage, intercept, terms in rows.collect()
-    ]
+    rows = store.where(_KNOWN_TARGET).selectExpr("model_id", "target", "intercept", _USABLE_TERMS)
+    for model_id, target, intercept, terms in rows.toLocalIterator():
+        yield SavedModel(model_id, target, LinearModel.from_terms(intercept, (Term(*term) for term in terms)))
 
 
 def with_challengers(store: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
@@ -66,7 +64,7 @@ def champions(store: DataFrame) -> DataFrame:
     return aggregate(store.where("stage = 'champion'"), ["target"], newest).select("target", "newest.*")
 
 
-def _predictions(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]) -> DataFrame:
+def _predictions(rows: DataFrame, models: Iterable[SavedModel], keep: Sequence[str]) -> DataFrame:
     """One row per input row and model. The models are constants that one formula reads, so the code stays small."""
 
     def constants(saved: SavedModel) -> str:
@@ -101,7 +99,7 @@ def score_sales(features: DataFrame, store: DataFrame, keep: Sequence[str]) -> D
 
 def score_listings(listings: DataFrame, store: DataFrame) -> DataFrame:
     """What each listing should sell for, by the base-price champion and with the listing's own reference price."""
-    models = load_models(champions(store).where("target = 'target_b'"))
+    models = list(load_models(champions(store).where("target = 'target_b'")))
     scored = with_model_inputs(listings).selectExpr(
         "listing_id",
         "_snapshot_date",
@@ -133,16 +131,12 @@ def _measure_all(
 
     Models with the same formula are scored once and share the result, so that they tie exactly.
     """
-    models = load_models(store)
-    distinct = {(saved.target, saved.model): saved for saved in models}
-    passes = list(batched(distinct.values(), MODELS_PER_PASS)) or [()]
-    measured = union_all(measure(_predictions(rows, some, keep)) for some in passes)
-    catalogue = small_frame(
-        rows.sparkSession,
-        [(*saved[:3], distinct[saved.target, saved.model].model_id) for saved in models],
-        {"model_id": "BIGINT", "target": "STRING", "stage": "STRING", "scored_as": "BIGINT"},
-    )
-    return measured.withColumnRenamed("model_id", "scored_as").join(catalogue, "scored_as").drop("scored_as")
+    same_formula = f"PARTITION BY target, intercept, sort_array({_USABLE_TERMS})"
+    models = with_columns(store, scored_as=f"min(model_id) OVER ({same_formula})")
+    passes = batched(load_models(models.where("model_id = scored_as")), MODELS_PER_PASS)
+    measured = [materialize(measure(_predictions(rows, some, keep))) for some in passes]
+    results = union_all(measured or [measure(_predictions(rows, [], keep))]).withColumnRenamed("model_id", "scored_as")
+    return results.join(models.select("model_id", "target", "stage", "scored_as"), "scored_as").drop("scored_as")
 
 
 def model_metrics(test: DataFrame, store: DataFrame) -> DataFrame:

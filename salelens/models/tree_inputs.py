@@ -1,12 +1,17 @@
-"""The input vector of the tree models, and the training set that all their fits share."""
+"""The inputs of the tree models, and the training set that all their fits share.
+
+A tree sees only which bin or level each input of a sale falls in. Under squared loss, sales that agree in all of them
+act exactly like one row with their mean target and their number as its weight. The training set holds only those
+rows, so the cost of boosting grows with the variety of the sales rather than with their number.
+"""
 
-import json
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salelens.concurrency import run_together
@@ -22,9 +27,11 @@ NUMERIC_BINS = 48
 # Levels beyond the most frequent ones share a code with those that training never saw.
 OWN_LEVELS = 255
 
+_CODES = {name: f"_code_{name}" for name in TREE_INPUTS}
+
 # Numbers are counted in cells that are about 1% wide, which bounds their number whatever the table's size.
 _CELLS_PER_LOG_UNIT = 100
-_MIN_ROWS_PER_TASK = 40_000
+_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -36,52 +43,51 @@ class TreeEncoder:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, n_rows: int) -> "TreeEncoder":
+    def fit(cls, rows: DataFrame) -> "TreeEncoder":
         """Learn both from exact counts, so that they don't depend on how the rows are partitioned."""
-        # MLlib refuses more codes than rows.
-        own_levels = min(OWN_LEVELS, n_rows - 1)
-        return cls(*run_together(rows.sparkSession, [lambda: _edges(rows), lambda: _frequent_levels(rows, own_levels)]))
+        return cls(*run_together(rows.sparkSession, [lambda: _edges(rows), lambda: _frequent_levels(rows)]))
 
     @property
     def max_bins(self) -> int:
-        """The most distinct values that an encoded input can take, and at least the 2 that MLlib asks for."""
-        return max(2, 1 + max(map(len, (*self.edges.values(), *self.levels.values()))))
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the vector `features`, in the order of `TREE_INPUTS`."""
-        bins = [f"_bin_{name}" for name in MODEL_INPUTS]
-        codes = [f"_code_{name}" for name in TREE_CATEGORIES]
-        numbers = rows.selectExpr("*", *(f"double({name}) AS _number_{name}" for name in MODEL_INPUTS))
+        """The most codes that any input has."""
+        return 1 + max(map(len, (*self.edges.values(), *self.levels.values())))
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add one column per input with the number of its bin or level."""
+        numbers = [f"_number_{name}" for name in MODEL_INPUTS]
         binned = Bucketizer(
-            splitsArray=[[-math.inf, *(self.edges[name] or [0.0]), math.inf] for name in MODEL_INPUTS],
-            inputCols=[f"_number_{name}" for name in MODEL_INPUTS],
-            outputCols=bins,
-        ).transform(numbers)
-        # Bins are ordered, so they lose the metadata that marks a column as unordered; the codes gain it.
-        encoded = binned.select(
-            *rows.columns,
-            *(F.expr(f"{column} + 0 AS {column}") for column in bins),
-            *(self._code(name, column) for name, column in zip(TREE_CATEGORIES, codes)),
+            splitsArray=[[-math.inf, *self.edges[name], math.inf] for name in MODEL_INPUTS],
+            inputCols=numbers,
+            outputCols=[_CODES[name] for name in MODEL_INPUTS],
+        ).transform(rows.selectExpr("*", *(f"double({name}) AS _number_{name}" for name in MODEL_INPUTS)))
+        known = {name: F.lit(own).cast("ARRAY<STRING>") for name, own in self.levels.items()}
+        level_codes = {_CODES[name]: F.array_position(own, F.expr(f"string({name})")) for name, own in known.items()}
+        return binned.drop(*numbers).withColumns(level_codes)
+
+    def with_vector(self, coded: DataFrame) -> DataFrame:
+        """Replace the codes with MLlib's vector `features`, marking levels, but not bins, as unordered."""
+        marks = {name: {"type": "nominal", "num_vals": len(own) + 1} for name, own in self.levels.items()}
+        marked = coded.select(
+            *(column for column in coded.columns if column not in _CODES.values()),
+            *(
+                F.col(code).alias(code, metadata={"ml_attr": marks.get(name, {"type": "numeric"})})
+                for name, code in _CODES.items()
+            ),
         )
-        return VectorAssembler(inputCols=bins + codes, outputCol="features").transform(encoded).drop(*bins, *codes)
-
-    def _code(self, name: str, column: str) -> Column:
-        levels = self.levels[name]
-        known = F.from_json(F.lit(json.dumps(levels)), "ARRAY<STRING>")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-        return F.array_position(known, F.expr(f"string({name})")).alias(column, metadata=nominal)
+        codes = list(_CODES.values())
+        return VectorAssembler(inputCols=codes, outputCol="features").transform(marked).drop(*codes)
 
 
 def _edges(rows: DataFrame) -> dict[str, list[float]]:
     """Edges between equally full bins of each input's non-zero values, with 0 in a bin of its own.
 
-    Most inputs are 0 for nearly all sales. Left to itself, MLlib spends its split points just above that mass and
-    can't tell a good pattern score from an outstanding one.
+    Most inputs are 0 for nearly all sales, so quantiles of all values would leave too few bins to tell a good pattern
+    score from an outstanding one.
     """
     values = rows.selectExpr(stacked({"feature": f"'{name}'", "x": f"double({name})"} for name in MODEL_INPUTS))
     cell = ["feature", "x > 0", f"floor(ln(abs(x)) * {_CELLS_PER_LOG_UNIT})"]
     cells = aggregate(values.where("x != 0"), cell, "min(x) AS low", "count(*) AS n").toArrow().to_pandas()
-    edges = {name: [] for name in MODEL_INPUTS}
+    edges = {name: [0.0] for name in MODEL_INPUTS}
     for name, counts in cells.sort_values("low").groupby("feature"):
         lows, sizes = counts["low"].to_numpy(), counts["n"].to_numpy()
         _, first_of_bin = np.unique((np.cumsum(sizes) - sizes) * NUMERIC_BINS // sizes.sum(), return_index=True)
@@ -89,13 +95,25 @@ def _edges(rows: DataFrame) -> dict[str, list[float]]:
     return edges
 
 
-def _frequent_levels(rows: DataFrame, limit: int) -> dict[str, list[str]]:
+def _frequent_levels(rows: DataFrame) -> dict[str, list[str]]:
+    """The rarest level never gets its own code, so the shared code always has sales to learn from."""
     counts = aggregate(stack_levels(rows, TREE_CATEGORIES), ["feature", "level"], "count(*) AS n")
     ranked = with_columns(counts, rank="row_number() OVER (PARTITION BY feature ORDER BY n DESC, level)")
-    levels = {name: [] for name in TREE_CATEGORIES}
-    for row in sorted(ranked.where(f"rank <= {limit}").collect(), key=lambda row: row.rank):
-        levels[row.feature].append(row.level)
-    return levels
+    frequent = sorted(ranked.where(f"rank <= {OWN_LEVELS + 1}").collect(), key=lambda row: row.rank)
+    return {name: [row.level for row in frequent if row.feature == name][:-1] for name in TREE_CATEGORIES}
+
+
+@dataclass(frozen=True)
+class MergedSales:
+    """`n` sales as rows of `features`, a `weight` and the mean targets.
+
+    `lost_variance` is the part of each target's mean squared error that lies within the rows, whatever the model.
+    """
+
+    rows: DataFrame
+    n: int
+    n_rows: int
+    lost_variance: Mapping[str, float]
 
 
 @dataclass(frozen=True)
@@ -103,22 +121,34 @@ class TrainingSet:
     """Encoded training sales with both targets: `fit` to learn from, and the newest ones, `validation`, to judge by."""
 
     encoder: TreeEncoder
-    fit: DataFrame
-    validation: DataFrame
-    n_fit: int
-    n_validation: int
+    fit: MergedSales
+    validation: MergedSales
 
 
 def prepare_training_set(train: DataFrame) -> TrainingSet | None:
-    """Split and encode materialised training sales, once for any number of fits; None if there are no fit rows."""
+    """Split, encode and merge materialised training sales, once for any number of fits; None without fit rows."""
     split = validation_split(train)
     if not split.n_fit:
         return None
-    encoder = TreeEncoder.fit(split.rows.where("role = 'fit'"), split.n_fit)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(split.n_fit / _MIN_ROWS_PER_TASK)), math.ceil(split.n_fit / _MAX_ROWS_PER_TASK))
+    encoder = TreeEncoder.fit(split.rows.where("role = 'fit'"))
+    # Decimal sums don't depend on their order, so the same sales always give the same trees.
+    means = (f"double(sum(CAST({target} AS DECIMAL(18, 15)))) / count(*) AS {target}" for target in TARGETS)
+    squares = (f"var_pop({target}) * count(*) AS squares_{target}" for target in TARGETS)
+    codes = list(_CODES.values())
+    merged = materialize(
+        aggregate(encoder.with_codes(split.rows), ["role", *codes], "count(*) AS weight", *means, *squares)
+    )
+    lost = ", ".join(f"'{target}', sum(squares_{target}) / sum(weight)" for target in TARGETS)
+    sizes = aggregate(merged, ["role"], "sum(weight) AS n", "count(*) AS n_rows", f"map({lost})").collect()
+
     # With a fixed place for every row, a seed draws the same samples in every run and in every retried task.
-    placed = split.rows.repartition(tasks, *SALE_KEY).sortWithinPartitions(*reversed(SALE_KEY))
-    encoded = materialize(encoder.transform(placed).select("role", "features", *TARGETS))
-    fit, validation = encoded.where("role = 'fit'"), encoded.where("role = 'validation'")
-    return TrainingSet(encoder, fit, validation, split.n_fit, split.n_validation)
+    tasks = _task_count(sum(size.n_rows for size in sizes), train.sparkSession.sparkContext.defaultParallelism)
+    placed = encoder.with_vector(merged.repartition(tasks, *codes).sortWithinPartitions(*codes))
+    rows = materialize(placed.select("role", "features", "weight", *TARGETS))
+    roles = {role: MergedSales(rows.where(f"role = '{role}'"), *size) for role, *size in sizes}
+    return TrainingSet(encoder, roles["fit"], roles["validation"])
+
+
+def _task_count(n_rows: int, cores: int) -> int:
+    """Every level of every tree is a job of its own, so a small set is faster in fewer tasks than there are cores."""
+    return max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))

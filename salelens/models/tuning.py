@@ -61,7 +61,7 @@ def run_trials(
     if data is None:
         return {}
     runs = [partial(fit_trees, data, target, tried, max_rounds, seed) for target in targets for tried in candidates]
-    fits = run_together(data.fit.sparkSession, runs)
+    fits = run_together(data.fit.rows.sparkSession, runs)
     return {target: [fit for fit in fits if fit.target == target] for target in targets}
 
 

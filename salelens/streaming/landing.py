@@ -1,6 +1,5 @@
 """Folders in which files land, read as streams."""
 
-import math
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,7 +13,6 @@ from salelens.sources.readers import read_declared
 from salelens.sources.scratch import new_folder
 from salelens.sources.warehouse import Warehouse
 
-_FILES_PER_REPLAYED_BATCH = 4
 _STARTING = threading.Lock()
 
 
@@ -27,8 +25,8 @@ class Landing:
     files_per_batch: int | None = None
 
     def stream(self, schema: Schema) -> DataFrame:
-        """The folder's files, at any depth, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
+        """The folder's files as a stream with the declared schema, at any depth and however old they look."""
+        reader = self.spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
@@ -42,10 +40,11 @@ def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) ->
     rows = read_declared(spark, path, schema)
     n_files = len(rows.inputFiles())
     if n_files >= batches:
-        return Landing(spark, path, math.ceil(n_files / batches))
+        return Landing(spark, path, n_files // batches)
     folder = new_folder(spark, "landing")
-    rows.repartition(batches * _FILES_PER_REPLAYED_BATCH).write.parquet(folder)
-    return Landing(spark, folder, _FILES_PER_REPLAYED_BATCH)
+    files_per_batch = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions() // batches)
+    rows.repartition(batches * files_per_batch).write.parquet(folder)
+    return Landing(spark, folder, files_per_batch)
 
 
 def run_available(

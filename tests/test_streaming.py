@@ -1,5 +1,6 @@
 """Each streaming job is stopped in the middle of a batch, resumed, and given more files; it must end like the batch."""
 
+import os
 import random
 from pathlib import Path
 
@@ -12,10 +13,11 @@ from salelens.streaming import responses, versions
 from salelens.streaming.landing import Landing, replay
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import stopping_at
+from tests.samples import at
 
 
 class Deliveries:
-    """A table's rows in random order, landing as three files."""
+    """A table's rows in random order, landing as three files, each written months before the one that it follows."""
 
     def __init__(self, spark, table: str, folder: Path):
         self.rows = pq.read_table(table)
@@ -26,7 +28,10 @@ class Deliveries:
 
     def land(self, *parts: int) -> Landing:
         for part in parts:
-            pq.write_table(self.rows.take(self.order[part::3]), self.folder / f"{part}.parquet")
+            file = self.folder / f"{part}.parquet"
+            pq.write_table(self.rows.take(self.order[part::3]), file)
+            written = at("2026-07-01", days=-100 * part).timestamp()
+            os.utime(file, (written, written))
         return self.landing
 
 

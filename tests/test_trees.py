@@ -11,6 +11,7 @@ from salelens.models.registry import ModelRegistry
 from salelens.models.tree_inputs import TRAINING_COLUMNS, TREE_INPUTS, prepare_training_set
 from salelens.models.trees import TreeSettings, early_stop, fit_trees
 from salelens.operators.features import current_features
+from salelens.operators.splits import validation_split
 from salelens.plans import training as queries
 from salelens.plans.inputs import Inputs
 from salelens.schemas import SALES, TARGETS
@@ -34,16 +35,21 @@ def data(split):
     return prepare_training_set(split.train)
 
 
+@pytest.fixture(scope="module")
+def roles(split):
+    return validation_split(split.train).rows
+
+
 @pytest.fixture(scope="module")
 def fits(data):
     return tuning.best_fits(tuning.run_trials(data, TARGETS, [TreeSettings()], queries.QUICK_ROUNDS))
 
 
-def test_trees_beat_the_mean_on_later_sales_by_a_tenth(split, data, fits):
+def test_trees_beat_the_mean_on_later_sales_by_a_tenth(split, roles, fits):
     predictions = training.tree_predictions(split.test, fits).toArrow().to_pandas()
     for target in TARGETS:
         own = predictions[predictions["target"] == target]
-        (mean,) = data.fit.selectExpr(f"avg({target})").first()
+        (mean,) = roles.where("role = 'fit'").selectExpr(f"avg({target})").first()
         assert len(own) == split.n_test
         assert rmse(own["actual"] - own["prediction"]) < 0.9 * rmse(own["actual"] - mean)
 
@@ -71,13 +77,27 @@ def test_rounds_after_patience_ran_out_do_not_count(errors, best):
     assert early_stop(errors, patience=2) == best
 
 
-def test_overfitting_stops_early_and_keeps_the_best_round(data):
+def test_overfitting_stops_early_and_keeps_the_best_round(data, roles):
     greedy = TreeSettings(learning_rate=1.0, depth=8, min_leaf_rows=1)
     fit = fit_trees(data, "target_c", greedy, max_rounds=500, patience=2)
     assert len(fit.validation_rmse) == len(fit.fit_rmse) == fit.best_round + 2
     assert fit.model.ensemble.getNumTrees == fit.best_round
-    errors = fit.model.ensemble.transform(data.validation).selectExpr("target_c - prediction").toArrow()[0]
-    assert rmse(errors) == pytest.approx(min(fit.validation_rmse))
+    for role, reported in (("validation", min(fit.validation_rmse)), ("fit", fit.fit_rmse[fit.best_round - 1])):
+        errors = fit.model.predict(roles.where(f"role = '{role}'")).selectExpr("target_c - prediction").toArrow()[0]
+        assert rmse(errors) == pytest.approx(reported)
+
+
+def test_an_ensemble_that_is_still_improving_is_grown_to_the_limit(data, fits):
+    regrown = fit_trees(data, "target_b", max_rounds=4, patience=1)
+    assert regrown.validation_rmse == pytest.approx(fits["target_b"].validation_rmse[:4])
+
+
+def test_a_seed_gives_the_same_trees_however_the_sales_are_partitioned(split, data):
+    assert data.fit.n_rows < data.fit.n
+    sampled = TreeSettings(depth=4, row_share=0.6, input_share=0.7)
+    reshuffled = prepare_training_set(split.train.repartition(7).checkpoint())
+    first, second = (fit_trees(sales, "target_c", sampled, max_rounds=2, seed=3) for sales in (data, reshuffled))
+    assert first.validation_rmse == pytest.approx(second.validation_rmse, rel=1e-12)
 
 
 def test_searched_settings_are_distinct_in_range_and_seeded():
