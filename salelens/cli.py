@@ -5,11 +5,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+import salelens
 from salelens.jobs import features, feed_checks, ingest, reports, scoring, tables, training
 from salelens.models.registry import ModelRegistry
 from salelens.operators.splits import TemporalLeakError
@@ -94,40 +96,52 @@ OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="salelens", description=__doc__)
+    parser = argparse.ArgumentParser(prog="salelens", description=salelens.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in inspect.signature(job).parameters.values():
-            if option := OPTIONS.get(parameter.name):
-                command.add_argument(
-                    option.flag,
-                    dest=parameter.name,
-                    metavar=option.flag.removeprefix("--").upper(),
-                    help=option.help,
-                    type=option.type,
-                    nargs=option.nargs,
-                    choices=option.choices,
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                )
+        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    parameters = inspect.signature(job).parameters
+    for name, parameter in parameters.items():
+        if option := OPTIONS.get(name):
+            has_plain_default = isinstance(parameter.default, int | float)
+            command.add_argument(
+                option.flag,
+                dest=name,
+                metavar=option.flag.removeprefix("--").upper(),
+                help=f"{option.help} (default: {parameter.default})" if has_plain_default else option.help,
+                type=option.type,
+                nargs=option.nargs,
+                choices=option.choices,
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+            )
+    if "landing" in parameters:
+        command.add_argument("--files-per-batch", type=int, metavar="FILES", help="limit on the files in one batch")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; 0 saves the work")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. The exit status is 1 if a check of the data fails."""
     given = vars(build_parser().parse_args(argv))
-    job = COMMANDS[given.pop("command")]
+    job, rows_to_show = COMMANDS[given.pop("command")], given.pop("show")
+    files_per_batch = given.pop("files_per_batch", None)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("salelens").setLevel(logging.INFO)
+
     spark = SparkSession.getActiveSession() or build_session()
     opened = {name: OPTIONS[name].open(spark, value) for name, value in given.items() if OPTIONS[name].open}
+    if files_per_batch:
+        opened["landing"] = replace(opened["landing"], files_per_batch=files_per_batch)
     try:
         result = job(**(given | opened))
     except (feed_checks.SchemaDriftError, TemporalLeakError) as failure:
         print(f"{type(failure).__name__}: {failure}", file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
-        result.show(truncate=60)
+    if rows_to_show and isinstance(result, DataFrame):
+        result.show(rows_to_show, truncate=False)
     return 0

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from salelens.concurrency import run_together
 from salelens.jobs.ledger import handle_once
 from salelens.operators import feed, feed_audit
 from salelens.operators.frames import aggregate
@@ -48,6 +49,12 @@ def read_archive(warehouse: Warehouse, slug: str) -> DataFrame:
 
 
 def probe_feed(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Archive the raw records, and summarise the depth and the prices of each response."""
-    archive_responses(responses, warehouse)
-    return feed_audit.response_summaries(responses)
+    """Archive the raw records, and write and return a summary of the depth and the prices of each response."""
+    _, summaries = run_together(
+        warehouse.spark,
+        [
+            lambda: archive_responses(responses, warehouse),
+            lambda: publish(feed_audit.response_summaries(responses), warehouse.path("reports/probe")),
+        ],
+    )
+    return summaries

@@ -3,8 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salelens.operators.frames import broadcast_if_small
+from salelens.operators.frames import broadcast_if_small, totals
 from salelens.sources.scratch import materialize
 from salelens.sources.table import Table
 
@@ -15,13 +16,13 @@ def handle_once(responses: DataFrame, ledger_path: str, handle: Callable[[DataFr
     A load's response ids are recorded before it is handled. If the job stops, the rerun hands over the same
     responses under the same number, so tables that already hold that load skip it and the others catch up.
     """
-    ledger = Table(responses.sparkSession, ledger_path, {"response_id": "BIGINT"})
+    ledger = Table(responses.sparkSession, ledger_path, {"response_id": "BIGINT", "run_date": "DATE"})
 
     def finish(batch: DataFrame, load: int) -> None:
         handle(batch, load)
         ledger.folder.touch(f"_finished-{load}")
 
-    ids, earlier = responses.select("response_id"), ledger.loads()
+    ids, earlier = responses.select(*ledger.schema), ledger.loads()
     if not earlier:
         finish(responses, ledger.append(ids))
         return
@@ -32,7 +33,9 @@ def handle_once(responses: DataFrame, ledger_path: str, handle: Callable[[DataFr
             raise RuntimeError("An earlier run stopped midway. Rerun it with its own input before any other.")
         finish(_with_ids(responses, unfinished), earlier[-1])
 
-    new_ids = materialize(ids.join(ledger.read(), "response_id", "left_anti"))
+    # A daily run then reads only the ledger's files for its own days.
+    taken = ledger.read().where(F.col("run_date").between(*totals(ids, "min(run_date)", "max(run_date)")))
+    new_ids = materialize(ids.join(taken, "response_id", "left_anti"))
     if not new_ids.isEmpty():
         finish(_with_ids(responses, new_ids), ledger.append(new_ids))
 
@@ -41,4 +44,4 @@ def _with_ids(responses: DataFrame, ids: DataFrame) -> DataFrame:
     """The responses with these ids. If they are all of them, or few, the bodies are not shuffled."""
     if ids.count() == responses.count():
         return responses
-    return responses.join(broadcast_if_small(ids), "response_id", "left_semi")
+    return responses.join(broadcast_if_small(ids.select("response_id")), "response_id", "left_semi")

@@ -19,13 +19,17 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether the folder exists."""
+        return self.has(".")
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._locate(name))
 
     def names(self, prefix: str) -> list[str]:
         """The names of the entries that start with the prefix."""
-        if not self.has("."):
+        if not self.exists():
             return []
         listed = (status.getPath().getName() for status in self._files.listStatus(self._locate(".")))
         return sorted(name for name in listed if name.startswith(prefix))

@@ -1,4 +1,4 @@
-"""Partitioned folders of plain files that grow by numbered loads: `sales/source=batch/load=3/sold_month=202607/`.
+"""Partitioned folders of plain files that grow by numbered loads: `sales/source=ingest/load=3/sold_month=202607/`.
 
 A load is written aside and then renamed into place, so readers see all of it or nothing, and repeating a load
 changes nothing. Nothing stored is ever overwritten. `spark.read` opens such a folder like any other. The file system
@@ -60,13 +60,11 @@ class Table:
     def read(self) -> DataFrame:
         """All stored rows, followed by the columns that name their folders; filters on those skip folders."""
         origin = {"source": "STRING", "load": "BIGINT"} if self.source else {"load": "BIGINT"}
-        schema = {**self.schema, **origin, **dict.fromkeys(self.partitions, "INT")}
-        paths = [self.path] if Folder(self.spark, self.path).has(".") else []
-        return self.spark.read.format(self.format).schema(ddl(schema)).load(paths)
+        return self._read(Folder(self.spark, self.path), origin)
 
     def read_load(self, load: int) -> DataFrame:
-        """The rows of one load of a table without sources."""
-        return self.read().where(f"load = {load}").drop("load")
+        """The rows of one of this source's loads; none if it is not stored."""
+        return self._read(Folder(self.spark, self.folder.entry(f"{_LOAD}{load}")), {})
 
     def read_newest(self) -> DataFrame:
         """The newest load, for a table in which each load is a full snapshot that replaces the one before."""
@@ -93,6 +91,10 @@ class Table:
                 if not self.folder.has(name):
                     self.folder.rename(f"{staged}/{name}", name)
 
+    def _read(self, folder: Folder, origin: Schema) -> DataFrame:
+        schema = {**self.schema, **origin, **dict.fromkeys(self.partitions, "INT")}
+        return self.spark.read.format(self.format).schema(ddl(schema)).load([folder.path] if folder.exists() else [])
+
     def _write(self, rows: DataFrame, name: str, partitions: Mapping[str, str]) -> None:
         rows = rows.selectExpr(
             *(f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.schema.items()),

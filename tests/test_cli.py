@@ -6,9 +6,10 @@ import json
 import pytest
 
 from salelens import cli
+from salelens.schemas import SALES
 from salelens.sources.table import read_published
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import ABSENT, NAME, record, response
+from tests.samples import ABSENT, NAME, frame, record, response, version
 
 
 def write_responses(path, *sent) -> str:
@@ -47,3 +48,12 @@ def test_drift_check_signals_failure(spark, tmp_path, capsys, changes, status):
 def test_a_named_query_is_run_and_written(spark, small_dir, tmp_path):
     assert cli.main(["query", "--name", "apex_counts", "--data", small_dir, "--reports", str(tmp_path)]) == 0
     assert_same_rows(read_published(spark, f"{tmp_path}/apex_counts"), run_sql("apex_counts", small_dir))
+
+
+def test_a_stream_takes_the_given_number_of_files_per_batch(spark, tmp_path, warehouse):
+    for name in ("a", "b", "c"):
+        frame(spark, [version(name)], SALES).write.mode("append").parquet(str(tmp_path / "landing"))
+    locations = ["--landing", str(tmp_path / "landing"), "--warehouse", warehouse.root]
+    assert cli.main(["stream-daily-premium", *locations, "--files-per-batch", "2", "--show", "0"]) == 0
+    snapshots = spark.read.parquet(warehouse.path("daily_premium/sums"))
+    assert sorted((row.load, row.n) for row in snapshots.collect()) == [(0, 2), (1, 3)]
