@@ -16,7 +16,7 @@ def handle_once(responses: DataFrame, ledger_path: str, handle: Callable[[DataFr
     A load's response ids are recorded before it is handled. If the job stops, the rerun hands over the same
     responses under the same number, so tables that already hold that load skip it and the others catch up.
     """
-    ledger = Table(responses.sparkSession, ledger_path, {"response_id": "BIGINT", "run_date": "DATE"})
+    ledger = Table(responses.sparkSession, ledger_path, {"response_id": "BIGINT", "run_date": "DATE"}, is_digest=True)
 
     def finish(batch: DataFrame, load: int) -> None:
         handle(batch, load)

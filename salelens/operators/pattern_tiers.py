@@ -1,7 +1,7 @@
 """Collectors' tiers in place of raw pattern numbers.
 
-A pattern number means nothing by itself: it has a thousand values, and each looks different on every finish. A tier
-is a category that a model can learn from. `with_pattern_tier` takes any lookup, such as a curated one;
+A pattern number is of no use to a model: it has a thousand unordered values, and each looks different on every
+finish. A tier is a category that can be learned from. `with_pattern_tier` takes any lookup, such as a curated one;
 `learn_pattern_tiers` builds one from the sales.
 """
 
@@ -19,17 +19,18 @@ EVIDENCE_COLUMNS = (*PATTERN_KEY, "blue_gem_playside", "fade_pct", "target_c")
 # The least score, in percent, of tiers 1, 2 and 3.
 _SCORE_TIERS = {"blue_gem": (70, 50, 30), "fade": (98, 96, 94)}
 
-# An unscored pattern is sought after if it beats the rest of its finish clearly, and by more than chance would.
-_MIN_SALES = 3
-_MIN_PREMIUM = 1.2
-_MIN_STANDARD_ERRORS = 3
+# What it takes for prices alone to mark a pattern. The bar is high because thousands of patterns are tested.
+_MIN_SALES = 20
+_MIN_PREMIUM = 1.03
+_MIN_STANDARD_ERRORS = 5
 
 
 def learn_pattern_tiers(sales: DataFrame) -> DataFrame:
     """The `pattern_tier` of each pattern that stands out, from sales with their `side` of the split.
 
-    Scores describe the pattern itself and are taken from all sales. Prices count as evidence only on the training
-    side, so the tiers give nothing away about the test sales.
+    High blue-gem and fade scores give tiers 1 to 3 of their kind. Any other pattern is 'sought_after' if it clearly
+    sells above its finish, or if its number does so across all finishes. Scores describe the pattern itself and are
+    taken from all sales; prices count only on the training side, so the tiers give nothing away about test prices.
     """
     evidence = with_columns(sales, premium="IF(side = 'train', target_c, NULL)")
     patterns = aggregate(
@@ -40,25 +41,20 @@ def learn_pattern_tiers(sales: DataFrame) -> DataFrame:
         "count(premium) AS n",
         "sum(premium) AS total",
     )
-    finishes = aggregate(
-        evidence,
-        FINISH_KEY,
-        "count(premium) AS finish_n",
-        "sum(premium) AS finish_total",
-        "stddev_pop(premium) AS spread",
-    )
+    finishes = aggregate(evidence, FINISH_KEY, "avg(premium) AS finish_mean", "var_pop(premium) AS finish_variance")
     compared = with_columns(
         patterns.join(broadcast_if_small(finishes), list(FINISH_KEY)),
-        excess="try_divide(total, n) - try_divide(finish_total - total, finish_n - n)",
-        standard_error="spread * sqrt(try_divide(1, n) + try_divide(1, finish_n - n))",
+        excess="total - n * finish_mean",
+        variance="n * finish_variance",
     )
+    own = ("n", "excess", "variance")
+    of_number = (f"sum({name}) OVER (PARTITION BY paint_seed)" for name in own)
     scored = " ".join(
         f"WHEN {score} >= {least} THEN '{score}_{tier}'"
         for score, thresholds in _SCORE_TIERS.items()
         for tier, least in enumerate(thresholds, start=1)
     )
-    needed_excess = f"greatest({double(math.log(_MIN_PREMIUM))}, {_MIN_STANDARD_ERRORS} * standard_error)"
-    tier = f"CASE {scored} WHEN n >= {_MIN_SALES} AND excess >= {needed_excess} THEN 'sought_after' END"
+    tier = f"CASE {scored} WHEN {_stands_out(*own)} OR {_stands_out(*of_number)} THEN 'sought_after' END"
     return compared.selectExpr(*PATTERN_KEY, f"{tier} AS pattern_tier").where("pattern_tier IS NOT NULL")
 
 
@@ -66,3 +62,9 @@ def with_pattern_tier(rows: DataFrame, tiers: DataFrame) -> DataFrame:
     """Add each row's tier from a lookup with one row per pattern; a pattern that it lacks is 'common'."""
     looked_up = rows.join(broadcast_if_small(tiers), list(PATTERN_KEY), "left")
     return looked_up.selectExpr(*rows.columns, "coalesce(pattern_tier, 'common') AS pattern_tier")
+
+
+def _stands_out(n: str, excess: str, variance: str) -> str:
+    """Whether the summed log excess of `n` sales is large, also against the variance that chance gives that sum."""
+    needed = f"greatest({n} * {double(math.log(_MIN_PREMIUM))}, {_MIN_STANDARD_ERRORS} * sqrt({variance}))"
+    return f"({n} >= {_MIN_SALES} AND {excess} >= {needed})"

@@ -13,7 +13,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._hadoop_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def entry(self, name: str) -> str:
         """The path of an entry."""
@@ -21,7 +22,7 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether the folder exists."""
-        return self.has(".")
+        return self._files.exists(self._location)
 
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
@@ -31,7 +32,7 @@ class Folder:
         """The names of the entries that start with the prefix."""
         if not self.exists():
             return []
-        listed = (status.getPath().getName() for status in self._files.listStatus(self._locate(".")))
+        listed = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in listed if name.startswith(prefix))
 
     def rename(self, name: str, new_name: str) -> None:

@@ -25,6 +25,7 @@ class Table:
 
     `partitions` maps integer partition columns to the expressions that derive them, and `order` sorts their files.
     Where several jobs add to one table, each is a `source` and numbers its own loads; reading covers them all.
+    A digest is far smaller than the input that it is made from, so its rows are gathered into fewer files.
     """
 
     spark: SparkSession
@@ -34,6 +35,7 @@ class Table:
     order: tuple[str, ...] = ()
     format: str = "parquet"
     source: str | None = None
+    is_digest: bool = False
 
     @cached_property
     def folder(self) -> Folder:
@@ -105,6 +107,8 @@ class Table:
             salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.order)}), {_WRITERS_PER_PARTITION}) AS _salt")
             rows = salted.hint("rebalance", *partitions, "_salt").drop("_salt")
             rows = rows.sortWithinPartitions(*partitions, *self.order)
+        elif self.is_digest:
+            rows = rows.hint("rebalance")
         rows.write.format(self.format).partitionBy(*partitions).save(self.folder.entry(name))
 
     def _subfolders(self, name: str, prefix: str) -> list[str]:

@@ -41,12 +41,12 @@ class Warehouse:
     @property
     def quarantine(self) -> Table:
         """Rejected responses, as JSON lines."""
-        return self._table("quarantine", schemas.QUARANTINE, format="json")
+        return self._table("quarantine", schemas.QUARANTINE, format="json", is_digest=True)
 
     @property
     def outcomes(self) -> Table:
         """What became of each ingested response."""
-        return self._table("outcomes", schemas.OUTCOMES)
+        return self._table("outcomes", schemas.OUTCOMES, is_digest=True)
 
     @property
     def archive(self) -> Table:

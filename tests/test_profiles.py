@@ -100,22 +100,27 @@ def test_sketched_model_errors(spark, awkward_dir):
 
 def test_pattern_tiers_come_from_scores_and_from_clear_price_evidence(spark):
     chance = np.random.default_rng(4)
-    sold = [(seed % 50, 0.0, 0.0, chance.normal(0, 0.05)) for seed in range(500)]
-    sold += [(661, 85.0, 0.0, 0.0), (412, 0.0, 96.5, 0.0), (5, 10.0, 80.0, 0.0), (900, 0.0, 0.0, 1.0)]
-    sold += [(777, 0.0, 0.0, 0.6)] * 4
-    columns = ["side", *pattern_tiers.EVIDENCE_COLUMNS]
-    later = [(387, 55.0, 0.0, 0.0), *[(888, 0.0, 0.0, 0.9)] * 9]
-    sided = [(side, 7, 44, *sale) for side, own in (("train", sold), ("test", later)) for sale in own]
-    evidence = spark.createDataFrame(pd.DataFrame(sided, columns=columns))
-    other_finish = evidence.selectExpr("def_index", "45L AS paint_index", "paint_seed")
-    rows = evidence.select(*pattern_tiers.PATTERN_KEY).union(other_finish)
-    tiered = pattern_tiers.with_pattern_tier(rows, pattern_tiers.learn_pattern_tiers(evidence)).collect()
-    assert len(tiered) == 2 * len(sided)
+
+    def sold(finish, seed, times=1, premium=0.0, blue=0.0, fade=0.0, side="train"):
+        return [(side, 7, finish, seed, blue, fade, finish / 10 + chance.normal(premium, 0.1)) for _ in range(times)]
+
+    ordinary = [sale for finish in range(10) for seed in range(100) for sale in sold(finish, seed, times=5)]
+    scored = sold(0, 661, blue=85.0) + sold(1, 661) + sold(0, 387, blue=55.0, side="test") + sold(0, 412, fade=96.5)
+    dear_on_one_finish = sold(1, 555, 25, premium=0.5) + sold(2, 555, 25, premium=-0.5)
+    dear_everywhere = [sale for finish in range(10) for sale in sold(finish, 777, times=3, premium=0.3)]
+    unproven = sold(3, 900, times=4, premium=1.0) + sold(3, 888, times=50, premium=1.0, side="test")
+    rows = ordinary + scored + dear_on_one_finish + dear_everywhere + unproven
+
+    evidence = spark.createDataFrame(pd.DataFrame(rows, columns=["side", *pattern_tiers.EVIDENCE_COLUMNS]))
+    tiers = pattern_tiers.learn_pattern_tiers(evidence)
+    tiered = pattern_tiers.with_pattern_tier(evidence.select(*pattern_tiers.PATTERN_KEY), tiers).collect()
+    assert len(tiered) == len(rows)
     assert {row[1:] for row in tiered if row.pattern_tier != "common"} == {
-        (44, 661, "blue_gem_1"),
-        (44, 387, "blue_gem_2"),
-        (44, 412, "fade_2"),
-        (44, 777, "sought_after"),
+        (0, 661, "blue_gem_1"),
+        (0, 387, "blue_gem_2"),
+        (0, 412, "fade_2"),
+        (1, 555, "sought_after"),
+        *((finish, 777, "sought_after") for finish in range(10)),
     }
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from salelens.jobs import scoring, training
 from salelens.models import tuning
-from salelens.models.registry import ModelRegistry
+from salelens.models.registry import DECISION, ModelRegistry
 from salelens.models.tree_inputs import TRAINING_COLUMNS, TREE_INPUTS, prepare_training_set
 from salelens.models.trees import TreeSettings, early_stop, fit_trees
 from salelens.operators.features import current_features
@@ -77,13 +77,16 @@ def test_rounds_after_patience_ran_out_do_not_count(errors, best):
     assert early_stop(errors, patience=2) == best
 
 
-def test_overfitting_stops_early_and_keeps_the_best_round(data, roles):
+def test_overfitting_stops_early_and_keeps_the_best_round(spark, data, roles, tmp_path):
     greedy = TreeSettings(learning_rate=1.0, depth=8, min_leaf_rows=1)
     fit = fit_trees(data, "target_c", greedy, max_rounds=500, patience=2)
     assert len(fit.validation_rmse) == len(fit.fit_rmse) == fit.best_round + 2
-    assert fit.model.ensemble.getNumTrees == fit.best_round
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.record(fit, **dict.fromkeys(DECISION) | {"run": 1, "promoted": True})
+    _, stored = registry.champion()
+    assert stored.ensemble.getNumTrees == fit.best_round
     for role, reported in (("validation", min(fit.validation_rmse)), ("fit", fit.fit_rmse[fit.best_round - 1])):
-        errors = fit.model.predict(roles.where(f"role = '{role}'")).selectExpr("target_c - prediction").toArrow()[0]
+        errors = stored.predict(roles.where(f"role = '{role}'")).selectExpr("target_c - prediction").toArrow()[0]
         assert rmse(errors) == pytest.approx(reported)
 
 
