@@ -1,74 +1,60 @@
 """Jobs that build the stored feature table and keep it up to date."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from salelens.functions.prices import APEX_THRESHOLD
 from salelens.functions.syntax import is_one_of
 from salelens.jobs.ingest import ingest_responses
-from salelens.operators.features import current_features, feature_changes, source_columns
+from salelens.operators.features import current_features, describe_changes, feature_changes, source_columns
 from salelens.operators.versions import current_sales, versions_of
-from salelens.schemas import FEATURES, SALE_KEY, TARGETS
+from salelens.schemas import FEATURES
 from salelens.sources.feature_table import FEATURE_ROWS
 from salelens.sources.folders import Folder
 from salelens.sources.warehouse import Warehouse
 
 
-def write_features(versions: DataFrame, warehouse: Warehouse, threshold: float = APEX_THRESHOLD) -> DataFrame:
-    """Build the feature table anew from a sales log, cutting sales with a ratio above the threshold, and return it."""
+def write_features(
+    warehouse: Warehouse, versions: DataFrame | None = None, threshold: float = APEX_THRESHOLD
+) -> DataFrame:
+    """Build the feature table anew, from the warehouse's sales or another log, and return it.
+
+    Sales with a price ratio above the threshold are cut.
+    """
+    if versions is None:
+        with _new_loads(warehouse):
+            return write_features(warehouse, warehouse.sales.read(), threshold)
     warehouse.features.rebuild(current_features(versions, FEATURE_ROWS, threshold))
     return warehouse.features.read().select(*FEATURES)
 
 
-def compact_features(warehouse: Warehouse) -> None:
-    """Fold the changes made to the feature table into a new snapshot."""
-    warehouse.features.compact()
-
-
-def unreflected_loads(warehouse: Warehouse) -> list[str]:
-    """The loads of the sales table, as `source-number`, that the feature table is not known to reflect."""
-    stored = {f"{table.source}-{load}" for table in warehouse.sales.sources() for load in table.loads()}
-    return sorted(stored.difference(_reflected(warehouse).names("")))
-
-
-def mark_reflected(warehouse: Warehouse, loads: list[str]) -> None:
-    """Record that the feature table reflects these loads, so that refreshes skip them."""
-    markers = _reflected(warehouse)
-    for load in loads:
-        markers.touch(load)
-
-
 def refresh_features(responses: DataFrame, warehouse: Warehouse, threshold: float = APEX_THRESHOLD) -> DataFrame:
     """Load landed responses, bring the feature table up to date, and report its inserts, updates and deletes.
 
     Only the sales that new loads touch are recomputed. Doing that twice gives the same rows, so a stop is harmless.
     """
     ingest_responses(responses, warehouse)
-    loads = unreflected_loads(warehouse)
-    versions = warehouse.sales.read()
-    deliveries = versions.where(is_one_of("concat(source, '-', string(load))", loads))
-    touched = current_sales(versions_of(versions, deliveries), source_columns(FEATURE_ROWS))
     before = warehouse.features.read()
-    changes = warehouse.features.apply(feature_changes(touched, threshold))
-    mark_reflected(warehouse, loads)
-    return _describe_changes(before, changes)
+    with _new_loads(warehouse) as is_new:
+        versions = warehouse.sales.read()
+        touched = current_sales(versions_of(versions, versions.where(is_new)), source_columns(FEATURE_ROWS))
+        changes = warehouse.features.apply(feature_changes(touched, threshold))
+    return describe_changes(before, changes)
 
 
-def _describe_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
-    values = f"struct(_ingested_at, sold_at, {', '.join(TARGETS)})"
-    new = changes.selectExpr(*SALE_KEY, f"IF(_deleted, NULL, {values}) AS new")
-    old = before.join(changes, list(SALE_KEY), "left_semi").selectExpr(*SALE_KEY, f"{values} AS old")
-    described = new.join(old, list(SALE_KEY), "left").selectExpr(
-        *SALE_KEY,
-        """CASE
-            WHEN old IS NULL AND new IS NOT NULL THEN 'insert'
-            WHEN old IS NOT NULL AND new IS NULL THEN 'delete'
-            WHEN new._ingested_at > old._ingested_at THEN 'update'
-        END AS action""",
-        *(f"{state}.{target} AS {state}_{target}" for state in ("old", "new") for target in TARGETS),
-        "new.sold_at AS new_sold_at",
-    )
-    return described.where("action IS NOT NULL")
+def compact_features(warehouse: Warehouse) -> None:
+    """Fold the changes made to the feature table into a new snapshot."""
+    warehouse.features.compact()
 
 
-def _reflected(warehouse: Warehouse) -> Folder:
-    return Folder(warehouse.spark, warehouse.path("ledgers/features"))
+@contextmanager
+def _new_loads(warehouse: Warehouse) -> Iterator[str]:
+    """Give the filter for the sales loads that the features don't reflect yet; if all goes well, note that they do."""
+    markers = Folder(warehouse.spark, warehouse.path("ledgers/features"))
+    stored = {f"{table.source}-{load}" for table in warehouse.sales.sources() for load in table.loads()}
+    new = sorted(stored.difference(markers.names()))
+    yield is_one_of("concat(source, '-', string(load))", new)
+    for load in new:
+        markers.touch(load)

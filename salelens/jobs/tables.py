@@ -117,8 +117,12 @@ def query_sales(
 
     The row count and a preview are logged. The result is also written to the report folder, if one is given.
     """
+    spark = versions.sparkSession
     current_sales(versions).createOrReplaceTempView(SALES_VIEW)
-    rows = versions.sparkSession.sql(Path(sql_file).read_text(encoding="utf-8") if sql_file else sql)
+    try:
+        rows = spark.sql(Path(sql_file).read_text(encoding="utf-8") if sql_file else sql)
+    finally:
+        spark.catalog.dropTempView(SALES_VIEW)
     rows = publish(rows, f"{report_folder}/sql_result") if report_folder else materialize(rows)
     result = SqlResult(rows, rows.count(), rows.take(PREVIEW_ROWS))
     _log.info("%d rows, starting with:\n%s", result.n_rows, "\n".join(map(str, result.preview)))

@@ -15,7 +15,7 @@ from salelens.functions.prices import (
     is_usable,
 )
 from salelens.operators.versions import current_sales
-from salelens.schemas import FEATURES
+from salelens.schemas import FEATURES, SALE_KEY, TARGETS
 
 
 class Derived(NamedTuple):
@@ -80,3 +80,24 @@ def current_priced_sales(versions: DataFrame, columns: Collection[str]) -> DataF
 def feature_changes(sales: DataFrame, threshold: float = APEX_THRESHOLD) -> DataFrame:
     """What new current versions mean for a stored feature table: each sale's new row, or that it is `_deleted`."""
     return sales.selectExpr(*derivations(FEATURES), "_ingested_at", f"NOT {is_usable(threshold)} AS _deleted")
+
+
+def describe_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that `feature_changes` make to a feature table, with the old and new targets.
+
+    A change counts as an update only if it comes from a later version, and deleting an absent row is no change.
+    """
+    values = f"struct(_ingested_at, sold_at, {', '.join(TARGETS)})"
+    new = changes.selectExpr(*SALE_KEY, f"IF(_deleted, NULL, {values}) AS new")
+    old = before.join(changes, list(SALE_KEY), "left_semi").selectExpr(*SALE_KEY, f"{values} AS old")
+    described = new.join(old, list(SALE_KEY), "left").selectExpr(
+        *SALE_KEY,
+        """CASE
+            WHEN old IS NULL AND new IS NOT NULL THEN 'insert'
+            WHEN old IS NOT NULL AND new IS NULL THEN 'delete'
+            WHEN new._ingested_at > old._ingested_at THEN 'update'
+        END AS action""",
+        *(f"{state}.{target} AS {state}_{target}" for state in ("old", "new") for target in TARGETS),
+        "new.sold_at AS new_sold_at",
+    )
+    return described.where("action IS NOT NULL")

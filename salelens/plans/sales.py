@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salelens.concurrency import run_together
 from salelens.jobs import features, ingest, tables
 from salelens.operators import feed_audit, listings, versions
 from salelens.plans.inputs import Inputs, new_warehouse
@@ -81,13 +80,12 @@ def listing_ask_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table and read it back."""
-    return features.write_features(Inputs(spark, data_dir).versions, new_warehouse(spark))
+    return features.write_features(new_warehouse(spark), Inputs(spark, data_dir).versions)
 
 
 def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and its features, load all responses, and report how the feature table changed."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    log = inputs.versions
-    run_together(spark, [lambda: warehouse.sales.append(log), lambda: features.write_features(log, warehouse)])
-    features.mark_reflected(warehouse, features.unreflected_loads(warehouse))
+    warehouse.sales.append(inputs.versions)
+    features.write_features(warehouse)
     return features.refresh_features(inputs.responses, warehouse)

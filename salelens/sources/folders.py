@@ -28,7 +28,7 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._locate(name))
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The names of the entries that start with the prefix."""
         if not self.exists():
             return []

@@ -33,7 +33,7 @@ def test_from_yaml_and_json_files_to_features(spark, tmp_path, warehouse):
     assert cli.main(["plan-requests", *day, "--reports", str(tmp_path)]) == 0
     assert read_published(spark, f"{tmp_path}/fetch_plan").first().request_path.endswith("/sales?paint_index=44")
     assert cli.main(["daily-ingest", *day, "--responses", responses, *stored]) == 0
-    assert cli.main(["build-features", "--sales", warehouse.sales.path, "--threshold", "3", *stored]) == 0
+    assert cli.main(["build-features", "--threshold", "3", *stored]) == 0
     assert [row.id for row in warehouse.features.read().collect()] == ["s1"]
 
 

@@ -148,14 +148,14 @@ def test_sql_sees_only_current_versions(spark, tmp_path):
 
 def test_the_outlier_threshold_is_a_parameter(spark, warehouse):
     log = frame(spark, [version("low"), version("high", price=2500)], SALES)
-    assert features.write_features(log, warehouse).count() == 2
-    assert [row.id for row in features.write_features(log, warehouse, threshold=2).collect()] == ["low"]
+    assert features.write_features(warehouse, log).count() == 2
+    assert [row.id for row in features.write_features(warehouse, log, threshold=2).collect()] == ["low"]
 
 
 def test_refreshed_features_equal_rebuilt_ones_after_a_stop(spark, awkward_dir, warehouse):
     inputs = Inputs(spark, awkward_dir)
     warehouse.sales.append(inputs.versions)
-    features.write_features(inputs.versions, warehouse)
+    features.write_features(warehouse)
     with stopping_at("features/changes"):
         features.refresh_features(inputs.responses, warehouse)
     changes = features.refresh_features(inputs.responses, warehouse)
