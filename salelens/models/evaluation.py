@@ -11,7 +11,7 @@ from salelens.functions.syntax import name_array
 from salelens.models.additive import fit_additive
 from salelens.models.gamma import fit_gamma
 from salelens.models.linear import fit_ridge
-from salelens.operators.frames import stacked, with_columns
+from salelens.operators.frames import aliased, stacked, with_columns
 from salelens.operators.quantiles import aggregate_with_quantiles, median
 from salelens.operators.splits import TemporalSplit
 from salelens.sources.scratch import materialize
@@ -49,12 +49,11 @@ def compare_baselines(split: TemporalSplit, models: Sequence[str] = ("ridge", "a
     The best one is picked on the test side, so its error is slightly optimistic. Ties go to the one named first.
     """
     fitted = run_together(split.rows.sparkSession, [partial(BASELINES[name], split.train) for name in models])
-    cases = stacked(
-        {"model": f"'{name}'", "prediction": model.prediction if model else "double(NULL)"}
-        for name, model in zip(models, fitted)
-    )
-    predictions = materialize(split.test.selectExpr("'target_b' AS target", "target_b AS actual", cases))
-    order = f"rmse_log, array_position({name_array(models)}, model)"
+    formulas = {name: model.prediction if model else "double(NULL)" for name, model in zip(models, fitted)}
+    scored = materialize(split.test.selectExpr("'target_b' AS target", "target_b AS actual", *aliased(formulas)))
+    cases = stacked({"model": f"'{name}'", "prediction": name} for name in models)
+    predictions = scored.selectExpr("target", "actual", cases)
+    order = f"round(rmse_log, 12), array_position({name_array(models)}, model)"
     return prediction_errors(predictions.where("prediction IS NOT NULL"), ["target", "model"]).selectExpr(
         "model",
         "n AS n_test",

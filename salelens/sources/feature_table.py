@@ -24,13 +24,15 @@ class FeatureTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned frame."""
-        snapshot, changes = self._snapshots.read_newest(), self._changes
+        snapshots, changes = self._snapshots, self._changes
         if not changes.loads():
-            return snapshot
+            return snapshots.read_newest()
         changed = changes.read()
         recency = f"row_number() OVER (PARTITION BY {', '.join(SALE_KEY)} ORDER BY load DESC) AS recency"
         written = changed.selectExpr("*", recency).where("recency = 1 AND NOT _deleted").select(*FEATURE_ROWS)
-        return snapshot.join(changed, list(SALE_KEY), "left_anti").unionByName(written)
+        if not snapshots.loads():
+            return written
+        return snapshots.read_newest().join(changed, list(SALE_KEY), "left_anti").unionByName(written)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace all rows."""

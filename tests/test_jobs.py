@@ -87,6 +87,13 @@ def test_daily_ingest_survives_a_stop_a_late_response_and_a_rerun(spark, warehou
     assert sum(row.rows_inserted for row in report.collect()) == warehouse.sales.read().count() == 4
 
 
+def test_a_stopped_load_must_be_finished_with_its_own_responses(spark, warehouse):
+    with stopping_at("quarantine"):
+        ingest.quarantine_responses(frame(spark, [response(1, [None])], RESPONSES), warehouse)
+    with pytest.raises(RuntimeError, match="its own input"):
+        ingest.quarantine_responses(frame(spark, [response(2)], RESPONSES), warehouse)
+
+
 def test_merging_twice_or_in_another_order_gives_the_same_sales(spark, awkward_dir, warehouse):
     inputs, expected = Inputs(spark, awkward_dir), run_sql("incremental_upsert", awkward_dir)
     ingest.ingest_responses(inputs.responses.where("run_date > DATE '2026-07-10'"), warehouse)
