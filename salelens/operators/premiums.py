@@ -5,14 +5,17 @@ reference price.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from salelens.concurrency import run_together
 from salelens.functions.dates import SOLD_WEEK
 from salelens.functions.metrics import percentage_error
 from salelens.functions.syntax import double, let, struct
 from salelens.operators.frames import aggregate, broadcast_if_small, stacked, with_columns
 from salelens.operators.quantiles import aggregate_with_quantiles, median
+from salelens.sources.scratch import materialize
 
 FINISH_KEY = ("def_index", "paint_index")
 ATTACHMENT_COLUMNS = ("stickers", "keychain_id", "keychain_name", "keychain_ref_price", "_ingested_at", "target_c")
@@ -24,14 +27,14 @@ _STICKER_BAND_ENDS = (0, 0.1, 1, 10)
 
 
 def pattern_premium_curve(features: DataFrame) -> DataFrame:
-    """The premium over the appraisal in each band of the fade score and of the blue-gem score."""
+    """The premium over the appraisal per band of the fade score and of the blue-gem score. Reads its input once."""
     patterns = stacked(
         [
             {"pattern": "'fade'", "score": "IF(fade_type != 'none', double(fade_pct), NULL)"},
             {"pattern": "'blue_gem'", "score": "IF(blue_gem_playside > 0, blue_gem_playside, NULL)"},
         ]
     )
-    scores = features.selectExpr(patterns, "target_c").where("score >= 0 AND score <= 100")
+    scores = materialize(features.selectExpr(patterns, "target_c").where("score >= 0 AND score <= 100"))
     bands = aggregate_with_quantiles(
         with_columns(scores, band=f"int(floor(score) DIV {_SCORE_BAND_WIDTH} * {_SCORE_BAND_WIDTH})"),
         ["pattern", "band"],
@@ -113,10 +116,10 @@ def attachment_premium(sales: DataFrame) -> DataFrame:
 
 def _against_parent(features: DataFrame, parent: Sequence[str], child: str, target: str) -> DataFrame:
     """Per value of `child` within `parent`: `n` and `multiplier`, and the same for the whole parent."""
-    middle = {"middle": median(target)}
-    children = aggregate_with_quantiles(features, [*parent, child], middle, n="count(*)")
-    parents = aggregate_with_quantiles(features, parent, middle, parent_n="count(*)")
-    parents = broadcast_if_small(parents.selectExpr(*parent, "parent_n", "exp(middle) AS parent_multiplier"))
+    medians = partial(aggregate_with_quantiles, features, quantiles={"middle": median(target)}, n="count(*)")
+    levels = [partial(medians, keys) for keys in ([*parent, child], parent)]
+    children, parents = run_together(features.sparkSession, levels)
+    parents = broadcast_if_small(parents.selectExpr(*parent, "n AS parent_n", "exp(middle) AS parent_multiplier"))
     return with_columns(children, multiplier="exp(middle)").join(parents, list(parent))
 
 
@@ -136,8 +139,11 @@ def paint_seed_premium(features: DataFrame, min_sales: int = 3) -> DataFrame:
 
 def phase_premium(features: DataFrame) -> DataFrame:
     """For names that several paint indexes share, what each index earns over the base price, against the name."""
-    phases = _against_parent(features, ["market_hash_name"], "paint_index", "target_b")
-    return phases.where("n < parent_n").selectExpr(
+    name = ["market_hash_name"]
+    # Few names have several indexes, so medians are taken over a small part of the sales.
+    shared = aggregate(features, name, "min(paint_index) < max(paint_index) AS is_shared").where("is_shared")
+    sales = materialize(features.join(broadcast_if_small(shared), name, "left_semi"))
+    return _against_parent(sales, name, "paint_index", "target_b").selectExpr(
         "market_hash_name",
         "paint_index",
         "n",

@@ -9,7 +9,7 @@ from salelens.schemas import ITEM_KEY, SALE_KEY
 
 def pattern_premium_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the premium grows with fade and blue-gem scores."""
-    features = Inputs(spark, data_dir).materialized_features("fade_type", "fade_pct", "blue_gem_playside", "target_c")
+    features = Inputs(spark, data_dir).features("fade_type", "fade_pct", "blue_gem_playside", "target_c")
     return premiums.pattern_premium_curve(features)
 
 

@@ -6,6 +6,7 @@ from salelens.jobs import scoring
 from salelens.models import saved
 from salelens.plans.inputs import Inputs, new_warehouse
 from salelens.schemas import TREE_CATEGORIES
+from salelens.sources.scratch import materialize
 
 
 def score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +24,13 @@ def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's test errors, lift and rank."""
     inputs = Inputs(spark, data_dir)
-    return saved.model_metrics(inputs.split(*saved.SCORING_COLUMNS).test, inputs.store)
+    return saved.model_metrics(_test_sales(inputs), inputs.store)
 
 
 def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champions' test errors by category."""
     inputs = Inputs(spark, data_dir)
-    return saved.segment_errors(inputs.split(*saved.SCORING_COLUMNS, *TREE_CATEGORIES).test, inputs.store)
+    return saved.segment_errors(_test_sales(inputs, *TREE_CATEGORIES), inputs.store)
 
 
 def approx_model_mdape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +43,14 @@ def ridge_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add freshly fitted ridge models to the store, and rank them among the saved ones on the test sales."""
     inputs = Inputs(spark, data_dir)
     store = scoring.add_challengers(inputs.versions, new_warehouse(spark), inputs.store)
-    return saved.model_metrics(inputs.split(*saved.SCORING_COLUMNS).test, store)
+    return saved.model_metrics(_test_sales(inputs), store)
 
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the challengers against the champions, write the new model store, and return the decisions."""
     inputs = Inputs(spark, data_dir)
     return scoring.promote_models(inputs.versions, inputs.store, new_warehouse(spark))
+
+
+def _test_sales(inputs: Inputs, *columns: str) -> DataFrame:
+    return materialize(inputs.split(*saved.SCORING_COLUMNS, *columns).test)
