@@ -9,7 +9,7 @@ from salelens.functions.prices import APEX_THRESHOLD
 from salelens.functions.syntax import is_one_of
 from salelens.jobs.ingest import ingest_responses
 from salelens.operators.features import current_features, describe_changes, feature_changes, source_columns
-from salelens.operators.versions import current_sales, versions_of
+from salelens.operators.versions import touched_sales
 from salelens.schemas import FEATURES
 from salelens.sources.feature_table import FEATURE_ROWS
 from salelens.sources.folders import Folder
@@ -34,12 +34,13 @@ def refresh_features(responses: DataFrame, warehouse: Warehouse, threshold: floa
     """Load landed responses, bring the feature table up to date, and report its inserts, updates and deletes.
 
     Only the sales that new loads touch are recomputed. Doing that twice gives the same rows, so a stop is harmless.
+    Use the threshold that the table was built with.
     """
     ingest_responses(responses, warehouse)
     before = warehouse.features.read()
     with _new_loads(warehouse) as is_new:
         versions = warehouse.sales.read()
-        touched = current_sales(versions_of(versions, versions.where(is_new)), source_columns(FEATURE_ROWS))
+        touched = touched_sales(versions, versions.where(is_new), source_columns(FEATURE_ROWS))
         changes = warehouse.features.apply(feature_changes(touched, threshold))
     return describe_changes(before, changes)
 

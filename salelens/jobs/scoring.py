@@ -12,9 +12,8 @@ from salelens.models.linear import fit_ridge
 from salelens.models.registry import ModelRegistry
 from salelens.models.tree_inputs import TREE_INPUTS
 from salelens.operators.features import current_features
-from salelens.operators.frames import small_frame
 from salelens.operators.splits import temporal_split
-from salelens.schemas import MODEL_INPUTS, SALE_KEY, SAVED_MODELS, TARGETS
+from salelens.schemas import MODEL_INPUTS, SALE_KEY, TARGETS
 from salelens.sources.scratch import materialize
 from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse
@@ -50,18 +49,20 @@ def score_listings(listings: DataFrame, store: DataFrame, warehouse: Warehouse)
 
 
 def add_challengers(versions: DataFrame, warehouse: Warehouse, store: DataFrame | None = None) -> DataFrame:
-    """Fit a ridge model per target on the older sales, and write a model store that has them as new challengers."""
-    spark = warehouse.spark
+    """Fit a ridge model per target on the older sales, and write a model store that has them as new challengers.
+
+    They are added to the given store, or else to the warehouse's own.
+    """
     train = temporal_split(materialize(current_features(versions, (*MODEL_INPUTS, *TARGETS, "sold_at")))).train
-    fitted = zip(TARGETS, run_together(spark, [partial(fit_ridge, train, target) for target in TARGETS]))
-    earlier = small_frame(spark, [], SAVED_MODELS) if store is None else store
-    extended = saved.with_challengers(earlier, {target: model for target, model in fitted if model})
-    return publish(extended, warehouse.path("saved_models"))
+    fitted = zip(TARGETS, run_together(warehouse.spark, [partial(fit_ridge, train, target) for target in TARGETS]))
+    earlier = warehouse.saved_models.read_newest() if store is None else store
+    warehouse.saved_models.append(saved.with_challengers(earlier, {target: model for target, model in fitted if model}))
+    return warehouse.saved_models.read_newest()
 
 
 def promote_models(versions: DataFrame, store: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Test the saved challengers on the newest sales; write the decisions and the resulting model store."""
     test = temporal_split(materialize(current_features(versions, (*saved.SCORING_COLUMNS, "sold_at")))).test
     decisions = publish(saved.promotion_decisions(test, store), warehouse.path("promotion_decisions"))
-    publish(saved.apply_promotions(store, decisions), warehouse.path("saved_models"))
+    warehouse.saved_models.append(saved.apply_promotions(store, decisions))
     return decisions

@@ -63,11 +63,16 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: Schema
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct_type)), struct_type)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured generously as JSON text, are under the broadcast limit."""
+    (size,) = totals(rows, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return size <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute one side of a join, measure it, and mark it for broadcast only if it is under the limit.
 
     A larger side is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
     rows = materialize(rows)
-    (size,) = totals(rows, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -66,5 +66,10 @@ class Warehouse:
         """The features of the current sales."""
         return FeatureTable(self.spark, self.path("features"))
 
+    @property
+    def saved_models(self) -> Table:
+        """The store of linear models, with one snapshot per change."""
+        return Table(self.spark, self.path("saved_models"), schemas.SAVED_MODELS)
+
     def _table(self, name: str, schema: schemas.Schema, **layout) -> Table:
         return Table(self.spark, self.path(name), schema, source=self.source, **layout)

@@ -7,7 +7,7 @@ from salelens.functions.dates import utc_date
 from salelens.functions.prices import APEX_THRESHOLD
 from salelens.operators.features import build_features, feature_changes, source_columns
 from salelens.operators.frames import aggregate, stacked
-from salelens.operators.versions import BY_SALE, current_sales, deciding_columns, version_struct, versions_of
+from salelens.operators.versions import BY_SALE, current_sales, deciding_columns, touched_sales, version_struct
 from salelens.schemas import FEATURES, SALES, TARGETS, Schema
 from salelens.sources.feature_table import FEATURE_ROWS
 from salelens.sources.scratch import materialize
@@ -68,7 +68,7 @@ def stream_daily_premium(landing: Landing, warehouse: Warehouse, threshold: floa
     sums = Table(spark, warehouse.path("daily_premium/sums"), _DAILY_SUMS)
 
     def apply(versions: DataFrame, batch: int) -> None:
-        stored = versions_of(counted.read().where(f"load < {batch}"), versions) if batch else None
+        stored = touched_sales(counted.read().where(f"load < {batch}"), versions, counted_schema) if batch else None
         replacements = materialize(_replacements(versions, stored))
         updated = _add_up(_contributions(replacements, threshold).unionByName(sums.read_load(batch - 1)))
         winners = replacements.selectExpr(*BY_SALE, "new.*")

@@ -215,6 +215,12 @@ def test_a_fitted_challenger_is_stored_as_it_was_fitted(spark, awkward_dir):
     assert (added["target_b"].rmse_log, added["target_b"].mdape) == pytest.approx((ridge.rmse_log, ridge.mdape))
 
 
+def test_challengers_join_the_warehouses_own_store(spark, small_dir, warehouse):
+    warehouse.saved_models.append(frame(spark, [saved_model(7, "champion")], SAVED_MODELS))
+    store = scoring.add_challengers(Inputs(spark, small_dir).versions, warehouse)
+    assert {row.model_id: row.stage for row in store.collect()} == {7: "champion", 8: "challenger", 9: "challenger"}
+
+
 def test_a_large_store_is_scored_in_several_passes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(saved, "MODELS_PER_PASS", 6)
     assert_same_rows(scoring_queries.model_metrics(spark, awkward_dir), run_sql("model_metrics", awkward_dir))

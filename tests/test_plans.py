@@ -7,12 +7,13 @@ import pytest
 
 from salelens.operators import feed, feed_audit, frames
 from salelens.operators.features import current_features
-from salelens.operators.versions import current_sales, version_churn
+from salelens.operators.versions import current_sales, touched_sales, version_churn
 from salelens.plans import profiling, sales, scoring
 from salelens.plans.inputs import Inputs
-from salelens.schemas import RESPONSES
+from salelens.schemas import RESPONSES, SALE_KEY, SALES
 from salelens.sources import scratch
 from salelens.sources.readers import read_declared
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -71,6 +72,19 @@ def test_a_side_is_only_broadcast_under_the_limit(spark, capsys, monkeypatch, li
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
 
 
+@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_only_few_touched_sales_are_picked_before_the_shuffle(spark, small_dir, explain, monkeypatch, limit, join):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = Inputs(session, small_dir).versions
+    deliveries = log.where("price > 5000")
+    touched = touched_sales(log, deliveries, SALES)
+    steps = operators(explain(touched))
+    assert (steps.index(join) < steps.index("SortAggregate")) == bool(limit)
+    assert_same_rows(touched, current_sales(log).join(deliveries, list(SALE_KEY), "left_semi").select(*SALES))
+
+
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
