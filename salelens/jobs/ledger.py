@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from salelens.operators.frames import broadcast_if_small, totals
 from salelens.sources.scratch import materialize
-from salelens.sources.table import Table
+from salelens.sources.table import Placement, Table
+
+_ENTRIES = {"response_id": "BIGINT", "run_date": "DATE"}
 
 
 def handle_once(responses: DataFrame, ledger_path: str, handle: Callable[[DataFrame, int], object]) -> None:
@@ -16,7 +18,7 @@ def handle_once(responses: DataFrame, ledger_path: str, handle: Callable[[DataFr
     A load's response ids are recorded before it is handled. If the job stops, the rerun hands over the same
     responses under the same number, so tables that already hold that load skip it and the others catch up.
     """
-    ledger = Table(responses.sparkSession, ledger_path, {"response_id": "BIGINT", "run_date": "DATE"}, is_digest=True)
+    ledger = Table(responses.sparkSession, ledger_path, _ENTRIES, placement=Placement.GATHERED)
 
     def finish(batch: DataFrame, load: int) -> None:
         handle(batch, load)

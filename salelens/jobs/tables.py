@@ -1,6 +1,7 @@
 """Jobs that fill, tidy and query the sales and listings tables."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from salelens.operators.listings import with_defaults
 from salelens.operators.versions import BY_SALE, current_sales
 from salelens.schemas import LISTINGS
 from salelens.sources.scratch import materialize
-from salelens.sources.table import publish
+from salelens.sources.table import Placement, publish
 from salelens.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -73,7 +74,7 @@ def compact_sales(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The old table is only read. Pause loading meanwhile, and put the new `sales` folder in its place afterwards.
     """
-    compacted = warehouse.written_by("compaction").sales
+    compacted = replace(warehouse.written_by("compaction").sales, placement=Placement.CLUSTERED)
     if any(table.loads() for table in compacted.sources()):
         raise FileExistsError(f"{compacted.path} already holds sales; compact into a new warehouse.")
     compacted.append(current_sales(versions))

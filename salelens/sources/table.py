@@ -7,6 +7,7 @@ must rename folders atomically, and each source of loads must run once at a time
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from enum import Enum, auto
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,24 @@ _LOAD = "load="
 _WRITERS_PER_PARTITION = 4
 
 
+class Placement(Enum):
+    """How the rows of a load are dealt out to its files."""
+
+    AS_COMPUTED = auto()
+    # For a table far smaller than the input that it is made from: few files instead of one per input task.
+    GATHERED = auto()
+    # Each partition goes to a few tasks, and a busy one is split further. Every file is sorted.
+    SPREAD = auto()
+    # Sorted across files too, so that a lookup by key skips most of them. Costs a sampling pass and needs unique keys.
+    CLUSTERED = auto()
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
     `partitions` maps integer partition columns to the expressions that derive them, and `order` sorts their files.
     Where several jobs add to one table, each is a `source` and numbers its own loads; reading covers them all.
-    A digest is far smaller than the input that it is made from, so its rows are gathered into fewer files.
     """
 
     spark: SparkSession
@@ -35,7 +47,7 @@ class Table:
     order: tuple[str, ...] = ()
     format: str = "parquet"
     source: str | None = None
-    is_digest: bool = False
+    placement: Placement = Placement.AS_COMPUTED
 
     @cached_property
     def folder(self) -> Folder:
@@ -102,14 +114,20 @@ class Table:
             *(f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.schema.items()),
             *(f"{expression} AS {column}" for column, expression in partitions.items()),
         )
-        if partitions:
-            # Every month goes to a few tasks, which keeps its files few; the rebalance splits a busy one further.
-            salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.order)}), {_WRITERS_PER_PARTITION}) AS _salt")
-            rows = salted.hint("rebalance", *partitions, "_salt").drop("_salt")
-            rows = rows.sortWithinPartitions(*partitions, *self.order)
-        elif self.is_digest:
-            rows = rows.hint("rebalance")
-        rows.write.format(self.format).partitionBy(*partitions).save(self.folder.entry(name))
+        writer = self._placed(rows, [*partitions]).write.format(self.format).partitionBy(*partitions)
+        writer.save(self.folder.entry(name))
+
+    def _placed(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
+        match self.placement:
+            case Placement.GATHERED:
+                return rows.hint("rebalance")
+            case Placement.SPREAD:
+                salt = f"pmod(xxhash64({', '.join(self.order)}), {_WRITERS_PER_PARTITION}) AS _salt"
+                spread = rows.selectExpr("*", salt).hint("rebalance", *partitions, "_salt").drop("_salt")
+                return spread.sortWithinPartitions(*partitions, *self.order)
+            case Placement.CLUSTERED:
+                return rows.orderBy(*partitions, *self.order)
+        return rows
 
     def _subfolders(self, name: str, prefix: str) -> list[str]:
         return Folder(self.spark, self.folder.entry(name)).names(prefix)

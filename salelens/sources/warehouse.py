@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from salelens import schemas
 from salelens.functions.dates import SOLD_MONTH, month_key
 from salelens.sources.feature_table import FeatureTable
-from salelens.sources.table import Table
+from salelens.sources.table import Placement, Table
 
 ARCHIVE_SHARDS = 16
 
@@ -36,30 +36,30 @@ class Warehouse:
     @property
     def sales(self) -> Table:
         """Every delivered version of every sale, partitioned by sale month and ordered by sale key."""
-        return self._table("sales", schemas.SALES, partitions={"sold_month": SOLD_MONTH}, order=schemas.SALE_KEY)
+        return self._partitioned("sales", schemas.SALES, {"sold_month": SOLD_MONTH}, schemas.SALE_KEY)
 
     @property
     def quarantine(self) -> Table:
         """Rejected responses, as JSON lines."""
-        return self._table("quarantine", schemas.QUARANTINE, format="json", is_digest=True)
+        return self._side_table("quarantine", schemas.QUARANTINE, "json")
 
     @property
     def outcomes(self) -> Table:
         """What became of each ingested response."""
-        return self._table("outcomes", schemas.OUTCOMES, is_digest=True)
+        return self._side_table("outcomes", schemas.OUTCOMES)
 
     @property
     def archive(self) -> Table:
         """Unvalidated sale records, as JSON lines."""
         shards, order = {"shard": archive_shard("slug")}, ("slug", "response_id", "pos")
-        return self._table("archive", schemas.ARCHIVE, partitions=shards, order=order, format="json")
+        return self._partitioned("archive", schemas.ARCHIVE, shards, order, "json")
 
     @property
     def listings(self) -> Table:
         """Listing snapshots, partitioned by snapshot month and ordered by date, name and listing."""
         months = {"snapshot_month": month_key("_snapshot_date")}
         order = ("_snapshot_date", "market_hash_name", "listing_id")
-        return self._table("listings", schemas.LISTINGS, partitions=months, order=order)
+        return self._partitioned("listings", schemas.LISTINGS, months, order)
 
     @property
     def features(self) -> FeatureTable:
@@ -71,5 +71,10 @@ class Warehouse:
         """The store of linear models, with one snapshot per change."""
         return Table(self.spark, self.path("saved_models"), schemas.SAVED_MODELS)
 
-    def _table(self, name: str, schema: schemas.Schema, **layout) -> Table:
-        return Table(self.spark, self.path(name), schema, source=self.source, **layout)
+    def _partitioned(
+        self, name: str, schema: schemas.Schema, by: dict[str, str], order: tuple[str, ...], format: str = "parquet"
+    ) -> Table:
+        return Table(self.spark, self.path(name), schema, by, order, format, self.source, Placement.SPREAD)
+
+    def _side_table(self, name: str, schema: schemas.Schema, format: str = "parquet") -> Table:
+        return Table(self.spark, self.path(name), schema, {}, (), format, self.source, Placement.GATHERED)

@@ -132,6 +132,10 @@ def test_compaction_keeps_the_current_sales_and_is_final(spark, awkward_dir, tmp
     tables.compact_sales(Inputs(spark, awkward_dir).versions, once)
     compacted = readers.read_sale_versions(spark, once.sales.path)
     assert_same_rows(compacted, run_sql("sales_latest", awkward_dir))
+    for month in Path(once.sales.path).rglob("sold_month=*"):
+        files = [pq.ParquetFile(file).read(list(SALE_KEY)) for file in sorted(month.glob("*.parquet"))]
+        keys = [tuple(row[column] for column in SALE_KEY) for file in files for row in file.to_pylist()]
+        assert keys == sorted(keys)
     assert all(row.rows_before == row.rows_after for row in tables.compact_sales(compacted, twice).collect())
     with pytest.raises(FileExistsError):
         tables.compact_sales(compacted, once)
