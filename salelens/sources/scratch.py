@@ -4,10 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW_GROUP_BYTES = 16 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +38,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a job that reads them several times. Select the needed columns first."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder, and read them from there.
+
+    Prefer this to `materialize` for many or wide rows: the table is compressed, readers prune its columns, and the
+    planner knows its size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "staged")
+    with _releasing_shuffles(spark):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files as soon as it ends, rather than at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
