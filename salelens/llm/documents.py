@@ -1,9 +1,12 @@
 """What the operators on documents share: naming a text, joining results back, and a few text expressions."""
 
 import string
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +48,12 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that drops rows or changes `text`, and return exactly the columns of `docs`, clashing ones intact."""
+    narrow = docs.select("doc_id", "text", F.struct("*").alias("original"))
+    return step(narrow).select(F.col("original").withField("text", F.col("text")).alias("result")).select("result.*")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """The given lower-case name, padded until no column has it."""
     taken = {column.lower() for column in rows.columns}
@@ -79,5 +88,13 @@ def each(values: pa.Array | pa.ChunkedArray) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into parts with about `n_bytes` in a text column, to bound the memory of working on one."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // n_bytes
+        for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def _version() -> Column:
     return F.xxhash64(text_or_empty())

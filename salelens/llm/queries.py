@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from salelens.llm.decontamination import find_contamination
 from salelens.llm.license_scan import scan_licenses
 from salelens.llm.line_dedup import drop_common_lines
+from salelens.llm.simhash import near_duplicate_groups
+from salelens.llm.substring_dedup import remove_repeated_words
+from salelens.llm.suffix_array_dedup import remove_repeated_bytes
 from salelens.llm.tokenization import round_trip
 from salelens.llm.top_k import quantize, top_k_search
+from salelens.llm.toxicity.scoring import score_toxicity, train_toxicity_model
 from salelens.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -27,12 +31,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a doc_id is in the fifth whose labels are kept for judging the toxicity model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur twice anywhere."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        _sha256("kept_bytes").alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five or more documents share."""
     cleaned = drop_common_lines(read_table(spark, data_dir, "documents"), min_documents=5, min_length=40)
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256("kept_text").alias("kept_sha256"))
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
     return round_trip(read_table(spark, data_dir, "documents")).select(
@@ -56,12 +87,25 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word runs that an earlier one has."""
+    cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"), min_words=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256"))
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches among all embeddings for each one whose id is divisible by 20."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64)
     return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names; `score` is how far they restrict reuse."""
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
