@@ -52,7 +52,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     found = quotes.groupBy(*TEXT_KEY).agg(
         F.collect_set(F.struct("first", "last")).alias("spans"), F.collect_set("item_id").alias("item_ids")
     )
-    return with_findings(docs, staged(found), _results)
+    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
+    return with_findings(counted, found, _results, likely_few=True)
 
 
 def _words(text: Column) -> Column:
@@ -123,7 +124,6 @@ def _results(found: Column) -> Column:
     hit_words = F.coalesce(F.sort_array(F.array_distinct(covered)), F.array())
     return named_struct(
         {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
             "n_hit": F.size(hit_words).cast("long"),
             "hit_words": hit_words,
             "item_ids": F.coalesce(F.sort_array(found["item_ids"]), F.array()),

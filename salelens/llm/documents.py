@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salelens.operators.frames import broadcast_if_small
+from salelens.sources.scratch import staged
+
 # `version` tells apart different texts under one doc_id, so that positions found in one are never applied to another.
 TEXT_KEY = ("doc_id", "version")
 
@@ -29,16 +32,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), _version().alias("version"), text_or_empty().alias("text"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column], likely_few: bool = False
+) -> DataFrame:
     """Add result columns to the documents, given at most one row of findings per `TEXT_KEY`.
 
     `results` turns a document's findings, a struct that is null if there are none, into a struct of the new columns.
+    Findings that are `likely_few` are measured, and broadcast if they are. Others never are: lists of positions
+    compress so well that the planner, which goes by the size of their files, would broadcast far too many.
     """
-    name = unused_name(docs, "findings")
+    name, version = unused_name(docs, "findings"), unused_name(docs, "version")
+    findings = broadcast_if_small(findings) if likely_few else staged(findings).hint("merge")
     found = F.col(name)
-    same_text = F.col("doc_id").eqNullSafe(found["doc_id"]) & (_version() == found["version"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_text, "left")
-    return with_fields(joined, results(found)).drop(name)
+    same_text = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(version) == found["version"])
+    joined = docs.withColumn(version, _version()).join(findings.select(F.struct("*").alias(name)), same_text, "left")
+    return with_fields(joined, results(found)).drop(name, version)
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -45,7 +45,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
         .groupBy(*TEXT_KEY)
         .agg(F.collect_set("position").alias("positions"))
     )
-    return with_findings(docs, staged(dropped), lambda found: _reassembled(found["positions"]))
+    return with_findings(docs, dropped, lambda found: _reassembled(found["positions"]))
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:

@@ -73,7 +73,7 @@ def remove_matches(docs: DataFrame, units: Units, window: int, match: Matcher, c
     def remove_spans(contents: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array((_removal(units, *text) for text in zip(each(contents), each(spans))), _REMOVAL, size=len(spans))
 
-    findings = staged(marks.withColumnRenamed("source", "version"))
+    findings = marks.withColumnRenamed("source", "version")
     return with_findings(
         docs, findings, lambda found: remove_spans(text_bytes(), found["spans"]).cast(f"struct<{columns}>")
     )

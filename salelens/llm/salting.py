@@ -28,4 +28,4 @@ def salted_join(
     salt = F.when(F.col("n_salts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col("n_salts")))
     salted_rows = rows.join(F.broadcast(hot), list(keys), "left").select(*rows.columns, salt.alias("salt"))
     salted_facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
-    return salted_rows.join(salted_facts, [*keys, "salt"], how).drop("salt", "n_rows")
+    return salted_rows.join(salted_facts.hint("merge"), [*keys, "salt"], how).drop("salt", "n_rows")
