@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from salelens.llm.toxicity.lexicons import LexiconMatcher, Lexicons, Words
+from salelens.llm.toxicity.lexicons import Lexicons
 from salelens.llm.toxicity.voters import PATTERNS, match_patterns
 
 FEATURES = "array<struct<index: long, value: double>>"
@@ -18,22 +18,21 @@ class Featurizer:
     """Per text: a constant, the number and the density of hits per lexicon, the patterns, and a value per term."""
 
     def __init__(self, lexicons: Lexicons):
-        self._matcher = LexiconMatcher(lexicons)
-        self._n_shared = 1 + 2 * (len(lexicons) + 1) + len(PATTERNS)
-        self.n_features = self._n_shared + len(self._matcher.terms)
+        self._lexicons = lexicons
+        self._n_shared = 1 + 2 * (len(lexicons.names) + 1) + len(PATTERNS)
+        self.n_features = self._n_shared + len(lexicons.terms)
 
-    def features(self, texts: pa.Array) -> pa.ListArray:
+    def features(self, texts: pa.Array, own_labels: np.ndarray) -> pa.ListArray:
         """The features of each text that aren't 0. None grows with a text's length alone."""
-        words = Words(texts)
-        positions, terms = found = words.find(self._matcher.terms)
-        hits = self._matcher.hits(words, found)
+        hits = self._lexicons.hits(texts, own_labels)
         # Hits per hundred words, but damped in texts so short that one hit would be a high density.
-        scale = 100 / (words.per_text + 50)
-        densities, repeats = np.sqrt(np.minimum(hits * scale[:, None], 4)), np.clip(hits - 1, 0, 2) / 2
+        scale = 100 / (hits.n_words + 50)
+        densities = np.sqrt(np.minimum(hits.counts * scale[:, None], 4))
+        repeats = np.clip(hits.counts - 1, 0, 2) / 2
         shared = np.column_stack([np.ones(len(texts)), 2 * densities, 2 * densities * repeats, match_patterns(texts)])
 
         shared_texts, shared_indexes = shared.nonzero()
-        term_cells, counts = np.unique(words.text_of[positions] * self.n_features + terms, return_counts=True)
+        term_cells, counts = np.unique(hits.texts * self.n_features + hits.terms, return_counts=True)
         term_values = np.minimum(counts * scale[term_cells // self.n_features], 1)
         cells = np.concatenate([shared_texts * self.n_features + shared_indexes, term_cells + self._n_shared])
         order = np.argsort(cells)
@@ -52,7 +51,8 @@ class Classifier:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        return _sigmoid(_Matrix(self.featurizer.features(texts), len(self.weights)).times(self.weights))
+        features = self.featurizer.features(texts, np.full(len(texts), np.nan))
+        return _sigmoid(_Matrix(features, len(self.weights)).times(self.weights))
 
 
 def fit_classifier(featurizer: Featurizer, features: pa.ListArray, toxic: np.ndarray) -> Classifier:

@@ -9,8 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_ITERATIONS = 100
+# Weaker dependencies are left out, or they would soak up the agreement that the class should explain.
+MIN_CORRELATION = 0.01
 
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-4
 _PSEUDO_COUNT = 0.25
 
 
@@ -23,27 +25,44 @@ class LabelModel:
     accuracies: np.ndarray
     # What two voters tell about each other beyond the class, in nats.
     correlations: np.ndarray
-    # The voter that each one depends on; the first depends on none.
+    # The voter that each one depends on; itself if it depends on none.
     parents: np.ndarray
     # The log chance of a voter's state, by class, its parent's state, its own state and voter.
     log_chances: np.ndarray
 
     def posterior(self, fired: np.ndarray) -> np.ndarray:
         """The chance that a document with each row of votes is toxic."""
-        clean, toxic = self.log_chances[:, fired[:, self.parents], fired, np.arange(len(self.parents))].sum(axis=2)
-        return 1 / (1 + np.exp(clean - toxic) * (1 - self.toxic_share) / self.toxic_share)
+        clean, toxic = self.log_joint(fired)
+        return np.exp(toxic - np.logaddexp(clean, toxic))
+
+    def log_joint(self, fired: np.ndarray) -> np.ndarray:
+        """The log chance of a clean document with each row of votes, and that of a toxic one."""
+        given_class = self.log_chances[:, fired[:, self.parents], fired, np.arange(len(self.parents))].sum(axis=2)
+        return given_class + np.log([[1 - self.toxic_share], [self.toxic_share]])
 
 
 def fit_label_model(fired: np.ndarray, votes_toxic: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
-    """Fit to rows of votes that stand for `counts` documents each. `known` is their label, or NaN for none."""
-    majority = fired[:, votes_toxic].sum(axis=1) > fired[:, ~votes_toxic].sum(axis=1)
-    toxic = np.where(np.isnan(known), majority, known)
-    for _ in range(MAX_ITERATIONS):
-        model = _most_likely(fired, votes_toxic, np.stack([counts * (1 - toxic), counts * toxic]))
-        before, toxic = toxic, np.where(np.isnan(known), model.posterior(fired), known)
-        if np.allclose(before, toxic, atol=_TOLERANCE):
-            break
-    return model
+    """Fit to rows of votes that stand for `counts` documents each. `known` is their label, or NaN for none.
+
+    Voters that echo each other can pull a fit their way. So there are several starts, from a narrow to a wide lead of
+    the toxic votes, and the likeliest result wins.
+    """
+
+    def fit_from(guess: np.ndarray) -> LabelModel:
+        toxic = np.where(np.isnan(known), guess, known)
+        for _ in range(MAX_ITERATIONS):
+            model = _most_likely(fired, votes_toxic, np.stack([counts * (1 - toxic), counts * toxic]))
+            before, toxic = toxic, np.where(np.isnan(known), model.posterior(fired), known)
+            if np.allclose(before, toxic, atol=_TOLERANCE):
+                break
+        return model
+
+    def log_likelihood(model: LabelModel) -> float:
+        clean, toxic = model.log_joint(fired)
+        return np.sum(counts * np.select([known == 0, known == 1], [clean, toxic], np.logaddexp(clean, toxic)))
+
+    lead = fired[:, votes_toxic].sum(axis=1) - fired[:, ~votes_toxic].sum(axis=1)
+    return max((fit_from(lead >= needed) for needed in (1, 2, 3)), key=log_likelihood)
 
 
 def _most_likely(fired: np.ndarray, votes_toxic: np.ndarray, weights: np.ndarray) -> LabelModel:
@@ -56,8 +75,8 @@ def _most_likely(fired: np.ndarray, votes_toxic: np.ndarray, weights: np.ndarray
     correlations = (joint * np.log(given_other / alone)).sum(axis=(0, 1, 2)) / joint.sum(axis=(0, 1, 2))
 
     parents = _heaviest_tree(correlations)
-    chances = given_other[:, :, :, parents, voters]
-    chances[..., 0] = alone[..., 0, 0]
+    parents = np.where(correlations[parents, voters] >= MIN_CORRELATION, parents, voters)
+    chances = np.where(parents == voters, alone[..., voters, voters], given_other[..., parents, voters])
     votes_by_class, class_sizes = weights @ fired + _PSEUDO_COUNT, weights.sum(axis=1) + _PSEUDO_COUNT
     accuracies = votes_by_class[votes_toxic.astype(int), voters] / votes_by_class.sum(axis=0)
     return LabelModel(class_sizes[1] / class_sizes.sum(), accuracies, correlations, parents, np.log(chances))

@@ -5,6 +5,7 @@ A term is a lower-case word, or a stem such as `idio*` that stands for all words
 
 import string
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ MIN_TOXIC_SHARE = 0.6
 # Log-likelihood ratios against chance. Among many rare terms the lower one is often met by luck, the higher one seldom.
 WEAK_EVIDENCE, STRONG_EVIDENCE = 5.0, 14.0
 
-Lexicons = Mapping[str, Sequence[str]]
+Seeds = Mapping[str, Sequence[str]]
 
+_TINY = 1e-9
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 
@@ -60,46 +62,66 @@ class Words:
             yield pa.record_batch({"term": terms.dictionary, "n": np.bincount(term), "n_toxic": n_toxic})
 
 
-class LexiconMatcher:
-    """Counts the hits of several lexicons in one lookup."""
-
-    def __init__(self, lexicons: Lexicons):
-        self.terms = pa.array(sorted(set().union(*lexicons.values())), pa.string())
-        members = [pc.is_in(self.terms, pa.array(terms, pa.string())) for terms in lexicons.values()]
-        self._members = [member.to_numpy(zero_copy_only=False) for member in members]
-
-    def hits(self, words: Words, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Per text, given `words.find(self.terms)`: the number of words in each lexicon, and last in any of them."""
-        positions, terms = found
-        by_lexicon = [*(positions[member[terms]] for member in self._members), positions]
-        counts = [np.bincount(words.text_of[np.unique(hit)], minlength=len(words.per_text)) for hit in by_lexicon]
-        return np.stack(counts, axis=1)
-
-
-def mine_lexicons(examples: DataFrame, base_rate: float) -> Lexicons:
-    """Four lexicons from rows of `text` and `toxic` (0 to 1): words and stems, with strong and with weak evidence."""
+class Hits(NamedTuple):
+    """What the lexicons find in some texts."""
+
+    n_words: np.ndarray
+    # Per text, the number of its words in each lexicon, and last in any of them.
+    counts: np.ndarray
+    # The text and the term of each match.
+    texts: np.ndarray
+    terms: np.ndarray
+
+
+class Lexicons:
+    """The seed lexicons and four mined ones: words and stems, with strong and with weak evidence."""
+
+    def __init__(self, seeds: Seeds, counted: pa.Table, base_rate: float):
+        """`counted` says for each `term` in how many examples it is (`n`), and how many of those are toxic."""
+        self.names = [*seeds, "strong_words", "strong_stems", "weak_words", "weak_stems"]
+        self.terms = pa.array(sorted(set(counted["term"].to_pylist()).union(*seeds.values())), pa.string())
+        self._in_seeds = [np.asarray(pc.is_in(self.terms, pa.array(terms, pa.string()))) for terms in seeds.values()]
+        self._is_stem = np.asarray(pc.ends_with(self.terms, "*"))
+        aligned = counted.take(pc.index_in(self.terms, counted["term"].combine_chunks()))
+        self._n, self._n_toxic = (aligned[name].fill_null(0).to_numpy() for name in ("n", "n_toxic"))
+        self._base_rate = np.clip(base_rate, _TINY, 1 - _TINY)
+
+    def hits(self, texts: pa.Array, own_labels: np.ndarray) -> Hits:
+        """Look the texts up. `own_labels` has the label of each text that was an example, and NaN for the others.
+
+        An example meets the lexicons as they would be had it been left out. Otherwise terms that are toxic by chance
+        would look flawless on the very texts that they are judged by.
+        """
+        words = Words(texts)
+        positions, terms = words.find(self.terms)
+        own = own_labels[words.text_of[positions]]
+        evidence = self._evidence(self._n[terms] - np.isfinite(own), self._n_toxic[terms] - np.nan_to_num(own))
+        strong, is_stem = evidence >= STRONG_EVIDENCE, self._is_stem[terms]
+        weak = (evidence >= WEAK_EVIDENCE) & ~strong
+        members = [in_seed[terms] for in_seed in self._in_seeds]
+        members += [strong & ~is_stem, strong & is_stem, weak & ~is_stem, weak & is_stem]
+        in_any = np.any(members, axis=0)
+        hit_words = (np.unique(positions[member]) for member in [*members, in_any])
+        counts = np.column_stack([np.bincount(words.text_of[hit], minlength=len(texts)) for hit in hit_words])
+        return Hits(words.per_text, counts, words.text_of[positions[in_any]], terms[in_any])
+
+    def _evidence(self, n: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
+        share, base = np.clip(n_toxic / np.maximum(n, 1), _TINY, 1 - _TINY), self._base_rate
+        divergence = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
+        return np.where(share >= max(MIN_TOXIC_SHARE, base), n * divergence, 0)
+
+
+def mine_lexicons(seeds: Seeds, examples: DataFrame, base_rate: float) -> Lexicons:
+    """Count the terms in rows of `text` and `toxic` (0 to 1, on average `base_rate`), and keep the promising ones."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield from Words(batch["text"]).term_counts(batch["toxic"].to_numpy())
 
     counts = examples.select("text", "toxic").mapInArrow(count_terms, "term string, n long, n_toxic double")
-    n, n_toxic = F.sum("n"), F.sum("n_toxic")
-    base_rate = min(max(base_rate, 1e-6), 1 - 1e-6)
-    evidence = sum(
-        F.coalesce(count * F.ln(count / (n * rate)), F.lit(0.0))
-        for count, rate in ((n_toxic, base_rate), (n - n_toxic, 1 - base_rate))
-    )
-    telling = (
-        counts.groupBy("term")
-        .agg((n_toxic / n).alias("share"), F.round(evidence, 6).alias("evidence"))
-        .where((F.round("share", 6) >= max(MIN_TOXIC_SHARE, base_rate)) & (F.col("evidence") >= WEAK_EVIDENCE))
-    )
-    lexicons = {f"{strength}_{kind}": [] for strength in ("strong", "weak") for kind in ("words", "stems")}
-    for row in staged(telling).orderBy(F.desc("evidence"), "term").limit(MAX_MINED_TERMS).collect():
-        strength = "strong" if row.evidence >= STRONG_EVIDENCE else "weak"
-        lexicons[f"{strength}_{'stems' if row.term.endswith('*') else 'words'}"].append(row.term)
-    return lexicons
+    summed = counts.groupBy("term").agg(F.sum("n").alias("n"), F.round(F.sum("n_toxic"), 6).alias("n_toxic"))
+    promising = staged(summed.where(F.col("n_toxic") >= F.greatest(MIN_TOXIC_SHARE * (F.col("n") - 1), F.lit(2))))
+    return Lexicons(seeds, promising.orderBy(F.desc("n_toxic"), "term").limit(MAX_MINED_TERMS).toArrow(), base_rate)
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salelens.llm.documents import named_struct, slices, text_or_empty, with_fields
 from salelens.llm.toxicity.classifier import FEATURES, Classifier, Featurizer, fit_classifier
 from salelens.llm.toxicity.label_model import LabelModel, fit_label_model
-from salelens.llm.toxicity.lexicons import Lexicons, mine_lexicons
+from salelens.llm.toxicity.lexicons import Seeds, mine_lexicons
 from salelens.llm.toxicity.voters import SEED_LEXICONS, Voters
 from salelens.operators.frames import totals
 from salelens.sources.scratch import staged
@@ -30,7 +30,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seeds: Lexicons = SEED_LEXICONS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seeds: Seeds = SEED_LEXICONS
 ) -> ToxicityModel:
     """Learn what toxic documents look like from a corpus and from `labels` (`doc_id`, `toxic` 0 or 1) for part of it.
 
@@ -47,15 +47,16 @@ def train_toxicity_model(
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _valid_text().alias("text"))
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = staged(known.agg(F.avg(F.col("toxic").cast("double")).alias("toxic")))
-    voters = Voters({**seeds, **mine_lexicons(*_examples(texts, known, max_examples))})
+    examples, base_rate = _sampled(known, max_examples)
+    voters = Voters(mine_lexicons(seeds, texts.join(examples, "doc_id"), base_rate))
 
-    votes = texts.select("doc_id", _on_texts(voters.vote, "long")("text").alias("votes"))
+    votes = texts.join(examples, "doc_id", "left").withColumn("votes", _on_labelled_texts(voters.vote, "long"))
     voted = staged(votes.groupBy("doc_id").agg(F.min("votes").alias("votes")).join(known, "doc_id", "left"))
     label_model, soft_labels = _weigh_votes(voters, voted)
 
-    examples, base_rate = _examples(texts, soft_labels, max_examples)
-    featurizer = Featurizer({**seeds, **mine_lexicons(examples, base_rate)})
-    featured = examples.withColumn("features", _on_texts(featurizer.features, FEATURES)("text"))
+    examples, base_rate = _sampled(soft_labels, max_examples)
+    featurizer = Featurizer(mine_lexicons(seeds, texts.join(examples, "doc_id"), base_rate))
+    featured = texts.join(examples, "doc_id").withColumn("features", _on_labelled_texts(featurizer.features, FEATURES))
     sample = featured.groupBy("doc_id", "toxic").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     classifier = fit_classifier(featurizer, sample["features"].combine_chunks(), sample["toxic"].to_numpy())
     return ToxicityModel(voters.names, label_model, classifier)
@@ -67,22 +68,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like any text without a cue. Long texts are read whole, and judged by how dense their
     cues are. Each row is scored on its own, repeated or not, and no other column is read. No rows give no rows.
     """
-    score = _on_texts(model.classifier.score, "double")(_valid_text())
+    score = _score(model.classifier)
     return with_fields(docs, named_struct({"score": score, "predicted": (score >= THRESHOLD).cast("int")}))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows for which `score_toxicity` predicts 0, with their own columns only."""
-    return docs.where(_on_texts(model.classifier.score, "double")(_valid_text()) < THRESHOLD)
+    return docs.where(_score(model.classifier) < THRESHOLD)
 
 
-def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
-    """The texts of at most `max_examples` labels, which bounds the broadcast, and the mean of those labels."""
+def _sampled(labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
+    """At most `max_examples` labels, which makes them safe to broadcast, and their mean."""
     draw = F.xxhash64("doc_id")
     likely = labels.where(F.pmod(draw, F.lit(max(labels.count(), 1))) < max_examples)
     sample = staged(likely.orderBy(draw).limit(max_examples))
     (base_rate,) = totals(sample, "coalesce(avg(toxic), 0D)")
-    return texts.join(F.broadcast(sample), "doc_id"), base_rate
+    return F.broadcast(sample), base_rate
 
 
 def _weigh_votes(voters: Voters, voted: DataFrame) -> tuple[LabelModel, DataFrame]:
@@ -97,15 +98,24 @@ def _weigh_votes(voters: Voters, voted: DataFrame) -> tuple[LabelModel, DataFram
     return label_model, weighed.select("doc_id", F.coalesce("toxic", "posterior").alias("toxic"))
 
 
-def _on_texts(function: Callable[[pa.Array], np.ndarray | pa.Array], result_type: str) -> Callable[..., Column]:
-    """A Spark function that applies `function` to a few megabytes of texts at a time."""
+def _on_labelled_texts(function: Callable[[pa.Array, np.ndarray], np.ndarray | pa.Array], result_type: str) -> Column:
+    """`function` of the columns `text` and `toxic`, applied to a few megabytes at a time."""
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(result_type)
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in slices((pa.record_batch(list(pair), ["text", "toxic"]) for pair in batches), "text"):
+            yield pa.array(function(batch["text"], batch["toxic"].to_numpy(zero_copy_only=False)))
+
+    return look_up("text", "toxic")
+
+
+def _score(classifier: Classifier) -> Column:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
-            yield pa.array(function(batch["text"]))
+            yield pa.array(classifier.score(batch["text"]))
 
-    apply.__name__ = function.__name__
-    return F.arrow_udf(apply, result_type)
+    return score(_valid_text())
 
 
 def _valid_text() -> Column:

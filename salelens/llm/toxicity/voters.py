@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from salelens.llm.toxicity.lexicons import LexiconMatcher, Lexicons, Words
+from salelens.llm.toxicity.lexicons import Lexicons, Seeds
 
 # Common English abuse, to start from when there are few labels or none.
-SEED_LEXICONS: Lexicons = {
+SEED_LEXICONS: Seeds = {
     "insults": "cretin* dumb dumbass fool idiot* imbecil* jerk loser losers moron* stupid*".split(),
     "contempt": "disgust* filth* garbage patheti* scum scumbag subhuma* trash vermin vile worthless".split(),
     "profanity": "asshole* bastard* bitch* bullshit crap fuck* piss shit shitty wanker*".split(),
@@ -29,15 +29,14 @@ class Voters:
     """One voter per lexicon and per pattern, and four that look at all lexicons together."""
 
     def __init__(self, lexicons: Lexicons):
-        self._matcher = LexiconMatcher(lexicons)
-        self.names = [*lexicons, *PATTERNS, "two_cues", "four_cues", "few_cues", "no_cue"]
+        self._lexicons = lexicons
+        self.names = [*lexicons.names, *PATTERNS, "two_cues", "four_cues", "few_cues", "no_cue"]
         self.votes_toxic = np.arange(len(self.names)) < len(self.names) - 2
 
-    def vote(self, texts: pa.Array) -> np.ndarray:
-        """Per text, a bit for each voter, set if it votes."""
-        words = Words(texts)
-        hits, patterns = self._matcher.hits(words, words.find(self._matcher.terms)), match_patterns(texts)
-        density, n_cues = hits / words.per_text[:, None], hits[:, -1]
+    def vote(self, texts: pa.Array, own_labels: np.ndarray) -> np.ndarray:
+        """Per text, a bit for each voter, set if it votes. See `Lexicons.hits` for the labels."""
+        hits, patterns = self._lexicons.hits(texts, own_labels), match_patterns(texts)
+        density, n_cues = hits.counts / hits.n_words[:, None], hits.counts[:, -1]
         dense = density >= DENSE
         together = [dense[:, -1] & (n_cues >= 2), dense[:, -1] & (n_cues >= 4), density[:, -1] < SPARSE]
         fired = np.column_stack([dense[:, :-1], patterns, *together, (n_cues == 0) & ~patterns.any(axis=1)])

@@ -75,9 +75,7 @@ def test_one_row_of_each_group_stays(spark):
     long_text = prose(1, 30_000)
     docs = [(1, long_text), (2, f"{long_text} more"), (3, None), (4, ""), (5, " "), (None, long_text), (None, None)]
     docs += [(6, "twice"), (6, "twice"), (7, "text b"), (7, "text a"), *((n, "Many  Copies") for n in range(10, 400))]
-    given = with_clashing_columns(frame(spark, docs), "place", "component_id").select("text", "*").toDF(
-        "first", *with_clashing_columns(frame(spark, []), "place", "component_id").columns
-    )
+    given = with_clashing_columns(frame(spark, docs).select("text", "doc_id"), "place", "component_id")
     kept = drop_near_duplicates(given)
     expected = [(1, long_text), (3, None), (None, long_text), (None, None), (6, "twice"), (7, "text a"), (10, "Many  Copies")]
     assert rows(kept, "doc_id", "text") == dict.fromkeys(expected, 1)
