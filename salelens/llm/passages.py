@@ -12,6 +12,7 @@ are searched as texts of their own, with longer anchors. The longest anchor is t
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -180,11 +181,10 @@ def _cut(units: Units, content: bytes, window: int, anchor_length: int) -> np.nd
     reach = window - anchor_length + 1
     for offset in range(0, len(text) - window + 1, _UNITS_AT_ONCE):
         numbers = units.numbers(text[offset : offset + _UNITS_AT_ONCE + window - 1])
-        anchors = _sliding(_sliding(numbers.astype(np.uint64), anchor_length, _mixed) * _MIXER, reach, np.minimum)
-        changes = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)]
-        # An anchor outlasts its reach only in periodic text. Cutting there too keeps every passage short.
-        starts = [start for begin, end in zip(changes, changes[1:]) for start in range(begin, end, reach)]
-        lengths = [end - start + window - 1 for start, end in zip(starts, [*starts[1:], len(anchors)])]
+        hashes = _sliding(numbers.astype(np.uint64), anchor_length, _mixed) * _MIXER
+        anchors = _sliding(hashes, reach, np.minimum)
+        starts = _passage_starts(hashes, anchors, reach)
+        lengths = [end - start + window - 1 for start, end in pairwise([*starts, len(anchors)])]
         digests = [xxh3_64_intdigest(numbers[start : start + length]) for start, length in zip(starts, lengths)]
         cut = np.array([starts, lengths, anchors[starts], digests], np.uint64).view(np.int64)
         cut[0] += offset
@@ -192,6 +192,21 @@ def _cut(units: Units, content: bytes, window: int, anchor_length: int) -> np.nd
     return np.hstack(cuts)
 
 
+def _passage_starts(hashes: np.ndarray, anchors: np.ndarray, reach: int) -> list[int]:
+    """A passage starts where the anchor changes.
+
+    In periodic text an anchor can leave the window only to be followed by its equal. A cut where that first happens
+    shows that the anchor is not unique, and further cuts keep every passage within `reach` windows.
+    """
+    changed = anchors[1:] != anchors[:-1]
+    (turns,) = (changed | (hashes[: len(changed)] == anchors[:-1])).nonzero()
+    is_cut = changed[turns]
+    is_cut[:1] = True
+    is_cut[1:] |= changed[turns[:-1]]
+    borders = [0, *(turns[is_cut] + 1).tolist(), len(anchors)]
+    return [start for begin, end in pairwise(borders) for start in range(begin, end, reach)]
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every `width` consecutive values, doubling the covered width in each step."""
     covered = 1

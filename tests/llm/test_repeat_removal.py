@@ -93,6 +93,18 @@ def test_suffix_automaton_matches_only_earlier_documents():
             assert list(automaton.matching_statistics(words, doc_id)) == expected
 
 
+def test_equal_windows_share_an_anchor_that_is_not_unique():
+    chance = random.Random(4)
+    for _ in range(2000):
+        text = bytes(chance.choices(b"ab", k=chance.randint(1, 6))) * 9 + bytes(chance.choices(b"ab", k=9))
+        text = text[chance.randint(0, 20) :][: chance.randint(12, 40)]
+        starts, lengths, anchors, _ = passages._cut(passages.BYTES, text, 12, 3).tolist()
+        found = [(window, a) for at, n, a in zip(starts, lengths, anchors) for window in windows(text[at : at + n], 12)]
+        assert [window for window, _ in found] == list(windows(text, 12))
+        assert len(set(found)) == len(dict(found))
+        assert all(anchors.count(anchor) > 1 for (_, anchor), n in Counter(found).items() if n > 1)
+
+
 def test_bytes_at_the_threshold(spark):
     chance = random.Random(3)
     just_long, too_short = ("".join(chance.choices("abcdefgh", k=n)) for n in (400, 399))
