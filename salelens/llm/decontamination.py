@@ -25,7 +25,7 @@ from salelens.operators.frames import broadcast_if_small
 from salelens.sources.scratch import staged
 
 # Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -45,9 +45,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     if not 1 <= gram <= window:
         raise ValueError("gram must lie between 1 and window")
     windows = staged(_benchmark_windows(benchmark, window, gram))
-    lengths = sorted(row.length for row in windows.select("length").distinct().collect()) or [window]
+    short_lengths = sorted(length for (length,) in windows.select("length").distinct().collect() if length < window)
     fingerprints = broadcast_if_small(windows.select("fingerprint").distinct())
-    hits = _winnowed(keyed_texts(docs), lengths, gram).join(fingerprints, "fingerprint", "left_semi")
+    hits = _winnowed(keyed_texts(docs), window, gram, short_lengths).join(fingerprints, "fingerprint", "left_semi")
     quotes = _extended(hits).join(broadcast_if_small(windows.select("quote", "item_id").distinct()), "quote")
     found = quotes.groupBy(*TEXT_KEY).agg(
         F.collect_set(F.struct("first", "last")).alias("spans"), F.collect_set("item_id").alias("item_ids")
@@ -57,11 +57,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _gram_hashes(words: Column, gram: Column) -> Column:
-    return F.transform(positions(F.size(words) - gram + 1), lambda at: F.xxhash64(F.slice(words, at + 1, gram)))
+def _word_hashes() -> Column:
+    return F.transform("words", lambda word: F.xxhash64(ascii_lower(word)))
+
+
+def _quote(words: Column) -> Column:
+    return ascii_lower(F.array_join(words, " "))
+
+
+def _gram_hash(start: Column, gram: int) -> Column:
+    return F.xxhash64(F.slice("hashes", start + 1, gram))
+
+
+def _gram_hashes(gram: int) -> Column:
+    return F.transform(positions(F.size("hashes") - gram + 1), lambda start: _gram_hash(start, gram))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
@@ -71,40 +83,42 @@ def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFram
         count = F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1)))
         return F.transform(positions(count), lambda at: F.slice(words, at + 1, window))
 
-    words = F.col("words")
-    return benchmark.select("item_id", F.explode(let(_words(text_or_empty()), windows_of)).alias("words")).select(
+    windows = benchmark.select("item_id", F.explode(let(_words(text_or_empty()), windows_of)).alias("words"))
+    # A short item is too short to winnow, and is one gram.
+    fingerprint = F.when(F.size("words") < window, F.xxhash64("hashes"))
+    return windows.withColumn("hashes", _word_hashes()).select(
         F.col("item_id").cast("string"),
-        F.size(words).alias("length"),
-        F.array_join(words, " ").alias("quote"),
-        F.array_min(_gram_hashes(words, F.least(F.size(words), F.lit(gram)))).alias("fingerprint"),
+        F.size("words").alias("length"),
+        _quote(F.col("words")).alias("quote"),
+        fingerprint.otherwise(F.array_min(_gram_hashes(gram))).alias("fingerprint"),
     )
 
 
-def _winnowed(texts: DataFrame, lengths: Sequence[int], gram: int) -> DataFrame:
-    """Per window length, a row wherever a fingerprint takes over, with the `passage` of the windows it may rule."""
-    words, length = F.col("words"), F.col("length")
-    gram_length = F.least(length, F.lit(gram))
-    grams_per_window = length - gram_length + 1
+def _winnowed(texts: DataFrame, window: int, gram: int, short_lengths: Sequence[int]) -> DataFrame:
+    """A row wherever a fingerprint takes over, with the `passage` of the windows of that `length` that it may rule.
 
-    def new_minima(hashes: Column) -> Column:
-        def where_new(minima: Column) -> Column:
-            def carried_over(least: Column, at: Column) -> Column:
-                return (at > 0) & (least == F.get(minima, at - 1)) & (least != F.get(hashes, at - 1))
-
-            return F.transform(minima, lambda least, at: F.when(~carried_over(least, at), least))
-
-        starts = positions(F.size(hashes) - grams_per_window + 1)
-        return let(F.transform(starts, lambda at: F.array_min(F.slice(hashes, at + 1, grams_per_window))), where_new)
-
-    # The outer explode keeps the optimizer from adding a filter that would compute the minima a second time.
+    The minima are taken on exploded positions rather than in array lambdas, since Spark compiles the former, without
+    copying the arrays, but interprets the latter.
+    """
+    start, words_left = F.col("start"), F.size("hashes") - F.col("start")
+    reach = window - gram + 1
+    least = F.array_min(F.slice("grams", start + 1, reach))
+    takes_over = (start == 0) | (F.get("grams", start - 1) <= least) | (F.get("grams", start + reach - 1) == least)
+    fingerprints = F.array(
+        F.when((words_left >= window) & takes_over, least),
+        *(F.when(words_left >= length, _gram_hash(start, length)) for length in short_lengths),
+    )
+    length, passage_length = (F.lit([first, *short_lengths])[F.col("kind")] for first in (window, window + reach - 1))
+    # The outer explode keeps the optimizer from adding a filter that would compute the hashes a second time.
     return (
         texts.select(*TEXT_KEY, _words(F.col("text")).alias("words"))
-        .withColumn("length", F.explode(F.lit(list(lengths))))
-        .withColumn("minima", let(_gram_hashes(words, gram_length), new_minima))
-        .select(*TEXT_KEY, words, length, F.posexplode_outer("minima").alias("start", "fingerprint"))
+        .withColumn("hashes", _word_hashes())
+        .withColumn("grams", _gram_hashes(gram))
+        .select("*", F.posexplode_outer("hashes").alias("start", "first_hash"))
+        .select("*", F.posexplode(fingerprints).alias("kind", "fingerprint"))
         .where(F.col("fingerprint").isNotNull())
-        .withColumn("passage", F.slice(words, F.col("start") + 1, length + grams_per_window - 1))
-        .drop("words")
+        .withColumns({"length": length, "passage": F.slice("words", start + 1, passage_length)})
+        .select(*TEXT_KEY, "start", "fingerprint", "length", "passage")
     )
 
 
@@ -115,7 +129,7 @@ def _extended(hits: DataFrame) -> DataFrame:
         *TEXT_KEY,
         (F.col("start") + offset).alias("first"),
         (F.col("start") + offset + length - 1).alias("last"),
-        F.array_join(F.slice("passage", offset + 1, length), " ").alias("quote"),
+        _quote(F.slice("passage", offset + 1, length)).alias("quote"),
     )
 
 

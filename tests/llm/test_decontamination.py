@@ -64,7 +64,7 @@ def test_odd_rows_and_long_texts(spark, monkeypatch, broadcast_limit):
     item, nameless = prose(1, 30), prose(2, 12)
     items = [(1, item), (1, item), (2, item), (3, None), (4, "..."), (5, "Éclair"), (None, nameless)]
     docs = [(1, None), (2, ""), (3, item), (3, item), (3, "clean"), (None, item), (None, "clean"), (4, nameless)]
-    docs += [(5, "éclair"), (6, "ÉCLAIR"), (7, f"{prose(3, 150_000)} {item}")]
+    docs += [(5, "éclair"), (6, "ÉCLAIR_😀a\xa0b\x7f9"), (7, f"{prose(3, 150_000)} {item}")]
     result = find_contamination(with_clashing_columns(frame(spark, docs), "n_hit", "item_id"), benchmark(spark, items))
     assert rows(result, *RESULTS) == brute_force(docs, items)
     assert_columns_survive(result)
