@@ -50,7 +50,12 @@ def largest_sticker_set(stickers: str = "stickers") -> str:
 
 def blue_gem_playside(blue_gem: str = "blue_gem") -> str:
     """The share of blue on the visible side, from the free-form pattern JSON; 0 unless that holds a finite number."""
-    score = let("score", js.member(f"try_parse_json({blue_gem})", "playside_blue"), js.number_value("score"))
+    # Unlike a variant, `from_json` copes with a repeated key. Both ignore trailing text, which the wrapping exposes.
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    read = f"from_json({blue_gem}, 'playside_blue VARIANT, _corrupt_record STRING', {strict})"
+    wrapped = f"""concat('[{{"value":', {blue_gem}, '}}, 0]')"""
+    is_sound = f"read._corrupt_record IS NULL AND json_array_length({wrapped}) = 2"
+    score = let("read", read, f"IF({is_sound}, {js.number_value('read.playside_blue')}, NULL)")
     finite = let("number", score, "IF(abs(number) < double('inf'), number, 0D)")
     return f"IF({blue_gem} IS NULL, 0D, {finite})"
 

@@ -6,6 +6,8 @@ A variant keeps apart what `from_json` merges: an absent key is SQL NULL, a JSON
 
 from collections.abc import Iterable
 
+from salelens.functions.syntax import let
+
 # A decimal number written as text, with any white space around it.
 _DECIMAL_TEXT = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 
@@ -13,6 +15,27 @@ _DECIMAL_TEXT = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 _TRUE_WORDS = "'1', 't', 'true', 'y', 'yes', 'on'"
 _FALSE_WORDS = "'0', 'f', 'false', 'n', 'no', 'off'"
 
+# A number that a variant may not hold exactly: more digits than a decimal has, or too long or extreme for a double.
+_LONG_NUMBER = r"-?\d(?:[\d.]{37,}+(?:[eE][+-]?\d++)?|[\d.]{15,}+[eE][+-]?\d++|[\d.]*+[eE][+-]?\d{3,}+)"
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+)({_LONG_NUMBER})'
+# Starts a string that stands for such a number. It is made of code points that Unicode reserves for internal use.
+_NUMBER_MARK = "\ufdd0\ufdef\ufdd1\ufdee"
+
+
+def parse_keeping_numbers(json_text: str) -> str:
+    """JSON text as a variant in which long numbers are marked strings, for `exact_json` to write as they were."""
+    return f"""try_parse_json(regexp_replace({json_text}, r'{_UP_TO_LONG_NUMBER}', '$1"{_NUMBER_MARK}$2"'))"""
+
+
+def may_have_long_numbers(json_text: str) -> str:
+    """A cheap test that is true wherever `parse_keeping_numbers` differs from plain parsing."""
+    return rf"({json_text} RLIKE r'\d(?:[eE]|[\d.]{{37}})')"
+
+
+def exact_json(value: str) -> str:
+    """Any part of a variant as JSON text, with the numbers that `parse_keeping_numbers` has marked."""
+    return f"""regexp_replace(to_json({value}), '"{_NUMBER_MARK}([-+.0-9eE]+)"', '$1')"""
+
 
 def member(value: str, path: str = "", sql_type: str = "VARIANT") -> str:
     """The value at a dotted path of case-sensitive keys."""
@@ -63,6 +86,17 @@ def number_value(value: str) -> str:
     return f"IF({is_string(value)}, {from_text}, try_cast({value} AS DOUBLE))"
 
 
+def integer_candidate(value: str) -> str:
+    """`number_value`, but NULL if the value has more significant digits than its double has before the point.
+
+    That catches a fraction too fine for a double, which would be rounded to a whole number.
+    """
+    digits = rf"length(btrim(regexp_replace(try_cast({value} AS STRING), r'(?s)[eE].*|\D', ''), '0'))"
+    all_before_point = let("digits", digits, "digits = 0 OR abs(candidate) >= pow(10, digits - 1)")
+    checked = let("candidate", number_value(value), f"IF({all_before_point}, candidate, NULL)")
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS DOUBLE), {checked})"
+
+
 def boolean_value(value: str) -> str:
     """A boolean, a number equal to 0 or 1, or one of the usual words for them."""
     word = f"lower(try_cast({value} AS STRING))"

@@ -88,7 +88,7 @@ class Number(Kind):
     whole: bool = True
 
     def read(self, value: str) -> str:
-        return js.number_value(value)
+        return js.integer_candidate(value) if self.whole else js.number_value(value)
 
     def accepts(self, result: str) -> str:
         return f"{self._has_type(result)} AND {self._in_range(result)}"

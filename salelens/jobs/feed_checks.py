@@ -41,7 +41,7 @@ def archive_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 def read_archive(warehouse: Warehouse, slug: str) -> DataFrame:
     """Return the archived records of one slug, reading only its shard."""
     return warehouse.spark.sql(
-        f"""SELECT market_hash_name, response_id, pos, to_json(record) AS record
+        f"""SELECT market_hash_name, response_id, pos, record
         FROM {{archive}} WHERE shard = {archive_shard(":slug")} AND slug = :slug""",
         args={"slug": slug},
         archive=warehouse.archive.read(),

@@ -10,12 +10,15 @@ from salelens.functions import json_values as js
 from salelens.functions.dates import cut_to_millis
 from salelens.functions.names import slug
 from salelens.functions.sale_record import sale_violations, typed_sale
-from salelens.functions.syntax import array_total, count_where, struct
+from salelens.functions.syntax import array_total, count_where, let, struct
 from salelens.operators.frames import aggregate, aliased, computed_once, with_columns
 from salelens.schemas import SALE_KEY
 
 # A response's records as variants; null unless it succeeded and its body is a JSON array.
 RECORDS = f"IF(http_status = 200, {js.elements('try_parse_json(body)')}, NULL)"
+# The same for keeping them as text, with `js.exact_json`.
+_EXACT_BODY = f"IF({js.may_have_long_numbers('body')}, {js.parse_keeping_numbers('body')}, NULL)"
+_EXACT_RECORDS = let("plain", RECORDS, f"IF(plain IS NULL, NULL, coalesce({js.elements(_EXACT_BODY)}, plain))")
 
 _STATUS = """CASE
     WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
@@ -60,7 +63,7 @@ _FLAT_SALE = {
     "fade_pct": "float(sale.item.fade.percentage)",
     "fade_rank": "sale.item.fade.rank",
     "fade_type": "sale.item.fade.type",
-    "blue_gem": "nullif(sale.item.blue_gem, '{}')",
+    "blue_gem": "IF(sale.item.blue_gem != '{}', coalesce(exact_blue_gem, sale.item.blue_gem), NULL)",
     "ref_base_price": "sale.reference.base_price",
     "ref_float_factor": "float(coalesce(sale.reference.float_factor, 0))",
     "ref_predicted_price": "sale.reference.predicted_price",
@@ -85,7 +88,7 @@ def explode_records(responses: DataFrame, *keep: str) -> DataFrame:
 
 def raw_records(responses: DataFrame) -> DataFrame:
     """Every record as JSON text, with its JSON type and, where they are strings, its id and time."""
-    return with_columns(explode_records(responses, "response_id"), raw="to_json(record)").selectExpr(
+    return _record_texts(responses, "response_id").selectExpr(
         "response_id",
         "pos",
         f"{js.json_type('raw')} AS json_type",
@@ -96,8 +99,14 @@ def raw_records(responses: DataFrame) -> DataFrame:
 
 
 def archive_records(responses: DataFrame) -> DataFrame:
-    """Every record under the slug of the name that was asked for."""
-    return explode_records(with_columns(responses, slug=slug()), "slug", "market_hash_name", "response_id")
+    """Every record as JSON text, under the slug of the name that was asked for."""
+    records = _record_texts(with_columns(responses, slug=slug()), "slug", "market_hash_name", "response_id")
+    return with_columns(records, record="raw").drop("raw")
+
+
+def _record_texts(responses: DataFrame, *keep: str) -> DataFrame:
+    records = responses.where("http_status = 200").selectExpr(*keep, f"posexplode({_EXACT_RECORDS}) AS (pos, record)")
+    return with_columns(records, raw=js.exact_json("record"))
 
 
 def violations(responses: DataFrame) -> DataFrame:
@@ -116,10 +125,13 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """Validate each response. The result has all that the sales table, the quarantine and the reports need.
 
     `sales` holds the typed records, with null for an invalid one. `outcome` is the status, except that 'ok' becomes
-    'loaded' or 'rejected'. Of the raw input, only the first bad record or an undecodable body is kept.
+    'loaded' or 'rejected'. Of the raw input, only the first bad record or an undecodable body is kept, and the
+    pattern data of a body whose numbers a variant may not hold.
     """
     typed = computed_once(decode(responses), "sales", f"transform(records, record -> {typed_sale('record')})")
     first_bad = "int(nullif(array_position(transform(sales, sale -> sale IS NULL), true), 0) - 1)"
+    keeps_text = "exists(sales, sale -> sale IS NULL OR sale.item.blue_gem IS NOT NULL)"
+    typed = computed_once(typed, "exact", f"IF({keeps_text}, {js.elements(_EXACT_BODY)}, NULL)")
     return with_columns(typed, bad_pos=first_bad).selectExpr(
         "response_id",
         "run_date",
@@ -130,15 +142,15 @@ def check_responses(responses: DataFrame) -> DataFrame:
         "coalesce(sales, array()) AS sales",
         "bad_pos",
         "get(records, bad_pos) AS bad_record",
+        f"{js.exact_json('get(coalesce(exact, records), bad_pos)')} AS bad_text",
+        f"transform(exact, record -> {js.exact_json(js.member('record', 'item.blue_gem'))}) AS exact_blue_gems",
         "IF(status = 'malformed', body, NULL) AS bad_body",
     )
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The typed records of the accepted responses, with or without reference prices."""
-    return checked.where("outcome = 'loaded'").selectExpr(
-        "response_id", "run_date", "fetched_at", "posexplode(sales) AS (pos, sale)"
-    )
+    return _typed_records(checked.where("outcome = 'loaded'"))
 
 
 def flat_sales(checked: DataFrame) -> DataFrame:
@@ -146,6 +158,17 @@ def flat_sales(checked: DataFrame) -> DataFrame:
     return accepted_records(checked).where(_IS_PRICED).selectExpr("response_id", "pos", *aliased(_FLAT_SALE))
 
 
+def sound_sales(responses: DataFrame) -> DataFrame:
+    """Every valid and priced record as a row of the sales table, even if another record of its response is bad."""
+    return _typed_records(check_responses(responses)).where(_IS_PRICED).selectExpr(*aliased(_FLAT_SALE))
+
+
+def _typed_records(checked: DataFrame) -> DataFrame:
+    return checked.selectExpr("*", "posexplode(sales) AS (pos, sale)").selectExpr(
+        "response_id", "run_date", "fetched_at", "pos", "sale", "get(exact_blue_gems, pos) AS exact_blue_gem"
+    )
+
+
 def quarantine_records(checked: DataFrame) -> DataFrame:
     """One row per rejected or undecodable response: its first bad record, what is wrong, and how much was lost."""
     errors = f"sort_array(transform({sale_violations('bad_record')}, found -> concat(found.path, ':', found.code)))"
@@ -155,7 +178,7 @@ def quarantine_records(checked: DataFrame) -> DataFrame:
         "bad_pos AS pos",
         "array_size(errors) AS n_errors",
         "array_join(errors, ';') AS error",
-        "IF(bad_pos IS NULL, bad_body, to_json(bad_record)) AS raw",
+        "IF(bad_pos IS NULL, bad_body, bad_text) AS raw",
         "array_size(sales) AS n_lost",
         "current_timestamp() AS quarantined_at",
     )

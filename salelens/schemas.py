@@ -96,7 +96,7 @@ ARCHIVE: Schema = {
     "market_hash_name": "STRING",
     "response_id": "BIGINT",
     "pos": "INT",
-    "record": "VARIANT",
+    "record": "STRING",
 }
 
 FEATURES: Schema = {
@@ -133,6 +133,14 @@ SAVED_MODELS: Schema = {
     "terms": "ARRAY<STRUCT<feature: STRING, mean: DOUBLE, std: DOUBLE, weight: DOUBLE>>",
 }
 
+PATTERN_TIERS: Schema = {
+    "entry_id": "BIGINT",
+    "def_index": "INT",
+    "paint_index": "INT",
+    "paint_seed": "BIGINT",
+    "tier": "STRING",
+}
+
 TARGETS = ("target_b", "target_c")
 
 # Roles in profiling.

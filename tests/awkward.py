@@ -91,6 +91,34 @@ BLUE_GEM_CASES = {
     " ": 0.0,
 }
 
+# The cases below go beyond what DuckDB's JSON functions can tell apart, so they are not among the tables' rows.
+
+# A price as JSON text, and the violations that it must cause.
+FINE_PRICE_CASES = {
+    '"12.0000000000000000001"': ["price:type"],
+    "12.0000000000000000001": ["price:type"],
+    '"0.99999999999999999999"': ["price:type"],
+    '"1e-400"': ["price:type"],
+    '"1e400"': ["price:range"],
+    '"0012.000000000000000000000"': [],
+    '"1200e-2"': [],
+    '"-0.0e-400"': [],
+    "1.2e3": [],
+}
+
+# Numbers that neither a double nor a decimal holds, which must be kept as they are.
+LONG_NUMBERS = ["1e999", "-1E-400", "1234567890123456789012345678901234567890123", "1.234567890123456789e5"]
+
+REPEATED_KEY_CASES = {
+    '{"playside_blue": 7.5, "x": 1, "x": 2}': 7.5,
+    '{"playside_blue": 1, "playside_blue": "2"}': 2.0,
+    '{"playside_blue": 7.5, "x": 1, "x": 2} and more': 0.0,
+    '{"playside_blue": 7.5, "x": 1, "x": ': 0.0,
+    '{"playside_blue": 7.5}, {}': 0.0,
+    '{"playside_blue": 7.5}]': 0.0,
+    "{'playside_blue': 7.5}": 0.0,
+}
+
 _ODD_NAME = 'Odd  "Name" 100% /#: É'
 
 _VERSIONS = [

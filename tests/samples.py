@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "sale_versions": schemas.SALES,
     "listing_snapshots": schemas.LISTINGS,
     "saved_models": schemas.SAVED_MODELS,
+    "pattern_tiers": schemas.PATTERN_TIERS,
 }
 
 NAME = "Rifle | Sample (Field-Tested)"

@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
+from salelens.functions.items import blue_gem_playside
 from salelens.operators import feed, feed_audit
 from salelens.schemas import RESPONSES
-from tests.awkward import RECORD_CASES
+from tests.awkward import FINE_PRICE_CASES, LONG_NUMBERS, RECORD_CASES, REPEATED_KEY_CASES
 from tests.comparison import records
 from tests.samples import ABSENT, NAME, at, frame, record, response
 
@@ -109,3 +110,27 @@ def test_drift_is_stricter_than_the_layout(spark):
         ("item.stickers.reference.price", "not_integer", 3, 2),
         ("reference.float_factor", "missing", 2, 1),
     ]
+
+
+def test_wholeness_is_judged_on_the_digits(spark):
+    bodies = [json.dumps([record({"price": "@"})]).replace('"@"', price) for price in FINE_PRICE_CASES]
+    found = feed.violations(frame(spark, [response(n, body=body) for n, body in enumerate(bodies)], RESPONSES))
+    expected = [(n, violation) for n, violations in enumerate(FINE_PRICE_CASES.values()) for violation in violations]
+    assert sorted((row.response_id, f"{row.path}:{row.code}") for row in found.collect()) == expected
+
+
+def test_long_numbers_keep_their_value_wherever_json_is_kept(spark):
+    pattern = f'{{"a":[{",".join(LONG_NUMBERS)}],"b":"\\" 1e999","c":"{"x" * 200_000}"}}'
+    valid = json.dumps([record({"item.blue_gem": "@"})]).replace('"@"', pattern)
+    responses = frame(spark, [response(1, body=f"[{', '.join(LONG_NUMBERS)}]"), response(2, body=valid)], RESPONSES)
+    bare, checked = responses.where("response_id = 1"), feed.check_responses(responses)
+    scanned = feed.raw_records(bare).orderBy("pos").collect()
+    assert [(row.json_type, row.raw) for row in scanned] == [("number", text) for text in LONG_NUMBERS]
+    assert [row.record for row in feed.archive_records(bare).orderBy("pos").collect()] == LONG_NUMBERS
+    assert [row.raw for row in feed.quarantine_records(checked).collect()] == LONG_NUMBERS[:1]
+    assert [row.blue_gem for row in feed.flat_sales(checked).collect()] == [pattern]
+
+
+def test_a_repeated_key_does_not_hide_the_pattern_score(spark):
+    texts = spark.createDataFrame([(text,) for text in REPEATED_KEY_CASES], "blue_gem string")
+    assert dict(texts.selectExpr("blue_gem", blue_gem_playside()).collect()) == REPEATED_KEY_CASES
