@@ -35,14 +35,18 @@ def stream_score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, as maintained from the streamed log."""
-    log_partitions = Inputs(spark, data_dir).versions.rdd.getNumPartitions()
-    state_partitions = max(log_partitions, spark.sparkContext.defaultParallelism)
-    return versions.stream_features(_versions(spark, data_dir), new_warehouse(spark), state_partitions=state_partitions)
+    landing, partitions = _versions(spark, data_dir), _state_partitions(spark, data_dir)
+    return versions.stream_features(landing, new_warehouse(spark), state_partitions=partitions)
 
 
 def stream_daily_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and premium per day and wear bucket, as maintained from the streamed log."""
-    return versions.stream_daily_premium(_versions(spark, data_dir), new_warehouse(spark))
+    landing, partitions = _versions(spark, data_dir), _state_partitions(spark, data_dir)
+    return versions.stream_daily_premium(landing, new_warehouse(spark), state_partitions=partitions)
+
+
+def _state_partitions(spark: SparkSession, data_dir: str) -> int:
+    return max(Inputs(spark, data_dir).versions.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
 
 
 def _responses(spark: SparkSession, data_dir: str) -> Landing:

@@ -6,30 +6,35 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salelens.schemas import Schema, ddl
 from salelens.sources.readers import read_declared
 from salelens.sources.scratch import new_folder
 from salelens.sources.warehouse import Warehouse
 
+MAX_BATCH_BYTES = 64 * 2**30
+# As many files of a usual size.
+_MAX_BATCH_FILES = 512
+
 _STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of Parquet files, taken `files_per_batch` at a time or all at once."""
+    """A folder of Parquet files, taken `files_per_batch` at a time, or else up to `bytes_per_batch`."""
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int = MAX_BATCH_BYTES
 
     def stream(self, schema: Schema) -> DataFrame:
         """The folder's files as a stream with the declared schema, at any depth and however old they look."""
         reader = self.spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.path)
 
 
 def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -> Landing:
@@ -39,23 +44,33 @@ def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) ->
     """
     rows = read_declared(spark, path, schema)
     n_files = len(rows.inputFiles())
+    if n_files > batches * _MAX_BATCH_FILES:
+        return Landing(spark, path)
     if n_files >= batches:
         return Landing(spark, path, n_files // batches)
     folder = new_folder(spark, "landing")
     files_per_batch = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions() // batches)
     rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return Landing(spark, folder, files_per_batch)
+    return Landing(spark, folder, min(files_per_batch, _MAX_BATCH_FILES))
 
 
 def run_available(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, settings: Mapping[str, str] | None = None
 ) -> None:
     """Run a streaming query over all that has landed, resuming from its checkpoint in the warehouse."""
-    writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).trigger(availableNow=True)
+    with running(writer.trigger(availableNow=True), warehouse, name, settings) as query:
+        query.awaitTermination()
+
+
+@contextmanager
+def running(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, settings: Mapping[str, str] | None = None
+) -> Iterator[StreamingQuery]:
+    """Keep a streaming query running for the length of a block, resuming from its checkpoint in the warehouse."""
     with _briefly_set(warehouse.spark, settings or {}):
-        query = writer.start()
+        query = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from salelens.concurrency import run_together
 from salelens.functions.dates import utc_date
 from salelens.functions.prices import APEX_THRESHOLD
 from salelens.operators.features import build_features, feature_changes, source_columns
 from salelens.operators.frames import aggregate, stacked
-from salelens.operators.versions import BY_SALE, current_sales, deciding_columns, touched_sales, version_struct
+from salelens.operators.versions import BY_SALE, current_sales, deciding_columns, version_struct
 from salelens.schemas import FEATURES, SALES, TARGETS, Schema
 from salelens.sources.feature_table import FEATURE_ROWS
 from salelens.sources.scratch import materialize
-from salelens.sources.table import Table
+from salelens.sources.table import Placement, Table
 from salelens.sources.warehouse import Warehouse
-from salelens.streaming.landing import Landing, run_available
+from salelens.streaming.landing import Landing, run_available, running
 
 # The state has a row for every sale, so it is kept on disk and only its changes are checkpointed.
 _LARGE_STATE = {
@@ -25,6 +24,7 @@ _LARGE_STATE = {
 
 _DAY_KEY = ("sold_date", "wear_name")
 _COUNTED_COLUMNS = deciding_columns(source_columns(["sold_at", "wear_name"]))
+_COUNTED: Schema = {name: SALES[name] for name in (*BY_SALE, *_COUNTED_COLUMNS)}
 
 # Targets are summed as decimals, so that taking a sale back undoes adding it exactly.
 _EXACT = "DECIMAL(18, 15)"
@@ -51,42 +51,58 @@ def stream_features(
         warehouse.features.apply(feature_changes(newest, threshold))
 
     newest = current_sales(landing.stream(SALES), source_columns(FEATURE_ROWS))
-    settings = _LARGE_STATE | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
+    settings = _state_settings(state_partitions)
     run_available(newest.writeStream.outputMode("update").foreachBatch(apply), warehouse, "features", settings)
     return warehouse.features.read().select(*FEATURES)
 
 
-def stream_daily_premium(landing: Landing, warehouse: Warehouse, threshold: float = APEX_THRESHOLD) -> DataFrame:
+def stream_daily_premium(
+    landing: Landing, warehouse: Warehouse, threshold: float = APEX_THRESHOLD, state_partitions: int | None = None
+) -> DataFrame:
     """Keep volume and premium per day and wear bucket current from landing sale versions, and return them.
 
-    A batch adds the versions that it makes current and takes back those that they replace. It reads only what
-    earlier batches stored and writes under its own number, so replaying it changes nothing.
+    One query reduces each batch to a row per sale, so that no sale is hot. A second one keeps those rows as keyed
+    state, adds the versions that became current to the stored sums, and takes back those that they replace. A batch
+    therefore costs only its own rows. Both write under their batch's number, so replaying it changes nothing.
     """
     spark = warehouse.spark
-    counted_schema = {name: SALES[name] for name in (*BY_SALE, *_COUNTED_COLUMNS)}
-    counted = Table(spark, warehouse.path("daily_premium/counted_versions"), counted_schema)
+    reduced = Table(spark, warehouse.path("daily_premium/reduced"), _COUNTED, placement=Placement.GATHERED)
     sums = Table(spark, warehouse.path("daily_premium/sums"), _DAILY_SUMS)
 
-    def apply(versions: DataFrame, batch: int) -> None:
-        stored = touched_sales(counted.read().where(f"load < {batch}"), versions, counted_schema) if batch else None
-        replacements = materialize(_replacements(versions, stored))
-        updated = _add_up(_contributions(replacements, threshold).unionByName(sums.read_load(batch - 1)))
-        winners = replacements.selectExpr(*BY_SALE, "new.*")
-        run_together(spark, [lambda: sums.append(updated, batch), lambda: counted.append(winners, batch)])
-
-    narrow = landing.stream(SALES).select(*counted_schema)
-    run_available(narrow.writeStream.foreachBatch(apply), warehouse, "daily_premium")
+    def add(replacements: DataFrame, batch: int) -> None:
+        # A replayed batch must run even if its sums are stored, to rebuild the state.
+        changes = materialize(_summed(_contributions(replacements, threshold)))
+        sums.append(_summed(changes.unionByName(sums.read_load(batch - 1))).where("n > 0"), batch)
+
+    def reduce(versions: DataFrame, batch: int) -> None:
+        reduced.append(current_sales(versions, _COUNTED), batch)
+        adding.processAllAvailable()
+
+    reduced.folder.touch("_created")
+    replacements = _replacements(Landing(spark, reduced.path).stream(_COUNTED))
+    adder = replacements.writeStream.outputMode("update").foreachBatch(add).trigger(processingTime="100 milliseconds")
+    with running(adder, warehouse, "daily_premium_sums", _state_settings(state_partitions)) as adding:
+        run_available(landing.stream(_COUNTED).writeStream.foreachBatch(reduce), warehouse, "daily_premium")
+        adding.processAllAvailable()
     multipliers = (f"exp(double({target}) / n) AS {target.replace('target', 'multiplier')}" for target in TARGETS)
     return sums.read_newest().selectExpr(*_DAY_KEY, "n", "price_sum", *multipliers)
 
 
-def _replacements(landed: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The sales whose current version changes: the `new` one and the `old` one, which is null for a new sale."""
-    version = f"{version_struct(_COUNTED_COLUMNS)} AS version"
-    candidates = landed.selectExpr(*BY_SALE, version, "false AS is_stored")
-    if stored is not None:
-        candidates = candidates.unionByName(stored.selectExpr(*BY_SALE, version, "true AS is_stored"))
-    compared = aggregate(candidates, BY_SALE, "max(version) AS new", "max(IF(is_stored, version, NULL)) AS old")
+def _state_settings(partitions: int | None) -> dict[str, str]:
+    return _LARGE_STATE | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+
+
+def _replacements(versions: DataFrame) -> DataFrame:
+    """The sales whose current version a batch changes: the `new` one and the `old` one, which is null for a new sale.
+
+    A sale's state has an entry for each batch that delivered it. In a stream, the current time is that of the batch.
+    """
+    entry = f"struct({version_struct(_COUNTED_COLUMNS)} AS version, current_timestamp() AS batch_time) AS entry"
+    delivered = aggregate(versions.selectExpr(*BY_SALE, entry), BY_SALE, "collect_list(entry) AS entries")
+    compared = delivered.selectExpr("entries", "current_timestamp() AS this_batch").selectExpr(
+        "array_max(entries.version) AS new",
+        "array_max(filter(entries, entry -> entry.batch_time != this_batch).version) AS old",
+    )
     return compared.where("new IS DISTINCT FROM old")
 
 
@@ -102,6 +118,6 @@ def _contributions(replacements: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
+def _summed(parts: DataFrame) -> DataFrame:
     measures = (f"sum({name}) AS {name}" for name in _DAILY_SUMS if name not in _DAY_KEY)
-    return aggregate(parts, _DAY_KEY, *measures).where("n > 0")
+    return aggregate(parts, _DAY_KEY, *measures)

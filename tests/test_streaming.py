@@ -13,7 +13,7 @@ from salelens.streaming import responses, versions
 from salelens.streaming.landing import Landing, replay
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import stopping_at
-from tests.samples import at
+from tests.samples import at, frame, version
 
 
 class Deliveries:
@@ -88,14 +88,30 @@ def test_feature_table(spark, awkward_dir, landed_versions, warehouse):
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("table", ["sums", "counted_versions"])
+@pytest.mark.parametrize("table", ["sums", "reduced"])
 def test_daily_premium(awkward_dir, landed_versions, warehouse, table):
     with stopping_at(table, load=1):
-        versions.stream_daily_premium(landed_versions.land(0, 1), warehouse)
+        versions.stream_daily_premium(landed_versions.land(0, 1), warehouse, state_partitions=2)
     summary = versions.stream_daily_premium(landed_versions.land(2), warehouse)
     assert_same_rows(summary, run_sql("stream_daily_premium", awkward_dir))
 
 
+def test_daily_premium_takes_a_sale_back_from_its_state_alone(spark, tmp_path, warehouse):
+    def land(*rows):
+        frame(spark, rows, SALES).coalesce(1).write.mode("append").parquet(landing.path)
+        return versions.stream_daily_premium(landing, warehouse, state_partitions=2)
+
+    landing = Landing(spark, str(tmp_path / "landing"))
+    land(*(version(str(n)) for n in range(50)))
+    land(version("0", price=700, _ingested_at=at("2026-04-01")))
+    lose_last_commit(warehouse, "daily_premium_sums")
+    # Corrupted on purpose: reading the first batch's rows again would fail.
+    for file in Path(warehouse.path("daily_premium/reduced/load=0")).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    summary = land(version("1", wear_name="Well-Worn", _ingested_at=at("2026-04-01")), version("0"))
+    assert sorted(row[1:4] for row in summary.collect()) == [("Field-Tested", 49, 72_700), ("Well-Worn", 1, 1500)]
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, landed_responses):
     path = landed_responses.land(0, 1, 2).path
     assert replay(spark, path, RESPONSES) == Landing(spark, path, 1)
