@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 import salelens
 from salelens.jobs import features, feed_checks, ingest, reports, scoring, tables, training
 from salelens.models.registry import ModelRegistry
+from salelens.models.trees import TreeSettings
 from salelens.operators.splits import TemporalLeakError
 from salelens.plans import catalogue
 from salelens.plans.inputs import Inputs
+from salelens.schemas import TARGETS
 from salelens.session import build_session
 from salelens.sources import readers
 from salelens.sources.warehouse import Warehouse
@@ -29,12 +32,14 @@ COMMANDS: Mapping[str, Callable] = {
     "daily-ingest": ingest.daily_ingest,
     "upsert-sales": ingest.upsert_sales,
     "quarantine": ingest.quarantine_responses,
+    "replay-quarantine": ingest.replay_quarantine,
     "check-drift": feed_checks.check_drift,
     "archive": feed_checks.archive_responses,
     "read-archive": feed_checks.read_archive,
     "probe-feed": feed_checks.probe_feed,
     "backfill-sales": tables.backfill_sales,
     "compact-sales": tables.compact_sales,
+    "read-months": tables.sales_in_months,
     "append-listings": tables.append_listings,
     "sql": tables.query_sales,
     "build-features": features.write_features,
@@ -44,9 +49,14 @@ COMMANDS: Mapping[str, Callable] = {
     "profile-features": reports.profile_features,
     "train-and-compare": training.train_and_compare,
     "weekly-retrain": training.weekly_retrain,
+    "train-listing-model": training.train_listing_model,
+    "select-inputs": training.select_inputs,
+    "tier-lift": training.measure_tier_lift,
     "score-sales": scoring.score_sales,
     "score-sales-with-trees": scoring.score_sales_with_trees,
     "score-listings": scoring.score_listings,
+    "score-listings-with-trees": scoring.score_listings_with_trees,
+    "explain-premiums": scoring.explain_premiums,
     "add-challengers": scoring.add_challengers,
     "promote-models": scoring.promote_models,
     "stream-ingest": response_streams.stream_ingest,
@@ -69,17 +79,28 @@ class Option(NamedTuple):
     choices: Sequence[str] | None = None
 
 
+def _tree_settings(text: str) -> TreeSettings:
+    return TreeSettings(**json.loads(text))
+
+
 OPTIONS = {
     "watchlist_files": Option("--watchlist", "folder of YAML batch files, or a .parquet table", readers.read_watchlist),
     "responses": Option("--responses", "landed responses: Parquet, or a .json or .jsonl path", readers.read_responses),
     "versions": Option("--sales", "sales log: Parquet, such as WAREHOUSE/sales", readers.read_sale_versions),
+    "sales": Option("--sales", "WAREHOUSE/features, which is faster, or a sales log", readers.read_sales_or_features),
+    "tier_entries": Option("--tiers", "collectors' grades of patterns: Parquet", readers.read_pattern_tiers),
     "listings": Option("--listings", "listing snapshots: Parquet", readers.read_listings),
     "store": Option("--models", "store of linear models: Parquet", readers.read_saved_models),
     "landing": Option("--landing", "folder in which Parquet files land", Landing),
     "warehouse": Option("--warehouse", "folder of the maintained tables", Warehouse),
     "registry": Option("--registry", "folder of the trained tree models", ModelRegistry),
+    "model_folder": Option("--model", "folder of the trees that price listings"),
     "report_folder": Option("--reports", "folder that the report tables go to"),
     "run_dates": Option("--run-dates", "days to run, as YYYY-MM-DD", type=date.fromisoformat, nargs="+"),
+    "first_month": Option("--first-month", "first sale month to read, as YYYYMM", type=int),
+    "last_month": Option("--last-month", "last sale month to read, as YYYYMM", type=int),
+    "target": Option("--target", "one of: %(choices)s", choices=TARGETS),
+    "settings": Option("--settings", 'tree settings as JSON, such as {"depth": 6}', type=_tree_settings),
     "threshold": Option("--threshold", "sales with a higher price ratio are cut", type=float),
     "trials": Option("--trials", "settings to try per target", type=int),
     "max_rounds": Option("--max-rounds", "limit on boosting rounds", type=int),

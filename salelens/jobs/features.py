@@ -9,6 +9,7 @@ from salelens.functions.prices import APEX_THRESHOLD
 from salelens.functions.syntax import is_one_of
 from salelens.jobs.ingest import ingest_responses
 from salelens.operators.features import current_features, describe_changes, feature_changes, source_columns
+from salelens.operators.key_filter import SaleFilter
 from salelens.operators.versions import touched_sales
 from salelens.schemas import FEATURES
 from salelens.sources.feature_table import FEATURE_ROWS
@@ -37,11 +38,12 @@ def refresh_features(responses: DataFrame, warehouse: Warehouse, threshold: floa
     Use the threshold that the table was built with.
     """
     ingest_responses(responses, warehouse)
-    before = warehouse.features.read()
     with _new_loads(warehouse) as is_new:
         versions = warehouse.sales.read()
-        touched = touched_sales(versions, versions.where(is_new), source_columns(FEATURE_ROWS))
-        changes = warehouse.features.apply(feature_changes(touched, threshold))
+        touched = SaleFilter(versions.where(is_new))
+        before = warehouse.features.read(touched.roughly)
+        sales = touched_sales(versions, touched, source_columns(FEATURE_ROWS))
+        changes = warehouse.features.apply(feature_changes(sales, threshold))
     return describe_changes(before, changes)
 
 
@@ -52,8 +54,12 @@ def compact_features(warehouse: Warehouse) -> None:
 
 @contextmanager
 def _new_loads(warehouse: Warehouse) -> Iterator[str]:
-    """Give the filter for the sales loads that the features don't reflect yet; if all goes well, note that they do."""
-    markers = Folder(warehouse.spark, warehouse.path("ledgers/features"))
+    """Give the filter for the sales loads that the features don't reflect yet; if all goes well, note that they do.
+
+    The notes lie inside the sales table, so they go with it when a compacted copy, whose loads are numbered anew,
+    takes its place.
+    """
+    markers = Folder(warehouse.spark, f"{warehouse.sales.path}/_in_features")
     stored = {f"{table.source}-{load}" for table in warehouse.sales.sources() for load in table.loads()}
     new = sorted(stored.difference(markers.names()))
     yield is_one_of("concat(source, '-', string(load))", new)

@@ -7,21 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salelens.concurrency import run_together
+from salelens.functions.prices import PRICE_COLUMNS
 from salelens.jobs.ledger import handle_once
 from salelens.operators import feed, watchlist
-from salelens.operators.frames import broadcast_if_small, small_frame, with_columns
+from salelens.operators.frames import aggregate, broadcast_if_small, small_frame, with_columns
+from salelens.operators.key_filter import SaleFilter
 from salelens.operators.versions import merged_sales
-from salelens.schemas import ITEM_KEY, RESPONSES, SALES
-from salelens.sources.scratch import materialize
+from salelens.schemas import ITEM_KEY, RESPONSES, SALE_KEY, SALES
+from salelens.sources.scratch import staged
 from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse
 
 _INGEST = "ingest"
+_REPLAY = "replay"
 
 
 def store_checked(checked: DataFrame, load: int, warehouse: Warehouse) -> None:
     """Store the sales, the rejections and the outcomes of checked responses as one numbered load."""
-    checked = materialize(checked)
+    checked = staged(checked)
     run_together(
         warehouse.spark,
         [
@@ -92,5 +95,25 @@ def quarantine_responses(responses: DataFrame, warehouse: Warehouse) -> DataFram
     return quarantine.read().where("source = 'check'").select(*quarantine.schema)
 
 
+def replay_quarantine(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the sound sales of quarantined responses, each response once, and return what that did to each such sale.
+
+    Nothing is repaired, and the quarantine keeps its bad records. A recovered sale has the version of its response,
+    so it never displaces a newer one.
+    """
+    replayed = warehouse.written_by(_REPLAY).sales
+    rejected = broadcast_if_small(warehouse.quarantine.read().where("pos IS NOT NULL").select("response_id"))
+    handle_once(
+        staged(responses.join(rejected, "response_id", "left_semi")),
+        warehouse.path(f"ledgers/{_REPLAY}"),
+        lambda batch, load: replayed.append(feed.sound_sales(batch), load),
+    )
+    versions = replayed.read()
+    recovered = aggregate(versions.where(f"source = '{_REPLAY}'"), SALE_KEY, "count(*) AS n_recovered")
+    reported = (*SALE_KEY, "sold_at", *PRICE_COLUMNS, "_ingested_at")
+    merged = merged_sales(SaleFilter(recovered).roughly(versions), f"source != '{_REPLAY}'", reported)
+    return recovered.join(merged, list(SALE_KEY))
+
+
 def _days(spark: SparkSession, run_dates: Sequence[date]) -> DataFrame:
     return small_frame(spark, [(day,) for day in run_dates], {"run_date": "DATE"})

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from salelens.concurrency import run_together
 from salelens.functions.prices import APEX_THRESHOLD, HAS_POSITIVE_PRICES, RATIOS
 from salelens.operators import feature_profile, price_profile
-from salelens.operators.features import build_features, current_features, derive, source_columns
+from salelens.operators.features import build_features, derive, source_columns, usable_sales
 from salelens.operators.versions import current_sales
 from salelens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SALE_KEY, TARGETS
-from salelens.sources.scratch import materialize
+from salelens.sources.scratch import staged
 from salelens.sources.table import publish
 
 
@@ -29,7 +29,7 @@ def publish_all(
 def profile_targets(versions: DataFrame, report_folder: str, threshold: float = APEX_THRESHOLD) -> DataFrame:
     """Report on price quality, apex sales and both ratios' distributions; return the statistics and log decision."""
     columns = (*SALE_KEY, "wear_name", "float_value", *RATIOS)
-    sales = materialize(current_sales(versions, source_columns(columns)))
+    sales = staged(current_sales(versions, source_columns(columns)))
     ratios = derive(sales.where(HAS_POSITIVE_PRICES), columns)
     usable = build_features(sales, price_profile.RATIO_SERIES, threshold)
     tables = {
@@ -42,9 +42,9 @@ def profile_targets(versions: DataFrame, report_folder: str, threshold: float =
     return publish_all(versions.sparkSession, report_folder, tables)["distribution_stats"]
 
 
-def profile_features(versions: DataFrame, report_folder: str, threshold: float = APEX_THRESHOLD) -> DataFrame:
+def profile_features(sales: DataFrame, report_folder: str, threshold: float = APEX_THRESHOLD) -> DataFrame:
     """Report on the features' levels, distributions and correlations; return their ranking against each target."""
-    features = materialize(current_features(versions, (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *TARGETS), threshold))
+    features = staged(usable_sales(sales, (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *TARGETS), threshold))
     tables = {
         "category_box_stats": feature_profile.category_box_stats,
         "correlation_matrix": feature_profile.correlation_matrix,
@@ -54,7 +54,7 @@ def profile_features(versions: DataFrame, report_folder: str, threshold: float =
         "cardinality": feature_profile.cardinalities,
     }
     written = publish_all(
-        versions.sparkSession, report_folder, {name: partial(table, features) for name, table in tables.items()}
+        sales.sparkSession, report_folder, {name: partial(table, features) for name, table in tables.items()}
     )
     ranking = feature_profile.target_correlations(written["correlation_matrix"])
     return publish(ranking, f"{report_folder}/target_correlations")

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from salelens.concurrency import run_together
 from salelens.functions.prices import REFERENCE_PRICE
 from salelens.jobs.training import WEEKLY_TARGET
-from salelens.models import saved
+from salelens.models import saved, tree_scores
 from salelens.models.linear import fit_ridge
-from salelens.models.registry import ModelRegistry
-from salelens.models.tree_inputs import TREE_INPUTS
-from salelens.operators.features import current_features
+from salelens.models.registry import ModelRegistry, load_tree_model
+from salelens.models.tree_inputs import TRAINING_COLUMNS, TREE_INPUTS
+from salelens.operators.features import current_features, usable_sales
+from salelens.operators.premiums import FINISH_KEY
 from salelens.operators.splits import temporal_split
+from salelens.operators.versions import current_sales
 from salelens.schemas import MODEL_INPUTS, SALE_KEY, TARGETS
-from salelens.sources.scratch import materialize
+from salelens.sources.scratch import materialize, staged
 from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse
 
@@ -26,34 +28,60 @@ def score_sales(versions: DataFrame, store: DataFrame, warehouse: Warehouse) ->
 
 
 def score_sales_with_trees(versions: DataFrame, registry: ModelRegistry, warehouse: Warehouse) -> DataFrame:
-    """Write the multiplier and fair price of every usable current sale by the weekly champion, and return them."""
-    champion = registry.champion()
-    if champion is None:
-        raise LookupError(f"{registry.path} has no champion yet.")
-    run, model = champion
-    reference_price = REFERENCE_PRICE[WEEKLY_TARGET]
-    scored = model.predict(current_features(versions, (*SALE_KEY, *TREE_INPUTS, "price", reference_price))).selectExpr(
-        f"{run} AS run",
+    """Write the multiplier and fair price of every usable current sale by the weekly champion, and return them.
+
+    Without a champion there are no rows.
+    """
+    run, model = registry.champion() or (None, None)
+    prices = ("price", REFERENCE_PRICE[WEEKLY_TARGET])
+    split = temporal_split(staged(current_features(versions, (*TRAINING_COLUMNS, *prices))))
+    scored = tree_scores.with_fair_price(split.rows, model, REFERENCE_PRICE[WEEKLY_TARGET]).selectExpr(
         *SALE_KEY,
-        "price",
+        "side",
+        f"int({run or 'NULL'}) AS champion_run",
+        *prices,
+        f"{WEEKLY_TARGET} AS actual",
         "prediction",
-        "exp(prediction) AS multiplier",
-        f"exp(prediction) * {reference_price} AS fair_price",
+        "multiplier",
+        "fair_price",
     )
     return publish(scored, warehouse.path("tree_scored_sales"))
 
 
+def explain_premiums(sales: DataFrame, registry: ModelRegistry, warehouse: Warehouse) -> DataFrame:
+    """Write and return what stickers, pattern and keychain add to each usable sale, by the weekly champion.
+
+    Without a champion there are no rows.
+    """
+    _, model = registry.champion() or (None, None)
+    explained = tree_scores.with_premium_parts(usable_sales(sales, (*SALE_KEY, WEEKLY_TARGET, *TREE_INPUTS)), model)
+    parts = explained.drop(*TREE_INPUTS).withColumnRenamed(WEEKLY_TARGET, "actual")
+    return publish(parts, warehouse.path("premium_parts"))
+
+
+def score_listings_with_trees(
+    listings: DataFrame, versions: DataFrame, model_folder: str, warehouse: Warehouse
+) -> DataFrame:
+    """Write the fair price of every listing that has a reference price, by the folder's newest trees, and return them.
+
+    If the folder has no model, there are no rows.
+    """
+    model = load_tree_model(warehouse.spark, model_folder)
+    scored = tree_scores.score_listings(listings, current_sales(versions, (*FINISH_KEY, "rarity")), model)
+    return publish(scored, warehouse.path("tree_scored_listings"))
+
+
 def score_listings(listings: DataFrame, store: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the fair price of every listing that has a reference price, and return them."""
     return publish(saved.score_listings(listings, store), warehouse.path("scored_listings"))
 
 
-def add_challengers(versions: DataFrame, warehouse: Warehouse, store: DataFrame | None = None) -> DataFrame:
+def add_challengers(sales: DataFrame, warehouse: Warehouse, store: DataFrame | None = None) -> DataFrame:
     """Fit a ridge model per target on the older sales, and write a model store that has them as new challengers.
 
     They are added to the given store, or else to the warehouse's own.
     """
-    train = temporal_split(materialize(current_features(versions, (*MODEL_INPUTS, *TARGETS, "sold_at")))).train
+    train = temporal_split(materialize(usable_sales(sales, (*MODEL_INPUTS, *TARGETS, "sold_at")))).train
     fitted = zip(TARGETS, run_together(warehouse.spark, [partial(fit_ridge, train, target) for target in TARGETS]))
     earlier = warehouse.saved_models.read_newest() if store is None else store
     warehouse.saved_models.append(saved.with_challengers(earlier, {target: model for target, model in fitted if model}))

@@ -6,14 +6,16 @@ from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from salelens.functions.dates import SOLD_MONTH, month_key
 from salelens.functions.items import sticker_count
 from salelens.operators.features import derivations
-from salelens.operators.frames import aggregate
+from salelens.operators.frames import aggregate, totals
 from salelens.operators.listings import with_defaults
 from salelens.operators.versions import BY_SALE, current_sales
-from salelens.schemas import LISTINGS
+from salelens.schemas import LISTINGS, SALES
+from salelens.sources.readers import in_months
 from salelens.sources.scratch import materialize
 from salelens.sources.table import Placement, publish
 from salelens.sources.warehouse import Warehouse
@@ -23,6 +25,10 @@ _log = logging.getLogger(__name__)
 SALES_VIEW = "sales"
 PREVIEW_ROWS = 5
 
+# A backfilled load is numbered by its month of runs, followed by six digits for the backfill that stored it.
+_MAX_BACKFILLS = 1_000_000
+_COMPACTION = "compaction"
+
 EXPLORATION_COLUMNS = (
     "id",
     "sold_at",
@@ -43,10 +49,17 @@ EXPLORATION_SQL = f"SELECT {', '.join(derivations(EXPLORATION_COLUMNS))} FROM {S
 def backfill_sales(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a log to the sales table, one load per month of runs, and describe each sale month of the table.
 
-    A month of runs that an earlier backfill stored is skipped, so pass whole months.
+    Of a month that earlier backfills have loaded, the rows that they lack become a further load. So a backfill can be
+    repeated, after a stop or with late rows, and neither loses nor doubles any.
     """
-    sales = warehouse.written_by("backfill").sales
-    sales.append_loads(versions, month_key("_snapshot_date"))
+    sales, run_month = warehouse.written_by("backfill").sales, month_key("_snapshot_date")
+    earlier = sales.loads()
+    if earlier:
+        (months,) = totals(versions, f"collect_set({run_month})")
+        loaded = sales.read().where(F.col("load").isin([load for load in earlier if load // _MAX_BACKFILLS in months]))
+        versions = sales.conformed(versions).exceptAll(loaded.select(*SALES))
+    backfill = 1 + max((load % _MAX_BACKFILLS for load in earlier), default=0)
+    sales.append_loads(versions, f"({run_month}) * {_MAX_BACKFILLS}L + {backfill}")
     stored = sales.read()
     per_load = aggregate(
         stored,
@@ -74,7 +87,7 @@ def compact_sales(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The old table is only read. Pause loading meanwhile, and put the new `sales` folder in its place afterwards.
     """
-    compacted = replace(warehouse.written_by("compaction").sales, placement=Placement.CLUSTERED)
+    compacted = replace(warehouse.written_by(_COMPACTION).sales, placement=Placement.CLUSTERED)
     if any(table.loads() for table in compacted.sources()):
         raise FileExistsError(f"{compacted.path} already holds sales; compact into a new warehouse.")
     compacted.append(current_sales(versions))
@@ -93,6 +106,16 @@ def compact_sales(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def sales_in_months(warehouse: Warehouse, first_month: int | None = None, last_month: int | None = None) -> DataFrame:
+    """Return the current sales of a range of months, such as 202603 to 202605, reading no other month.
+
+    The sales table must be compacted: elsewhere, a sale's current version may lie in any month.
+    """
+    if any(table.loads() for table in warehouse.sales.sources() if table.source != _COMPACTION):
+        raise ValueError(f"{warehouse.sales.path} has loads that are not compacted; run compact-sales first.")
+    return in_months(warehouse.sales.read(), first_month, last_month).select(*SALES, "sold_month")
+
+
 def append_listings(listings: DataFrame, warehouse: Warehouse, load: int | None = None) -> DataFrame:
     """Append listing snapshots with their column defaults, and return the whole table.
 

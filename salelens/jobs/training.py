@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame
 from salelens.concurrency import run_together
 from salelens.functions.metrics import rmse_log, root_mean_square
 from salelens.jobs.reports import publish_all
-from salelens.models import tuning
+from salelens.models import input_selection, tuning
 from salelens.models.evaluation import compare_baselines, prediction_errors
-from salelens.models.registry import DECISION, ModelRegistry
+from salelens.models.registry import DECISION, ModelRegistry, save_tree_model
 from salelens.models.tree_inputs import TRAINING_COLUMNS, prepare_training_set
-from salelens.models.trees import MAX_ROUNDS, TreeFit, TreeModel
-from salelens.operators.features import current_features
+from salelens.models.trees import MAX_ROUNDS, TreeFit, TreeModel, TreeSettings
+from salelens.operators.features import usable_sales
 from salelens.operators.frames import small_frame, totals, union_all
-from salelens.operators.splits import TemporalSplit, require_no_leak, temporal_split
+from salelens.operators.pattern_tiers import current_grades, with_pattern_tier
+from salelens.operators.splits import TemporalSplit, require_no_leak, temporal_split, validation_split
 from salelens.schemas import SALE_KEY, TARGETS
-from salelens.sources.scratch import materialize
+from salelens.sources.scratch import materialize, staged
+from salelens.sources.table import publish
 
 # The weekly model predicts what the market's own appraisal misses.
 WEEKLY_TARGET = "target_c"
+# Listings have no appraisal, only a reference price from another market.
+LISTING_TARGET = "target_b"
 
 _COMPARISON = {
     "model": "STRING",
@@ -45,20 +49,20 @@ def tree_predictions(test: DataFrame, fits: Mapping[str, TreeFit]) -> DataFrame:
 
 
 def train_and_compare(
-    versions: DataFrame, report_folder: str, trials: int = tuning.TRIALS, max_rounds: int = MAX_ROUNDS, seed: int = 0
+    sales: DataFrame, report_folder: str, trials: int = tuning.TRIALS, max_rounds: int = MAX_ROUNDS, seed: int = 0
 ) -> DataFrame:
     """Train the baselines and tuned trees for both targets, and compare them with trusting the appraisal.
 
     Besides the comparison, the report has all trials with the chosen settings, and the base-price trees' importances.
     """
-    spark = versions.sparkSession
-    split = temporal_split(materialize(current_features(versions, TRAINING_COLUMNS)))
+    spark = sales.sparkSession
+    split = temporal_split(staged(usable_sales(sales, TRAINING_COLUMNS)))
     audit = require_no_leak(split.rows)
-    candidates = tuning.draw_settings(trials, seed)
+    data, candidates = prepare_training_set(validation_split(split.train)), tuning.draw_settings(trials, seed)
     searched, baselines = run_together(
         spark,
         [
-            lambda: tuning.run_trials(prepare_training_set(split.train), TARGETS, candidates, max_rounds, seed),
+            lambda: tuning.run_trials(data, TARGETS, candidates, max_rounds, seed),
             lambda: materialize(compare_baselines(split)),
         ],
     )
@@ -104,8 +108,8 @@ def retrain(
     run = run or registry.next_run()
 
     def train_challenger() -> TreeFit | None:
-        candidates = tuning.draw_settings(trials, seed + run)
-        searched = tuning.run_trials(prepare_training_set(split.train), [WEEKLY_TARGET], candidates, max_rounds, seed)
+        data, candidates = prepare_training_set(validation_split(split.train)), tuning.draw_settings(trials, seed + run)
+        searched = tuning.run_trials(data, [WEEKLY_TARGET], candidates, max_rounds, seed)
         return tuning.best_fits(searched).get(WEEKLY_TARGET)
 
     def test_errors(model: TreeModel) -> tuple[float, float]:
@@ -135,7 +139,7 @@ def retrain(
 
 
 def weekly_retrain(
-    versions: DataFrame,
+    sales: DataFrame,
     registry: ModelRegistry,
     trials: int = tuning.TRIALS,
     max_rounds: int = MAX_ROUNDS,
@@ -145,5 +149,48 @@ def weekly_retrain(
 
     Returns the decisions of all runs so far.
     """
-    retrain(materialize(current_features(versions, TRAINING_COLUMNS)), registry, trials, max_rounds, seed)
+    retrain(staged(usable_sales(sales, TRAINING_COLUMNS)), registry, trials, max_rounds, seed)
     return registry.history().select(*DECISION)
+
+
+def train_listing_model(
+    sales: DataFrame,
+    model_folder: str,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = MAX_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Train the trees that price listings, save them as the folder's newest model, and return their learning curve."""
+    train = temporal_split(staged(usable_sales(sales, TRAINING_COLUMNS))).train
+    fits = tuning.fit_each_target(train, [LISTING_TARGET], settings, max_rounds, seed).values()
+    for fit in fits:
+        save_tree_model(sales.sparkSession, fit.model, model_folder)
+    return tuning.learning_curves(sales.sparkSession, fits)
+
+
+def select_inputs(
+    sales: DataFrame,
+    report_folder: str,
+    target: str = WEEKLY_TARGET,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = MAX_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Train the trees without each group of inputs in turn, and write and return their errors."""
+    split = temporal_split(staged(usable_sales(sales, TRAINING_COLUMNS)))
+    errors = input_selection.compare_input_sets(split, target, input_selection.INPUT_SETS, settings, max_rounds, seed)
+    return publish(errors, f"{report_folder}/input_sets")
+
+
+def measure_tier_lift(
+    sales: DataFrame,
+    tier_entries: DataFrame,
+    report_folder: str,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = MAX_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Train the trees without and with the collectors' tiers, and write and return how much test error these remove."""
+    tiered = with_pattern_tier(usable_sales(sales, (*TRAINING_COLUMNS, "paint_seed")), current_grades(tier_entries))
+    errors = input_selection.tier_lift(temporal_split(staged(tiered)), settings, max_rounds, seed)
+    return publish(errors, f"{report_folder}/tier_lift")

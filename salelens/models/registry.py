@@ -29,9 +29,24 @@ _RUN: Schema = {
     "settings": "STRING",
     "best_round": "INT",
     "validation_rmse": "DOUBLE",
-    "encoder": "STRING",
-    "ensemble_folder": "STRING",
+    "model_folder": "STRING",
 }
+_SAVED_MODEL: Schema = {"encoder": "STRING", "ensemble_folder": "STRING"}
+
+
+def save_tree_model(spark: SparkSession, model: TreeModel, path: str) -> None:
+    """Store a model as the newest in a folder. Its record is written last, so a stop leaves the one before in use."""
+    folder = f"ensembles/{uuid.uuid4().hex}"
+    model.ensemble.save(f"{path}/{folder}")
+    record = small_frame(spark, [(json.dumps(asdict(model.encoder)), folder)], _SAVED_MODEL)
+    Table(spark, f"{path}/saved", _SAVED_MODEL).append(record)
+
+
+def load_tree_model(spark: SparkSession, path: str) -> TreeModel | None:
+    """The newest model in a folder; None if it has none."""
+    for encoder, folder in Table(spark, f"{path}/saved", _SAVED_MODEL).read_newest().collect():
+        return TreeModel(TreeEncoder(**json.loads(encoder)), GBTRegressionModel.load(f"{path}/{folder}"))
+    return None
 
 
 @dataclass(frozen=True)
@@ -54,19 +69,18 @@ class ModelRegistry:
         if not self._runs.loads():
             return None
         promoted = self.history().where("promoted")
-        ((run, encoder, folder),) = totals(promoted, "max(struct(run, encoder, ensemble_folder))")
-        return run, TreeModel(TreeEncoder(**json.loads(encoder)), GBTRegressionModel.load(f"{self.path}/{folder}"))
+        ((run, folder),) = totals(promoted, "max(struct(run, model_folder))")
+        return run, load_tree_model(self.spark, f"{self.path}/{folder}")
 
     def record(self, challenger: TreeFit, **decision) -> None:
         """Save a challenger, promoted or not, with the decision about it."""
-        folder = f"ensembles/{uuid.uuid4().hex}"
-        challenger.model.ensemble.save(f"{self.path}/{folder}")
+        folder = f"models/{uuid.uuid4().hex}"
+        save_tree_model(self.spark, challenger.model, f"{self.path}/{folder}")
         record = (
             *(decision[name] for name in DECISION),
             json.dumps(asdict(challenger.settings)),
             challenger.best_round,
             challenger.best_rmse,
-            json.dumps(asdict(challenger.model.encoder)),
             folder,
         )
         self._runs.append(small_frame(self.spark, [record], _RUN), decision["run"])

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from salelens.functions.dates import SOLD_MONTH
-from salelens.functions.metrics import percentage_error, rmse_log
+from salelens.functions.metrics import lift, percentage_error, rmse_log, root_mean_square
 from salelens.functions.prices import PRICE_COLUMNS, REFERENCE_PRICE
 from salelens.functions.syntax import array, double, double_array, is_one_of, lookup
 from salelens.models.evaluation import prediction_errors
@@ -154,6 +154,13 @@ def model_metrics(test: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def squared_errors(test: DataFrame, store: DataFrame) -> DataFrame:
+    """Every stored model's RMSE and lift on the test sales. Without the median, that is one plain aggregation."""
+    measures = (f"{rmse_log()} AS rmse_log", f"{root_mean_square('actual')} AS baseline_rmse")
+    errors = _measure_all(test, store, lambda predictions: aggregate(predictions, ["model_id"], *measures))
+    return with_columns(errors, lift=lift("rmse_log", "baseline_rmse"))
+
+
 def estimate_monthly_errors(features: DataFrame, store: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Every stored model's exact RMSE and sketched MdAPE in each sale month."""
 

@@ -1,154 +1,117 @@
-"""The inputs of the tree models, and the training set that all their fits share.
-
-A tree sees only which bin or level each input of a sale falls in. Under squared loss, sales that agree in all of them
-act exactly like one row with their mean target and their number as its weight. The training set holds only those
-rows, so the cost of boosting grows with the variety of the sales rather than with their number.
-"""
+"""The inputs of the tree models, and the training set that all their fits share."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from salelens.concurrency import run_together
-from salelens.operators.frames import aggregate, stack_levels, stacked, with_columns
-from salelens.operators.splits import validation_split
+from salelens.operators.frames import stack_levels, totals, with_columns
+from salelens.operators.splits import ValidationSplit
 from salelens.schemas import MODEL_INPUTS, SALE_KEY, TARGETS, TREE_CATEGORIES
 from salelens.sources.scratch import materialize
 
 TREE_INPUTS = (*MODEL_INPUTS, *TREE_CATEGORIES)
 TRAINING_COLUMNS = (*SALE_KEY, *TREE_INPUTS, *TARGETS, "sold_at")
 
-NUMERIC_BINS = 48
-# Levels beyond the most frequent ones share a code with those that training never saw.
-OWN_LEVELS = 255
+# MLlib keeps statistics for every level at every node, which stops being practical around here.
+MAX_LEVELS = 20_000
+
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 1_000_000
+_USUAL_TASKS = 256
+
+
+@dataclass(frozen=True)
+class TreeInputs:
+    """The columns that the trees may split on: numbers, and categories without an order."""
+
+    numeric: Sequence[str] = MODEL_INPUTS
+    categorical: Sequence[str] = TREE_CATEGORIES
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """All inputs, in the order of the feature vector."""
+        return (*self.numeric, *self.categorical)
+
+    def without(self, omitted: Collection[str]) -> "TreeInputs":
+        """The other inputs."""
+        kinds = (self.numeric, self.categorical)
+        return TreeInputs(*(tuple(name for name in names if name not in omitted) for names in kinds))
 
-_CODES = {name: f"_code_{name}" for name in TREE_INPUTS}
 
-# Numbers are counted in cells that are about 1% wide, which bounds their number whatever the table's size.
-_CELLS_PER_LOG_UNIT = 100
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 1_000_000
+def constant_columns(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+    """Those of the columns that have the same value in all rows, and so nothing to split on."""
+    checks = (f"min(struct({name})) <=> max(struct({name}))" for name in columns)
+    return {name for name, is_constant in zip(columns, totals(rows, *checks, "count(*)")) if is_constant}
 
 
 @dataclass(frozen=True)
 class TreeEncoder:
-    """Where each numeric input may be split, and which levels of each categorical input have their own code."""
+    """Turns inputs into MLlib's vector. Numbers pass unchanged; each known level has a code, and all others one more."""
 
-    edges: dict[str, list[float]]
+    numeric: list[str]
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "TreeEncoder":
-        """Learn both from exact counts, so that they don't depend on how the rows are partitioned."""
-        return cls(*run_together(rows.sparkSession, [lambda: _edges(rows), lambda: _frequent_levels(rows)]))
+    def fit(cls, rows: DataFrame, inputs: TreeInputs) -> "TreeEncoder":
+        """Learn the levels of the categorical inputs. More than `MAX_LEVELS` in all are refused."""
+        found = []
+        if inputs.categorical:
+            found = stack_levels(rows, inputs.categorical).dropna().distinct().take(MAX_LEVELS + 1)
+        if len(found) > MAX_LEVELS:
+            raise ValueError(f"{', '.join(inputs.categorical)} have more than {MAX_LEVELS} levels, too many for trees.")
+        levels = {name: sorted(row.level for row in found if row.feature == name) for name in inputs.categorical}
+        return cls(list(inputs.numeric), levels)
 
     @property
-    def max_bins(self) -> int:
-        """The most codes that any input has."""
-        return 1 + max(map(len, (*self.edges.values(), *self.levels.values())))
-
-    def with_codes(self, rows: DataFrame) -> DataFrame:
-        """Add one column per input with the number of its bin or level."""
-        numbers = [f"_number_{name}" for name in MODEL_INPUTS]
-        binned = Bucketizer(
-            splitsArray=[[-math.inf, *self.edges[name], math.inf] for name in MODEL_INPUTS],
-            inputCols=numbers,
-            outputCols=[_CODES[name] for name in MODEL_INPUTS],
-        ).transform(rows.selectExpr("*", *(f"double({name}) AS _number_{name}" for name in MODEL_INPUTS)))
-        known = {name: F.lit(own).cast("ARRAY<STRING>") for name, own in self.levels.items()}
-        level_codes = {_CODES[name]: F.array_position(own, F.expr(f"string({name})")) for name, own in known.items()}
-        return binned.drop(*numbers).withColumns(level_codes)
-
-    def with_vector(self, coded: DataFrame) -> DataFrame:
-        """Replace the codes with MLlib's vector `features`, marking levels, but not bins, as unordered."""
-        marks = {name: {"type": "nominal", "num_vals": len(own) + 1} for name, own in self.levels.items()}
-        marked = coded.select(
-            *(column for column in coded.columns if column not in _CODES.values()),
-            *(
-                F.col(code).alias(code, metadata={"ml_attr": marks.get(name, {"type": "numeric"})})
-                for name, code in _CODES.items()
-            ),
-        )
-        codes = list(_CODES.values())
-        return VectorAssembler(inputCols=codes, outputCol="features").transform(marked).drop(*codes)
-
-
-def _edges(rows: DataFrame) -> dict[str, list[float]]:
-    """Edges between equally full bins of each input's non-zero values, with 0 in a bin of its own.
-
-    Most inputs are 0 for nearly all sales, so quantiles of all values would leave too few bins to tell a good pattern
-    score from an outstanding one.
-    """
-    values = rows.selectExpr(stacked({"feature": f"'{name}'", "x": f"double({name})"} for name in MODEL_INPUTS))
-    cell = ["feature", "x > 0", f"floor(ln(abs(x)) * {_CELLS_PER_LOG_UNIT})"]
-    cells = aggregate(values.where("x != 0"), cell, "min(x) AS low", "count(*) AS n").toArrow().to_pandas()
-    edges = {name: [0.0] for name in MODEL_INPUTS}
-    for name, counts in cells.sort_values("low").groupby("feature"):
-        lows, sizes = counts["low"].to_numpy(), counts["n"].to_numpy()
-        _, first_of_bin = np.unique((np.cumsum(sizes) - sizes) * NUMERIC_BINS // sizes.sum(), return_index=True)
-        edges[name] = sorted({0.0, *lows[first_of_bin].tolist(), *lows[lows > 0][:1].tolist()})
-    return edges
-
-
-def _frequent_levels(rows: DataFrame) -> dict[str, list[str]]:
-    """The rarest level never gets its own code, so the shared code always has sales to learn from."""
-    counts = aggregate(stack_levels(rows, TREE_CATEGORIES), ["feature", "level"], "count(*) AS n")
-    ranked = with_columns(counts, rank="row_number() OVER (PARTITION BY feature ORDER BY n DESC, level)")
-    frequent = sorted(ranked.where(f"rank <= {OWN_LEVELS + 1}").collect(), key=lambda row: row.rank)
-    return {name: [row.level for row in frequent if row.feature == name][:-1] for name in TREE_CATEGORIES}
-
-
-@dataclass(frozen=True)
-class MergedSales:
-    """`n` sales as rows of `features`, a `weight` and the mean targets.
+    def names(self) -> list[str]:
+        """The input at each place of the vector."""
+        return [*self.numeric, *self.levels]
 
-    `lost_variance` is the part of each target's mean squared error that lies within the rows, whatever the model.
-    """
-
-    rows: DataFrame
-    n: int
-    n_rows: int
-    lost_variance: Mapping[str, float]
+    @property
+    def most_codes(self) -> int:
+        """The number of codes of the category that has most."""
+        return 1 + max(map(len, self.levels.values()), default=1)
+
+    def with_vector(self, rows: DataFrame, instead: Mapping[str, str] | None = None) -> DataFrame:
+        """Add the vector `features`. `instead` gives expressions to use in place of some inputs."""
+        values = {name: name for name in self.names} | dict(instead or {})
+        # MLlib takes no empty vector, so a model without inputs gets a constant one.
+        numbers = {f"_number_{name}": f"double({values[name]})" for name in self.numeric} if self.names else {"_": "0D"}
+        levels = {f"_level_{name}": f"string({values[name]})" for name in self.levels}
+        codes = [f"_code_{name}" for name in self.levels]
+        rows = with_columns(rows, **numbers, **levels)
+        for known, level, code in zip(self.levels.values(), levels, codes):
+            rows = StringIndexerModel.from_labels(known, level, code, handleInvalid="keep").transform(rows)
+        assembler = VectorAssembler(inputCols=[*numbers, *codes], outputCol="features")
+        return assembler.transform(rows).drop(*numbers, *levels, *codes)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training sales with both targets: `fit` to learn from, and the newest ones, `validation`, to judge by."""
+    """Encoded training sales: `features`, a `weight`, both targets, and the `role` 'fit' or 'validation'."""
 
     encoder: TreeEncoder
-    fit: MergedSales
-    validation: MergedSales
+    rows: DataFrame
+    n_fit: int
+    n_validation: int
 
 
-def prepare_training_set(train: DataFrame) -> TrainingSet | None:
-    """Split, encode and merge materialised training sales, once for any number of fits; None without fit rows."""
-    split = validation_split(train)
+def prepare_training_set(split: ValidationSplit, inputs: TreeInputs = TreeInputs()) -> TrainingSet | None:
+    """Encode and lay out the training sales, once for any number of fits; None without fit rows."""
     if not split.n_fit:
         return None
-    encoder = TreeEncoder.fit(split.rows.where("role = 'fit'"))
-    # Decimal sums don't depend on their order, so the same sales always give the same trees.
-    means = (f"double(sum(CAST({target} AS DECIMAL(18, 15)))) / count(*) AS {target}" for target in TARGETS)
-    squares = (f"var_pop({target}) * count(*) AS squares_{target}" for target in TARGETS)
-    codes = list(_CODES.values())
-    merged = materialize(
-        aggregate(encoder.with_codes(split.rows), ["role", *codes], "count(*) AS weight", *means, *squares)
-    )
-    lost = ", ".join(f"'{target}', sum(squares_{target}) / sum(weight)" for target in TARGETS)
-    sizes = aggregate(merged, ["role"], "sum(weight) AS n", "count(*) AS n_rows", f"map({lost})").collect()
-
-    # With a fixed place for every row, a seed draws the same samples in every run and in every retried task.
-    tasks = _task_count(sum(size.n_rows for size in sizes), train.sparkSession.sparkContext.defaultParallelism)
-    placed = encoder.with_vector(merged.repartition(tasks, *codes).sortWithinPartitions(*codes))
-    rows = materialize(placed.select("role", "features", "weight", *TARGETS))
-    roles = {role: MergedSales(rows.where(f"role = '{role}'"), *size) for role, *size in sizes}
-    return TrainingSet(encoder, roles["fit"], roles["validation"])
-
-
-def _task_count(n_rows: int, cores: int) -> int:
-    """Every level of every tree is a job of its own, so a small set is faster in fewer tasks than there are cores."""
-    return max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    encoder = TreeEncoder.fit(split.fit, inputs)
+    # MLlib wants as many rows as a category has codes. If every sale has its own level, weightless copies make up that.
+    weights = "array(1D, 0D)" if split.n_fit < encoder.most_codes else "array(1D)"
+    weighted = split.rows.selectExpr("role", *SALE_KEY, *inputs.names, *TARGETS, f"explode({weights}) AS weight")
+    # With a fixed place for every row, a seed draws the same samples on any cluster and in every retried task.
+    placed = weighted.repartition(_task_count(split.n_fit), *SALE_KEY).sortWithinPartitions(*SALE_KEY, "weight")
+    rows = materialize(encoder.with_vector(placed).select("role", "features", "weight", *TARGETS))
+    return TrainingSet(encoder, rows, split.n_fit, split.n_validation)
+
+
+def _task_count(n_rows: int) -> int:
+    """Every level of every tree is a job of its own, so a small set is faster in few tasks."""
+    return max(min(_USUAL_TASKS, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))

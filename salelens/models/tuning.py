@@ -13,9 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from salelens.concurrency import run_together
-from salelens.models.tree_inputs import TrainingSet
+from salelens.models.tree_inputs import TrainingSet, TreeInputs, prepare_training_set
 from salelens.models.trees import MAX_ROUNDS, TreeFit, TreeSettings, fit_trees
 from salelens.operators.frames import small_frame
+from salelens.operators.splits import validation_split
 
 TRIALS = 40
 
@@ -61,7 +62,7 @@ def run_trials(
     if data is None:
         return {}
     runs = [partial(fit_trees, data, target, tried, max_rounds, seed) for target in targets for tried in candidates]
-    fits = run_together(data.fit.rows.sparkSession, runs)
+    fits = run_together(data.rows.sparkSession, runs)
     return {target: [fit for fit in fits if fit.target == target] for target in targets}
 
 
@@ -70,6 +71,19 @@ def best_fits(trials: Trials) -> dict[str, TreeFit]:
     return {target: min(fits, key=lambda fit: fit.best_rmse) for target, fits in trials.items()}
 
 
+def fit_each_target(
+    train: DataFrame,
+    targets: Sequence[str],
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = MAX_ROUNDS,
+    seed: int = 0,
+    inputs: TreeInputs = TreeInputs(),
+) -> dict[str, TreeFit]:
+    """One fit per target on materialised training sales, with the given settings; nothing without fit rows."""
+    data = prepare_training_set(validation_split(train), inputs)
+    return best_fits(run_trials(data, targets, [settings], max_rounds, seed))
+
+
 def trial_report(spark: SparkSession, trials: Trials) -> DataFrame:
     """One row per target and trial, with its settings and its best validation error."""
     schema = {

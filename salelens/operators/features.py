@@ -72,6 +72,15 @@ def current_features(
     return build_features(current_sales(versions, source_columns(columns)), columns, threshold)
 
 
+def usable_sales(sales: DataFrame, columns: Collection[str], threshold: float = APEX_THRESHOLD) -> DataFrame:
+    """Feature columns from either the stored feature table, which was cut when it was built, or a sales log.
+
+    The table is much cheaper to start from: it needs no shuffle to find the current versions.
+    """
+    is_feature_table = FEATURES.keys() <= set(sales.columns)
+    return sales.select(*columns) if is_feature_table else current_features(sales, columns, threshold)
+
+
 def current_priced_sales(versions: DataFrame, columns: Collection[str]) -> DataFrame:
     """The named columns for each current sale with positive prices, apex sales included."""
     return derive(current_sales(versions, source_columns(columns)).where(HAS_POSITIVE_PRICES), columns)
@@ -89,7 +98,7 @@ def describe_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
     """
     values = f"struct(_ingested_at, sold_at, {', '.join(TARGETS)})"
     new = changes.selectExpr(*SALE_KEY, f"IF(_deleted, NULL, {values}) AS new")
-    old = before.join(changes, list(SALE_KEY), "left_semi").selectExpr(*SALE_KEY, f"{values} AS old")
+    old = before.selectExpr(*SALE_KEY, f"{values} AS old")
     described = new.join(old, list(SALE_KEY), "left").selectExpr(
         *SALE_KEY,
         """CASE

@@ -1,8 +1,8 @@
 """Collectors' tiers in place of raw pattern numbers.
 
 A pattern number is of no use to a model: it has a thousand unordered values, and each looks different on every
-finish. A tier is a category that can be learned from. `with_pattern_tier` takes any lookup, such as a curated one;
-`learn_pattern_tiers` builds one from the sales.
+finish. A tier is a category that can be learned from. `with_pattern_tier` takes any lookup: `current_grades` reads
+a hand-kept one, and `learn_pattern_tiers` builds one from the sales.
 """
 
 import math
@@ -13,6 +13,7 @@ from salelens.functions.syntax import double
 from salelens.operators.frames import aggregate, broadcast_if_small, with_columns
 from salelens.operators.premiums import FINISH_KEY
 
+NO_TIER = "none"
 PATTERN_KEY = (*FINISH_KEY, "paint_seed")
 EVIDENCE_COLUMNS = (*PATTERN_KEY, "blue_gem_playside", "fade_pct", "target_c")
 
@@ -25,14 +26,20 @@ _MIN_PREMIUM = 1.03
 _MIN_STANDARD_ERRORS = 5
 
 
+def current_grades(entries: DataFrame) -> DataFrame:
+    """The `pattern_tier` of each graded pattern or whole finish: its newest entry that isn't blank, in lower case."""
+    tidied = with_columns(entries, tier=r"lower(regexp_replace(tier, r'(?U)\A\s+|\s+\z', ''))").where("tier != ''")
+    return aggregate(tidied, PATTERN_KEY, "max_by(tier, entry_id) AS pattern_tier")
+
+
 def learn_pattern_tiers(sales: DataFrame) -> DataFrame:
-    """The `pattern_tier` of each pattern that stands out, from sales with their `side` of the split.
+    """The `pattern_tier` of each pattern that stands out, from sales with their `role` in training.
 
     High blue-gem and fade scores give tiers 1 to 3 of their kind. Any other pattern is 'sought_after' if it clearly
     sells above its finish, or if its number does so across all finishes. Scores describe the pattern itself and are
-    taken from all sales; prices count only on the training side, so the tiers give nothing away about test prices.
+    taken from all sales; only 'fit' prices count, so the tiers give away neither validation nor test prices.
     """
-    evidence = with_columns(sales, premium="IF(side = 'train', target_c, NULL)")
+    evidence = with_columns(sales, premium="IF(role = 'fit', target_c, NULL)")
     patterns = aggregate(
         evidence,
         PATTERN_KEY,
@@ -59,9 +66,16 @@ def learn_pattern_tiers(sales: DataFrame) -> DataFrame:
 
 
 def with_pattern_tier(rows: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Add each row's tier from a lookup with one row per pattern; a pattern that it lacks is 'common'."""
-    looked_up = rows.join(broadcast_if_small(tiers), list(PATTERN_KEY), "left")
-    return looked_up.selectExpr(*rows.columns, "coalesce(pattern_tier, 'common') AS pattern_tier")
+    """Add each row's tier from a lookup with one row per pattern, where a null `paint_seed` grades a whole finish.
+
+    A pattern's own tier goes before that of its finish. With neither, it is `NO_TIER`.
+    """
+    by_pattern = tiers.where("paint_seed IS NOT NULL").selectExpr(*PATTERN_KEY, "pattern_tier AS own_tier")
+    by_finish = tiers.where("paint_seed IS NULL").selectExpr(*FINISH_KEY, "pattern_tier AS finish_tier")
+    looked_up = rows.join(broadcast_if_small(by_pattern), list(PATTERN_KEY), "left").join(
+        broadcast_if_small(by_finish), list(FINISH_KEY), "left"
+    )
+    return looked_up.selectExpr(*rows.columns, f"coalesce(own_tier, finish_tier, '{NO_TIER}') AS pattern_tier")
 
 
 def _stands_out(n: str, excess: str, variance: str) -> str:

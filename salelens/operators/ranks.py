@@ -3,6 +3,8 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 
 from salelens.operators.frames import aggregate, with_columns
@@ -35,28 +37,26 @@ def instant_at(rows: DataFrame, column: str, position_of: Callable[[int], int])
     n_rows = position = None
     n_before = 0
     for bits in _SPAN_BITS:
-        counts = aggregate(
-            candidates, [f"shiftright(micros, {bits})"], "count(*) AS n", "min(micros) AS first", "max(micros) AS last"
-        )
-        spans = sorted(counts.collect())
-        if not spans:
+        measures = ("count(*) AS n", "min(micros) AS first", "max(micros) AS last")
+        spans = aggregate(candidates, [f"shiftright(micros, {bits})"], *measures).toArrow().sort_by("first")
+        if not spans.num_rows:
             return None
         if n_rows is None:
-            n_rows = sum(span.n for span in spans)
+            n_rows = pc.sum(spans["n"]).as_py()
             position = position_of(n_rows)
         span, skipped = _holding(spans, position - n_before)
         n_before += skipped
-        if span.first == span.last:
+        if span["first"] == span["last"]:
             break
-        candidates = candidates.where(f"micros BETWEEN {span.first}L AND {span.last}L")
-    return TimeRank(span.first, position, n_before, n_rows)
+        candidates = candidates.where(f"micros BETWEEN {span['first']}L AND {span['last']}L")
+    return TimeRank(span["first"], position, n_before, n_rows)
 
 
 def row_at(rows: DataFrame, position: int) -> Row:
     """The row at a 0-based position among distinct rows, ordered by all their columns."""
     columns = rows.columns
     ranges = materialize(with_columns(rows.repartitionByRange(*columns), _range="spark_partition_id()"))
-    holder, skipped = _holding(sorted(aggregate(ranges, ["_range"], "count(*) AS n").collect()), position)
+    holder, skipped = _holding(aggregate(ranges, ["_range"], "count(*) AS n").toArrow().sort_by("_range"), position)
     place = f"row_number() OVER (PARTITION BY _range ORDER BY {', '.join(columns)}) - 1"
     placed = with_columns(ranges.where(f"_range = {holder['_range']}"), _place=place)
     return placed.where(f"_place = {position - skipped}").select(*columns).collect()[0]
@@ -72,11 +72,11 @@ def number_rows(rows: DataFrame, group: str, value: str, name: str) -> DataFrame
     return blocks.join(starts, [group, "_block"]).selectExpr(*rows.columns, f"{number} AS {name}")
 
 
-def _holding(parts: Sequence[Row], position: int) -> tuple[Row, int]:
+def _holding(parts: pa.Table, position: int) -> tuple[dict, int]:
     """Of consecutive parts with `n` rows each, the one that holds the position, and the rows before that part."""
-    skipped = 0
-    for part in parts:
-        if position < skipped + part.n:
-            return part, skipped
-        skipped += part.n
-    raise IndexError(f"Position {position} is beyond the last of {skipped} rows.")
+    ends = parts["n"].to_numpy().cumsum()
+    place = int(ends.searchsorted(position, side="right"))
+    if place == len(ends):
+        raise IndexError(f"Position {position} is beyond the last row.")
+    (part,) = parts.slice(place, 1).to_pylist()
+    return part, int(ends[place]) - part["n"]

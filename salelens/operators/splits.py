@@ -50,6 +50,11 @@ class ValidationSplit:
     n_fit: int
     n_validation: int
 
+    @property
+    def fit(self) -> DataFrame:
+        """The rows to learn from."""
+        return self.rows.where("role = 'fit'")
+
 
 def _require_fraction(fraction: float) -> None:
     if not 0 < fraction < 1:

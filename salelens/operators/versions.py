@@ -3,14 +3,13 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salelens.functions.dates import SOLD_MONTH, utc_date, utc_midnight
 from salelens.functions.syntax import array
-from salelens.operators.frames import aggregate, fits_broadcast, union_all
+from salelens.operators.frames import aggregate, union_all
+from salelens.operators.key_filter import SaleFilter
 from salelens.operators.skew import split_hot_keys, with_previous, with_previous_in_spans
 from salelens.schemas import ITEM_KEY, SALE_KEY, SALES
-from salelens.sources.scratch import materialize
 
 # Versions compete in this order of columns, greatest first. It covers them all, so row order never decides.
 _DECISIVE = ("_ingested_at", "_snapshot_date", "price", "ref_base_price", "ref_predicted_price")
@@ -60,16 +59,9 @@ def merged_sales(versions: DataFrame, was_stored: str, columns: Collection[str])
     return newest.selectExpr(*unpack_version(columns), f"{action} ELSE 'kept' END AS action")
 
 
-def touched_sales(versions: DataFrame, deliveries: DataFrame, columns: Collection[str]) -> DataFrame:
-    """`current_sales`, with the sale key among the columns, for only those sales that the deliveries touch.
-
-    Few keys are broadcast, so that the rest of the log is never shuffled. Many are joined after the versions have
-    been reduced, which reuses that partitioning and meets no hot sale.
-    """
-    keys = materialize(deliveries.select(*BY_SALE).distinct())
-    if fits_broadcast(keys):
-        return current_sales(versions.join(F.broadcast(keys), list(BY_SALE), "left_semi"), columns)
-    return current_sales(versions, columns).join(keys, list(BY_SALE), "left_semi").select(*columns)
+def touched_sales(versions: DataFrame, touched: SaleFilter, columns: Collection[str]) -> DataFrame:
+    """`current_sales`, with the sale key among the columns, for only the touched sales. The rest is never shuffled."""
+    return touched.exactly(current_sales(touched.roughly(versions), columns))
 
 
 def sales_known_at(versions: DataFrame, instant: str, columns: Collection[str] = tuple(SALES)) -> DataFrame:

@@ -47,6 +47,11 @@ class Inputs:
         """The saved linear models."""
         return readers.read_saved_models(self.spark, self.path("saved_models"))
 
+    @property
+    def tier_entries(self) -> DataFrame:
+        """The collectors' grades of patterns and finishes."""
+        return readers.read_pattern_tiers(self.spark, self.path("pattern_tiers"))
+
     def sales(self, *columns: str) -> DataFrame:
         """Columns of all current sales."""
         return versions.current_sales(self.versions, columns)

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salelens.operators import pattern_tiers, premiums
+from salelens.operators.frames import with_columns
+from salelens.operators.splits import validation_split
 from salelens.plans.inputs import Inputs
 from salelens.schemas import ITEM_KEY, SALE_KEY
+from salelens.sources.scratch import materialize
 
 
 def pattern_premium_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +45,18 @@ def phase_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_tier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable sale with the collectors' tier of its pattern, from a lookup that no test price enters."""
+    """Every usable sale with the collectors' tier of its pattern, from the hand-kept lookup."""
+    inputs = Inputs(spark, data_dir)
+    sales = inputs.features(*SALE_KEY, "def_index", "paint_seed")
+    return pattern_tiers.with_pattern_tier(sales, pattern_tiers.current_grades(inputs.tier_entries))
+
+
+def learned_pattern_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable sale with a tier that is learned from pattern scores and from the prices of the fit sales."""
     split = Inputs(spark, data_dir).split(*SALE_KEY, *pattern_tiers.EVIDENCE_COLUMNS)
+    evidence = validation_split(split.train).rows.unionByName(with_columns(split.test, role="'test'"))
     sales = split.rows.select(*SALE_KEY, "side", "def_index", "paint_seed")
-    return pattern_tiers.with_pattern_tier(sales, pattern_tiers.learn_pattern_tiers(split.rows))
+    return pattern_tiers.with_pattern_tier(sales, materialize(pattern_tiers.learn_pattern_tiers(evidence)))
 
 
 def weekly_appraisal_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,23 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.upsert_sales(inputs.responses, warehouse, MERGED_COLUMNS)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all responses into a table that holds the log, then recover the sound sales of the quarantined ones."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    warehouse.sales.append(inputs.versions)
+    ingest.ingest_responses(inputs.responses, warehouse)
+    return ingest.replay_quarantine(inputs.responses, warehouse)
+
+
+def sales_month_range(
+    spark: SparkSession, data_dir: str, *, first_month: int | None = 202603, last_month: int | None = 202605
+) -> DataFrame:
+    """Store the current sales by month, and read a range of months back."""
+    warehouse = new_warehouse(spark)
+    tables.compact_sales(Inputs(spark, data_dir).versions, warehouse)
+    return tables.sales_in_months(warehouse, first_month, last_month)
+
+
 def listings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all listing snapshots to a new table and read it back."""
     return tables.append_listings(Inputs(spark, data_dir).listings, new_warehouse(spark))

@@ -6,7 +6,7 @@ from salelens.functions.dates import SOLD_MONTH
 from salelens.functions.names import request_path
 from salelens.functions.prices import PRICE_COLUMNS, RATIOS, usd
 from salelens.jobs.tables import EXPLORATION_COLUMNS
-from salelens.models import evaluation
+from salelens.models import saved
 from salelens.operators import feature_profile, feed, price_profile, watchlist
 from salelens.operators.features import source_columns
 from salelens.operators.frames import aggregate, stacked, with_columns
@@ -18,7 +18,6 @@ from salelens.plans.watchlist import watchlist_rotation
 from salelens.schemas import (
     CATEGORICAL_FEATURES,
     FEATURES,
-    MODEL_INPUTS,
     NUMERIC_FEATURES,
     SALE_KEY,
     SALES,
@@ -108,7 +107,7 @@ def eda_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the current sales that the features are built from."""
-    return Inputs(spark, data_dir).sales(*source_columns(FEATURES))
+    return Inputs(spark, data_dir).sales(*source_columns(FEATURES)).drop("id")
 
 
 def cents_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +215,7 @@ def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's root mean squared test error in log space."""
-    return model_metrics(spark, data_dir).select("model_id", "target", "rmse_log")
+    return _squared_errors(spark, data_dir).select("model_id", "target", "rmse_log")
 
 
 def mdape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,13 +225,12 @@ def mdape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the trivial baseline's test error that each saved model removes."""
-    return model_metrics(spark, data_dir).select("model_id", "target", "baseline_rmse", "lift")
+    return _squared_errors(spark, data_dir).select("model_id", "target", "baseline_rmse", "lift")
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test errors of all three statistical baselines, the gamma regression included."""
-    split = Inputs(spark, data_dir).split(*MODEL_INPUTS, "target_b")
-    return evaluation.compare_baselines(split, tuple(evaluation.BASELINES))
+def _squared_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return saved.squared_errors(inputs.split(*saved.SCORING_COLUMNS).test, inputs.store)
 
 
 def _flattened(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

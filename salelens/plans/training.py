@@ -1,23 +1,28 @@
 """Queries that fit models and test them.
 
-The tree queries are quick runs, with few trials and boosting rounds but all rows. The jobs default to a full search.
+The tree queries use all rows, but by default fewer trials and boosting rounds than the jobs' full search.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salelens.jobs import training
-from salelens.models import additive, backtest, evaluation, gamma, linear, tuning
+from salelens.jobs import scoring, training
+from salelens.models import additive, backtest, evaluation, gamma, input_selection, linear, tuning
 from salelens.models.registry import DECISION, ModelRegistry
-from salelens.models.tree_inputs import TRAINING_COLUMNS, prepare_training_set
-from salelens.models.trees import TreeFit, TreeSettings
-from salelens.operators.frames import totals
-from salelens.operators.splits import TemporalSplit
-from salelens.plans.inputs import Inputs
-from salelens.schemas import MODEL_INPUTS, SALE_KEY, TARGETS
+from salelens.models.tree_inputs import TRAINING_COLUMNS, TreeInputs, prepare_training_set
+from salelens.models.trees import PATIENCE, TreeSettings
+from salelens.operators.frames import totals, union_all, with_columns
+from salelens.operators.splits import validation_split
+from salelens.plans.inputs import Inputs, new_warehouse
+from salelens.schemas import FEATURES, MODEL_INPUTS, SALE_KEY, TARGETS
 from salelens.sources.scratch import new_folder
+from salelens.sources.table import read_published
 
-QUICK_TRIALS = 3
-QUICK_ROUNDS = 10
+TRIALS = 3
+# Enough for early stopping to act on one model, and less for queries that compare many.
+SINGLE_FIT_ROUNDS = 2 * PATIENCE
+COMPARISON_ROUNDS = 20
 
 _WEEK_MICROS = 7 * 24 * 3_600 * 1_000_000
 
@@ -50,51 +55,150 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_baselines(Inputs(spark, data_dir).split(*MODEL_INPUTS, "target_b"))
 
 
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test errors of all three statistical baselines, the gamma regression included."""
+    split = Inputs(spark, data_dir).split(*MODEL_INPUTS, "target_b")
+    return evaluation.compare_baselines(split, tuple(evaluation.BASELINES))
+
+
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly champion-challenger gate, replayed over the whole history with the linear model."""
     return backtest.weekly_backtest(Inputs(spark, data_dir).features(*MODEL_INPUTS, "target_c", "sold_at"))
 
 
-def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = SINGLE_FIT_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
     """The trees' predictions of both targets for each test sale."""
     split = Inputs(spark, data_dir).split(*TRAINING_COLUMNS)
-    return training.tree_predictions(split.test, _untuned_trees(split, *TARGETS))
-
-
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    fits = tuning.fit_each_target(split.train, TARGETS, settings, max_rounds, seed)
+    return training.tree_predictions(split.test, fits)
+
+
+def learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = SINGLE_FIT_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
     """The trees' errors after every boosting round, and where early stopping cuts."""
-    split = Inputs(spark, data_dir).split(*TRAINING_COLUMNS)
-    return tuning.learning_curves(spark, _untuned_trees(split, *TARGETS).values())
-
-
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = Inputs(spark, data_dir).split(*TRAINING_COLUMNS).train
+    return tuning.learning_curves(spark, tuning.fit_each_target(train, TARGETS, settings, max_rounds, seed).values())
+
+
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = SINGLE_FIT_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
     """The inputs of the base-price trees, ranked by how much the model relies on them."""
-    split = Inputs(spark, data_dir).split(*TRAINING_COLUMNS)
-    return tuning.importance_report(spark, _untuned_trees(split, "target_b").get("target_b"))
+    train = Inputs(spark, data_dir).split(*TRAINING_COLUMNS).train
+    fits = tuning.fit_each_target(train, ["target_b"], settings, max_rounds, seed)
+    return tuning.importance_report(spark, fits.get("target_b"))
 
 
-def tune_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_trees(
+    spark: SparkSession, data_dir: str, *, trials: int = TRIALS, max_rounds: int = COMPARISON_ROUNDS, seed: int = 0
+) -> DataFrame:
     """The trials of a search for each target's tree settings."""
-    data = prepare_training_set(Inputs(spark, data_dir).split(*TRAINING_COLUMNS).train)
-    candidates = tuning.draw_settings(QUICK_TRIALS, seed=0)
-    return tuning.trial_report(spark, tuning.run_trials(data, TARGETS, candidates, QUICK_ROUNDS))
+    data = prepare_training_set(validation_split(Inputs(spark, data_dir).split(*TRAINING_COLUMNS).train))
+    candidates = tuning.draw_settings(trials, seed)
+    return tuning.trial_report(spark, tuning.run_trials(data, TARGETS, candidates, max_rounds, seed))
 
 
-def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_compare(
+    spark: SparkSession, data_dir: str, *, trials: int = TRIALS, max_rounds: int = COMPARISON_ROUNDS, seed: int = 0
+) -> DataFrame:
     """Train all models, write the training report, and return their comparison."""
     versions = Inputs(spark, data_dir).versions
-    return training.train_and_compare(versions, new_folder(spark, "report"), QUICK_TRIALS, QUICK_ROUNDS)
+    return training.train_and_compare(versions, new_folder(spark, "report"), trials, max_rounds, seed)
+
+
+def model_comparison(
+    spark: SparkSession, data_dir: str, *, trials: int = TRIALS, max_rounds: int = COMPARISON_ROUNDS, seed: int = 0
+) -> DataFrame:
+    """The test errors of each statistical baseline, of the better one, of both tree models and of the appraisal."""
+    report = new_folder(spark, "report")
+    finalists = training.train_and_compare(Inputs(spark, data_dir).versions, report, trials, max_rounds, seed)
+    candidates = with_columns(read_published(spark, f"{report}/baselines"), target="'target_b'")
+    return union_all(models.select("model", "rmse_log", "mdape", "target") for models in (candidates, finalists))
+
+
+def select_model_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str = "target_c",
+    input_sets: Mapping[str, TreeInputs] = input_selection.INPUT_SETS,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = COMPARISON_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
+    """The trees' errors with all inputs, and without each group of them."""
+    split = Inputs(spark, data_dir).split(*FEATURES)
+    return input_selection.compare_input_sets(split, target, input_sets, settings, max_rounds, seed)
+
+
+def pattern_tier_lift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = COMPARISON_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
+    """How much test error the collectors' tiers remove as an input of the trees."""
+    inputs, report = Inputs(spark, data_dir), new_folder(spark, "report")
+    return training.measure_tier_lift(inputs.versions, inputs.tier_entries, report, settings, max_rounds, seed)
+
+
+def weekly_retrain(
+    spark: SparkSession, data_dir: str, *, trials: int = TRIALS, max_rounds: int = COMPARISON_ROUNDS, seed: int = 0
+) -> DataFrame:
+    """The decisions of two retrainings: one as of a week before the newest sale, then one on all sales."""
+    return _retrained_twice(Inputs(spark, data_dir), trials, max_rounds, seed).history().select(*DECISION)
 
 
-def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decisions of two retrainings: one as of a week before the newest sale, then one on all sales."""
-    features = Inputs(spark, data_dir).materialized_features(*TRAINING_COLUMNS)
-    registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    (newest,) = totals(features, "coalesce(max(unix_micros(sold_at)), 0)")
-    last_week = features.where(f"unix_micros(sold_at) <= {newest - _WEEK_MICROS}L")
-    for run, known in enumerate((last_week, features), start=1):
-        training.retrain(known, registry, QUICK_TRIALS, QUICK_ROUNDS, run=run)
-    return registry.history().select(*DECISION)
+def score_sales_with_trees(
+    spark: SparkSession, data_dir: str, *, trials: int = TRIALS, max_rounds: int = COMPARISON_ROUNDS, seed: int = 0
+) -> DataFrame:
+    """Every usable sale's fair price by the stored champion of `weekly_retrain`."""
+    inputs = Inputs(spark, data_dir)
+    registry = _retrained_twice(inputs, trials, max_rounds, seed)
+    return scoring.score_sales_with_trees(inputs.versions, registry, new_warehouse(spark))
+
+
+def explain_premium(
+    spark: SparkSession, data_dir: str, *, trials: int = TRIALS, max_rounds: int = COMPARISON_ROUNDS, seed: int = 0
+) -> DataFrame:
+    """What stickers, pattern and keychain add to every usable sale, by the stored champion of `weekly_retrain`."""
+    inputs = Inputs(spark, data_dir)
+    registry = _retrained_twice(inputs, trials, max_rounds, seed)
+    return scoring.explain_premiums(inputs.versions, registry, new_warehouse(spark))
+
+
+def score_listings_with_trees(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: TreeSettings = TreeSettings(),
+    max_rounds: int = SINGLE_FIT_ROUNDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Train and save the base-price trees, then load them to price every listing that has a reference price."""
+    inputs, model_folder = Inputs(spark, data_dir), new_folder(spark, "model")
+    training.train_listing_model(inputs.versions, model_folder, settings, max_rounds, seed)
+    return scoring.score_listings_with_trees(inputs.listings, inputs.versions, model_folder, new_warehouse(spark))
 
 
 def _multipliers(test: DataFrame, actual: str, model: linear.LinearModel | additive.AdditiveModel | None) -> DataFrame:
@@ -102,6 +206,11 @@ def _multipliers(test: DataFrame, actual: str, model: linear.LinearModel | addit
     return scored if model else scored.where("false")
 
 
-def _untuned_trees(split: TemporalSplit, *targets: str) -> dict[str, TreeFit]:
-    data = prepare_training_set(split.train)
-    return tuning.best_fits(tuning.run_trials(data, targets, [TreeSettings()], QUICK_ROUNDS))
+def _retrained_twice(inputs: Inputs, trials: int, max_rounds: int, seed: int) -> ModelRegistry:
+    features = inputs.materialized_features(*TRAINING_COLUMNS)
+    registry = ModelRegistry(inputs.spark, new_folder(inputs.spark, "registry"))
+    (newest,) = totals(features, "coalesce(max(unix_micros(sold_at)), 0)")
+    last_week = features.where(f"unix_micros(sold_at) <= {newest - _WEEK_MICROS}L")
+    for run, known in enumerate((last_week, features), start=1):
+        training.retrain(known, registry, trials, max_rounds, seed, run)
+    return registry

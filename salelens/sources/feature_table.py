@@ -3,12 +3,13 @@
 A change costs only its own rows, however large the table is. `compact` folds the changes into a new snapshot.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salelens.schemas import FEATURES, SALE_KEY, Schema
-from salelens.sources.table import Table
+from salelens.sources.table import Placement, Table
 
 # A row also records the version of the sale that it was built from. Of a deleted row, only the key counts.
 FEATURE_ROWS: Schema = {**FEATURES, "_ingested_at": "TIMESTAMP"}
@@ -22,17 +23,24 @@ class FeatureTable:
     spark: SparkSession
     path: str
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the returned frame."""
+    def exists(self) -> bool:
+        """Whether anything is stored."""
+        return bool(self._snapshots.loads() or self._changes.loads())
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they are now. Later writes don't affect the returned frame.
+
+        `narrow`, a filter by sale key, is applied to the stored files before they are merged.
+        """
         snapshots, changes = self._snapshots, self._changes
         if not changes.loads():
-            return snapshots.read_newest()
-        changed = changes.read()
+            return narrow(snapshots.read_newest())
+        changed = narrow(changes.read())
         recency = f"row_number() OVER (PARTITION BY {', '.join(SALE_KEY)} ORDER BY load DESC) AS recency"
         written = changed.selectExpr("*", recency).where("recency = 1 AND NOT _deleted").select(*FEATURE_ROWS)
         if not snapshots.loads():
             return written
-        return snapshots.read_newest().join(changed, list(SALE_KEY), "left_anti").unionByName(written)
+        return narrow(snapshots.read_newest()).join(changed, list(SALE_KEY), "left_anti").unionByName(written)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -49,8 +57,11 @@ class FeatureTable:
 
     @property
     def _snapshots(self) -> Table:
-        return Table(self.spark, f"{self.path}/snapshots", FEATURE_ROWS)
+        return self._table("snapshots", FEATURE_ROWS)
 
     @property
     def _changes(self) -> Table:
-        return Table(self.spark, f"{self.path}/changes-{self._snapshots.next_load()}", FEATURE_CHANGES)
+        return self._table(f"changes-{self._snapshots.next_load()}", FEATURE_CHANGES)
+
+    def _table(self, name: str, schema: Schema) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, order=SALE_KEY, placement=Placement.SORTED)

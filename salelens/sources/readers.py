@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salelens import schemas
+from salelens.functions.dates import SOLD_MONTH
+from salelens.sources.feature_table import FeatureTable
 from salelens.sources.table import newest_snapshot
 
 
@@ -13,9 +15,36 @@ def read_declared(spark: SparkSession, path: str, schema: schemas.Schema, file_f
     return rows.drop(*partition_columns) if partition_columns else rows
 
 
-def read_sale_versions(spark: SparkSession, path: str) -> DataFrame:
-    """The sales log: one row per delivery of a sale."""
-    return read_declared(spark, path, schemas.SALES)
+def read_sale_versions(
+    spark: SparkSession, path: str, first_month: int | None = None, last_month: int | None = None
+) -> DataFrame:
+    """The sales log: one row per delivery of a sale.
+
+    With a first or last month, such as 202603, only those partitions of a stored table are read. That gives the
+    months' current sales if the table is compacted. Otherwise, a sale that a correction moved out of them comes back.
+    """
+    stored = spark.read.schema(schemas.ddl(schemas.SALES)).parquet(path)
+    return in_months(stored, first_month, last_month).selectExpr(*schemas.SALES)
+
+
+def in_months(sales: DataFrame, first_month: int | None, last_month: int | None) -> DataFrame:
+    """The rows sold in a range of months, either end of which may be open; by the partition column if there is one."""
+    month = "sold_month" if "sold_month" in sales.columns else SOLD_MONTH
+    for sign, limit in ((">=", first_month), ("<=", last_month)):
+        if limit is not None:
+            sales = sales.where(f"{month} {sign} {limit:d}")
+    return sales
+
+
+def read_sales_or_features(spark: SparkSession, path: str) -> DataFrame:
+    """The stored feature table if the path holds one, and otherwise the sales log."""
+    table = FeatureTable(spark, path)
+    return table.read() if table.exists() else read_sale_versions(spark, path)
+
+
+def read_pattern_tiers(spark: SparkSession, path: str) -> DataFrame:
+    """Every entry ever made in the lookup of collectors' grades."""
+    return read_declared(spark, path, schemas.PATTERN_TIERS)
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,8 @@ class Placement(Enum):
     """How the rows of a load are dealt out to its files."""
 
     AS_COMPUTED = auto()
+    # As computed, but every file is sorted.
+    SORTED = auto()
     # For a table far smaller than the input that it is made from: few files instead of one per input task.
     GATHERED = auto()
     # Each partition goes to a few tasks, and a busy one is split further. Every file is sorted.
@@ -98,27 +100,29 @@ class Table:
         return load
 
     def append_loads(self, rows: DataFrame, load: str) -> None:
-        """Backfill several loads, numbered by the expression `load`: one pass over the rows, one append per load."""
+        """Store several loads in one pass, numbered by the expression `load`. A number that is taken is an error."""
         with self.folder.staging() as staged:
             self._write(rows, staged, {"load": load, **self.partitions})
             for name in self._subfolders(staged, _LOAD):
-                if not self.folder.has(name):
-                    self.folder.rename(f"{staged}/{name}", name)
+                self.folder.rename(f"{staged}/{name}", name)
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of the rows, matched by name and cast to its types."""
+        return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items()))
 
     def _read(self, folder: Folder, origin: Schema) -> DataFrame:
         schema = {**self.schema, **origin, **dict.fromkeys(self.partitions, "INT")}
         return self.spark.read.format(self.format).schema(ddl(schema)).load([folder.path] if folder.exists() else [])
 
     def _write(self, rows: DataFrame, name: str, partitions: Mapping[str, str]) -> None:
-        rows = rows.selectExpr(
-            *(f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.schema.items()),
-            *(f"{expression} AS {column}" for column, expression in partitions.items()),
-        )
+        rows = self.conformed(rows).selectExpr("*", *(f"{value} AS {column}" for column, value in partitions.items()))
         writer = self._placed(rows, [*partitions]).write.format(self.format).partitionBy(*partitions)
         writer.save(self.folder.entry(name))
 
     def _placed(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
         match self.placement:
+            case Placement.SORTED:
+                return rows.sortWithinPartitions(*partitions, *self.order)
             case Placement.GATHERED:
                 return rows.hint("rebalance")
             case Placement.SPREAD:

@@ -141,6 +141,58 @@ def test_compaction_keeps_the_current_sales_and_is_final(spark, awkward_dir, tmp
         tables.compact_sales(compacted, once)
 
 
+def test_a_second_backfill_adds_late_rows_and_doubles_none(spark, warehouse):
+    first = [version("a"), version("a"), version("april", _snapshot_date=date(2026, 4, 1))]
+    second = [version("a"), version("a"), version("late")]
+    for log, n_rows, n_loads in ((first, 3, 2), (second, 4, 3), (second, 4, 3)):
+        (month,) = tables.backfill_sales(frame(spark, log, SALES), warehouse).collect()
+        assert (month.n_rows, month.n_loads) == (n_rows, n_loads)
+    assert sorted(row.id for row in warehouse.sales.read().collect()) == ["a", "a", "april", "late"]
+
+
+def test_features_miss_no_sale_after_two_compactions(spark, warehouse, tmp_path):
+    def compact_and_swap(name: str) -> None:
+        compacted = Warehouse(spark, str(tmp_path / name))
+        tables.compact_sales(readers.read_sale_versions(spark, warehouse.sales.path), compacted)
+        Path(warehouse.sales.path).rename(tmp_path / name / "replaced")
+        Path(compacted.sales.path).rename(warehouse.sales.path)
+
+    warehouse.sales.append(frame(spark, [version("a")], SALES))
+    compact_and_swap("first")
+    features.write_features(warehouse)
+    ingest.ingest_responses(frame(spark, [response(1, [record({"id": "b"})])], RESPONSES), warehouse)
+    compact_and_swap("second")
+    changes = features.refresh_features(frame(spark, [response(2, [record({"id": "c"})])], RESPONSES), warehouse)
+    assert sorted((row.id, row.action) for row in changes.collect()) == [("b", "insert"), ("c", "insert")]
+    assert sorted(row.id for row in warehouse.features.read().collect()) == ["a", "b", "c"]
+
+
+def test_a_sale_is_only_in_the_month_of_its_current_version(spark, warehouse):
+    corrected = {"_ingested_at": at("2026-06-01")}
+    log = [version("out"), version("out", sold_at=at("2026-02-28T23:59:59"), **corrected)]
+    log += [version("in", sold_at=at("2026-04-01")), version("in", sold_at=at("2026-03-01"), **corrected)]
+    tables.compact_sales(frame(spark, log, SALES), warehouse)
+    for months, ids in {(202603, 202604): ["in"], (None, 202602): ["out"], (202603, 202602): []}.items():
+        assert [row.id for row in tables.sales_in_months(warehouse, *months).collect()] == ids
+    warehouse.sales.append(frame(spark, log, SALES))
+    with pytest.raises(ValueError, match="not compacted"):
+        tables.sales_in_months(warehouse)
+
+
+def test_replay_recovers_sound_neighbours_once_even_after_a_stop(spark, warehouse):
+    warehouse.sales.append(frame(spark, [version("older"), version("newer", _ingested_at=at("2026-08-01"))], SALES))
+    sound = [record({"id": sale_id, "price": 9}) for sale_id in ("older", "newer", "new", "new")]
+    rejected = [*sound, record({"id": "bad", "price": None}), record({"id": "unpriced", "reference": {}})]
+    responses = frame(spark, [response(1, rejected), response(2, [record()]), response(3, body="[")], RESPONSES)
+    ingest.ingest_responses(responses, warehouse)
+    with stopping_at("source=replay"):
+        ingest.replay_quarantine(responses, warehouse)
+    for _ in range(2):
+        report = ingest.replay_quarantine(responses, warehouse).select("id", "n_recovered", "price", "action")
+        assert sorted(report.collect()) == [("new", 2, 9, "inserted"), ("newer", 1, 1500, "kept"), ("older", 1, 9, "updated")]
+    assert warehouse.quarantine.read().count() == 2
+
+
 def test_a_later_listing_snapshot_leaves_earlier_ones_untouched(spark, warehouse):
     tables.append_listings(frame(spark, [listing("a", stickers=None)], LISTINGS), warehouse)
     before = stored_files(warehouse.root)

@@ -5,15 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from salelens.operators import feed, feed_audit, frames
-from salelens.operators.features import current_features
+from salelens.jobs.features import write_features
+from salelens.operators import feed, feed_audit, frames, key_filter
+from salelens.operators.features import current_features, usable_sales
+from salelens.operators.key_filter import SaleFilter
 from salelens.operators.versions import current_sales, touched_sales, version_churn
 from salelens.plans import profiling, sales, scoring
 from salelens.plans.inputs import Inputs
 from salelens.schemas import RESPONSES, SALE_KEY, SALES
 from salelens.sources import scratch
-from salelens.sources.readers import read_declared
+from salelens.sources.readers import read_declared, read_sales_or_features
 from tests.comparison import assert_same_rows
+from tests.samples import frame, version
 
 
 @pytest.fixture
@@ -72,17 +75,64 @@ def test_a_side_is_only_broadcast_under_the_limit(spark, capsys, monkeypatch, li
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
 
 
-@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_only_few_touched_sales_are_picked_before_the_shuffle(spark, small_dir, explain, monkeypatch, limit, join):
+def shuffled_rows(rows) -> int:
+    """Run a query and count the rows that its exchanges wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.mark.parametrize("limit", [2**20, 0])
+def test_untouched_history_is_not_shuffled(spark, monkeypatch, limit):
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", limit)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    log = Inputs(session, small_dir).versions
+    batch = frame(session, [version(str(n), price=1600) for n in range(20)], SALES)
+    counts = []
+    for n_stored in (100, 10_000):
+        log = frame(session, [version(str(n)) for n in range(n_stored)], SALES).union(batch)
+        touched = touched_sales(log, SaleFilter(batch), SALES)
+        counts.append(shuffled_rows(touched))
+        assert_same_rows(touched, batch)
+    assert 0 < counts[0] == counts[1]
+
+
+def test_sales_that_slip_through_a_full_bloom_filter_are_dropped(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(key_filter, "BLOOM_WORDS", 1)
+    log = Inputs(spark, small_dir).versions
     deliveries = log.where("price > 5000")
-    touched = touched_sales(log, deliveries, SALES)
-    steps = operators(explain(touched))
-    assert (steps.index(join) < steps.index("SortAggregate")) == bool(limit)
-    assert_same_rows(touched, current_sales(log).join(deliveries, list(SALE_KEY), "left_semi").select(*SALES))
+    expected = current_sales(log).join(deliveries, list(SALE_KEY), "left_semi").select(*SALES)
+    assert_same_rows(touched_sales(log, SaleFilter(deliveries), SALES), expected)
+
+
+def test_the_touched_items_reach_the_scan(spark, small_dir, explain):
+    touched = SaleFilter(frame(spark, [version(market_hash_name=name) for name in "AB"], SALES))
+    assert "In(market_hash_name, [A,B])" in explain(touched.roughly(Inputs(spark, small_dir).versions))
+
+
+def test_a_month_range_is_a_partition_filter_without_a_shuffle(spark, small_dir, explain):
+    plan = explain(sales.sales_month_range(spark, small_dir))
+    assert re.search(r"PartitionFilters: .*sold_month#\d+ >= 202603.*sold_month#\d+ <= 202605", plan)
+    assert "Exchange" not in operators(plan)
+
+
+def test_stored_features_are_read_by_column_without_a_shuffle(spark, small_dir, warehouse, explain):
+    log = Inputs(spark, small_dir).versions
+    write_features(warehouse, log)
+    columns = ["rarity", "target_b"]
+    stored = usable_sales(read_sales_or_features(spark, warehouse.path("features")), columns)
+    for rows in (stored, scratch.staged(warehouse.features.read()).select(*columns)):
+        plan = explain(rows)
+        assert "ReadSchema: struct<rarity:smallint,target_b:double>" in plan and "Exchange" not in operators(plan)
+    assert_same_rows(stored, usable_sales(log, columns))
 
 
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):

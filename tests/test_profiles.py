@@ -7,6 +7,7 @@ import pytest
 
 from salelens.operators import binning, feature_profile, pattern_tiers, price_profile
 from salelens.plans import premiums, profiling, sales, scoring, splits
+from salelens.schemas import PATTERN_TIERS, ddl
 from tests.comparison import records, run_sql
 
 
@@ -101,21 +102,21 @@ def test_sketched_model_errors(spark, awkward_dir):
 def test_pattern_tiers_come_from_scores_and_from_clear_price_evidence(spark):
     chance = np.random.default_rng(4)
 
-    def sold(finish, seed, times=1, premium=0.0, blue=0.0, fade=0.0, side="train"):
-        return [(side, 7, finish, seed, blue, fade, finish / 10 + chance.normal(premium, 0.1)) for _ in range(times)]
+    def sold(finish, seed, times=1, premium=0.0, blue=0.0, fade=0.0, role="fit"):
+        return [(role, 7, finish, seed, blue, fade, finish / 10 + chance.normal(premium, 0.1)) for _ in range(times)]
 
     ordinary = [sale for finish in range(10) for seed in range(100) for sale in sold(finish, seed, times=5)]
-    scored = sold(0, 661, blue=85.0) + sold(1, 661) + sold(0, 387, blue=55.0, side="test") + sold(0, 412, fade=96.5)
+    scored = sold(0, 661, blue=85.0) + sold(1, 661) + sold(0, 387, blue=55.0, role="test") + sold(0, 412, fade=96.5)
     dear_on_one_finish = sold(1, 555, 25, premium=0.5) + sold(2, 555, 25, premium=-0.5)
     dear_everywhere = [sale for finish in range(10) for sale in sold(finish, 777, times=3, premium=0.3)]
-    unproven = sold(3, 900, times=4, premium=1.0) + sold(3, 888, times=50, premium=1.0, side="test")
+    unproven = sold(3, 900, times=4, premium=1.0) + sold(3, 888, times=50, premium=1.0, role="validation")
     rows = ordinary + scored + dear_on_one_finish + dear_everywhere + unproven
 
-    evidence = spark.createDataFrame(pd.DataFrame(rows, columns=["side", *pattern_tiers.EVIDENCE_COLUMNS]))
+    evidence = spark.createDataFrame(pd.DataFrame(rows, columns=["role", *pattern_tiers.EVIDENCE_COLUMNS]))
     tiers = pattern_tiers.learn_pattern_tiers(evidence)
     tiered = pattern_tiers.with_pattern_tier(evidence.select(*pattern_tiers.PATTERN_KEY), tiers).collect()
     assert len(tiered) == len(rows)
-    assert {row[1:] for row in tiered if row.pattern_tier != "common"} == {
+    assert {row[1:] for row in tiered if row.pattern_tier != "none"} == {
         (0, 661, "blue_gem_1"),
         (0, 387, "blue_gem_2"),
         (0, 412, "fade_2"),
@@ -124,10 +125,19 @@ def test_pattern_tiers_come_from_scores_and_from_clear_price_evidence(spark):
     }
 
 
+def test_a_patterns_newest_grade_goes_before_that_of_its_finish(spark):
+    entries = [(1, 7, 44, 0, "old"), (2, 7, 44, 0, "\xa0Gem-1 "), (3, 7, 44, 0, " "), (4, 7, 44, None, "phase-2")]
+    entries += [(5, 7, 44, 5, "None"), (6, 7, 45, 1, "É")]
+    grades = pattern_tiers.current_grades(spark.createDataFrame(entries, ddl(PATTERN_TIERS)))
+    expected = {(7, 44, 0, "gem-1"), (7, 44, 1, "phase-2"), (7, 44, 5, "none"), (7, 45, 1, "é"), (7, 45, 0, "none")}
+    patterns = spark.createDataFrame([row[:3] for row in expected], list(pattern_tiers.PATTERN_KEY))
+    assert sorted(pattern_tiers.with_pattern_tier(patterns, grades).collect()) == sorted(expected)
+
+
 def test_pattern_tiers_predict_the_premium_of_later_sales(spark, medium_dir):
-    tiered = premiums.pattern_tier_lookup(spark, medium_dir).toArrow().to_pandas()
+    tiered = premiums.learned_pattern_tiers(spark, medium_dir).toArrow().to_pandas()
     targets = run_sql("log_targets", medium_dir).to_pandas()
     assert len(tiered) == len(targets)
     later = tiered.merge(targets).query("side == 'test'")
-    premium = later.groupby(later["pattern_tier"] != "common")["target_c"].mean()
+    premium = later.groupby(later["pattern_tier"] != "none")["target_c"].mean()
     assert premium[True] > premium[False] + 0.2

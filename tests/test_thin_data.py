@@ -38,5 +38,21 @@ def test_without_a_champion_the_newest_of_equal_challengers_is_promoted(spark, t
 
 def test_a_history_of_less_than_a_week_has_only_the_second_retraining(spark, tmp_path):
     sold = [version(str(n), sold_at=at("2026-01-01", hours=n)) for n in range(20)]
-    (decision,) = training.weekly_retrain(spark, write_data_folder(tmp_path, {"sale_versions": sold})).collect()
+    folder = write_data_folder(tmp_path, {"sale_versions": sold})
+    (decision,) = training.weekly_retrain(spark, folder, max_rounds=2).collect()
     assert (decision.run, decision.n_train, decision.promoted, decision.champion_run) == (2, 16, True, 2)
+
+
+def test_the_first_retraining_sees_sales_up_to_exactly_a_week_before_the_newest(spark, tmp_path):
+    times = [at("2026-01-01", hours=-n) for n in range(10)] + [at("2026-01-01", microseconds=1), at("2026-01-08")]
+    folder = write_data_folder(tmp_path, {"sale_versions": [version(str(time), sold_at=time) for time in times]})
+    decisions = training.weekly_retrain(spark, folder, trials=1, max_rounds=1)
+    assert sorted((row.run, row.n_train + row.n_test) for row in decisions.collect()) == [(1, 10), (2, 12)]
+
+
+def test_a_model_whose_inputs_are_all_constant_predicts_the_mean(spark, tmp_path):
+    sold = [version(str(n), sold_at=at("2026-01-01", hours=n), price=1000 + 50 * n) for n in range(20)]
+    folder = write_data_folder(tmp_path, {"sale_versions": sold})
+    found = training.select_model_inputs(spark, folder, max_rounds=2).collect()
+    assert [row.input_set for row in found if row.is_best] == ["all"]
+    assert all(row.inputs == "" and row.test_rmse == pytest.approx(row.mean_rmse) for row in found)

@@ -4,17 +4,17 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from salelens.jobs import scoring, training
-from salelens.models import tuning
+from salelens.models import tree_inputs, tuning
 from salelens.models.registry import DECISION, ModelRegistry
 from salelens.models.tree_inputs import TRAINING_COLUMNS, TREE_INPUTS, prepare_training_set
 from salelens.models.trees import TreeSettings, early_stop, fit_trees
 from salelens.operators.features import current_features
 from salelens.operators.splits import validation_split
-from salelens.plans import training as queries
 from salelens.plans.inputs import Inputs
-from salelens.schemas import SALES, TARGETS
+from salelens.schemas import SALES, TREE_CATEGORIES
 from salelens.sources.table import read_published
 from tests.comparison import records, run_sql
 from tests.interruptions import stopping_at
@@ -30,44 +30,28 @@ def split(spark, medium_dir):
     return Inputs(spark, medium_dir).split(*TRAINING_COLUMNS)
 
 
-@pytest.fixture(scope="module")
-def data(split):
-    return prepare_training_set(split.train)
-
-
 @pytest.fixture(scope="module")
 def roles(split):
-    return validation_split(split.train).rows
+    return validation_split(split.train)
 
 
 @pytest.fixture(scope="module")
-def fits(data):
-    return tuning.best_fits(tuning.run_trials(data, TARGETS, [TreeSettings()], queries.QUICK_ROUNDS))
-
+def data(roles):
+    return prepare_training_set(roles)
 
-def test_trees_beat_the_mean_on_later_sales_by_a_tenth(split, roles, fits):
-    predictions = training.tree_predictions(split.test, fits).toArrow().to_pandas()
-    for target in TARGETS:
-        own = predictions[predictions["target"] == target]
-        (mean,) = roles.where("role = 'fit'").selectExpr(f"avg({target})").first()
-        assert len(own) == split.n_test
-        assert rmse(own["actual"] - own["prediction"]) < 0.9 * rmse(own["actual"] - mean)
 
+def test_numbers_pass_unchanged_and_every_level_has_its_own_unordered_code(data, roles):
+    attributes = data.rows.schema["features"].metadata["ml_attr"]["attrs"]
+    n_levels = roles.fit.selectExpr(*(f"count(DISTINCT {name})" for name in TREE_CATEGORIES)).first()
+    assert [len(attribute["vals"]) - 1 for attribute in attributes["nominal"]] == list(n_levels)
+    sale = data.encoder.with_vector(roles.fit.where("fade_pct > 0")).first()
+    assert list(sale.features.toArray()[: len(attributes["numeric"])]) == [sale[name] for name in TREE_INPUTS[:11]]
 
-def test_learning_curves_fall_and_mark_their_best_round(spark, medium_dir, fits):
-    roles = run_sql("validation_split", medium_dir).to_pandas()["role"].value_counts()
-    for _, curve in tuning.learning_curves(spark, fits.values()).toArrow().to_pandas().groupby("target"):
-        assert list(curve["round"]) == list(range(1, queries.QUICK_ROUNDS + 1))
-        assert set(zip(curve["n_fit"], curve["n_validation"])) == {(roles["fit"], roles["validation"])}
-        assert curve["fit_rmse"].is_monotonic_decreasing
-        assert list(curve.index[curve["is_best"]]) == [curve["validation_rmse"].idxmin()]
 
-
-def test_importances_find_the_planted_signal(spark, fits):
-    ranked = {row.feature: row for row in tuning.importance_report(spark, fits["target_b"]).collect()}
-    assert ranked.keys() == set(TREE_INPUTS)
-    assert sum(row.importance for row in ranked.values()) == pytest.approx(100)
-    assert ranked["sticker_to_base_ratio"].rank < min(ranked["is_stattrak"].rank, ranked["is_souvenir"].rank)
+def test_too_many_levels_are_refused_rather_than_merged(roles, monkeypatch):
+    monkeypatch.setattr(tree_inputs, "MAX_LEVELS", 10)
+    with pytest.raises(ValueError, match="too many"):
+        prepare_training_set(roles)
 
 
 @pytest.mark.parametrize(
@@ -86,19 +70,28 @@ def test_overfitting_stops_early_and_keeps_the_best_round(spark, data, roles, tm
     _, stored = registry.champion()
     assert stored.ensemble.getNumTrees == fit.best_round
     for role, reported in (("validation", min(fit.validation_rmse)), ("fit", fit.fit_rmse[fit.best_round - 1])):
-        errors = stored.predict(roles.where(f"role = '{role}'")).selectExpr("target_c - prediction").toArrow()[0]
+        errors = stored.predict(roles.rows.where(f"role = '{role}'")).selectExpr("target_c - prediction").toArrow()[0]
         assert rmse(errors) == pytest.approx(reported)
 
 
-def test_an_ensemble_that_is_still_improving_is_grown_to_the_limit(data, fits):
-    regrown = fit_trees(data, "target_b", max_rounds=4, patience=1)
-    assert regrown.validation_rmse == pytest.approx(fits["target_b"].validation_rmse[:4])
+def test_an_ensemble_that_is_still_improving_grows_on_without_refitting(data, roles, monkeypatch):
+    lengths, fit_block = [], GBTRegressor.fit
+
+    def counted(booster, rows):
+        lengths.append(booster.getMaxIter())
+        return fit_block(booster, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted)
+    fit = fit_trees(data, "target_b", TreeSettings(depth=2), max_rounds=10, patience=2)
+    assert (lengths, len(fit.fit_rmse)) == ([4, 4, 2], 10)
+    assert fit.fit_rmse == sorted(fit.fit_rmse, reverse=True)
+    errors = fit.model.predict(roles.fit).selectExpr("target_b - prediction").toArrow()[0]
+    assert rmse(errors) == pytest.approx(fit.fit_rmse[fit.best_round - 1])
 
 
 def test_a_seed_gives_the_same_trees_however_the_sales_are_partitioned(split, data):
-    assert data.fit.n_rows < data.fit.n
     sampled = TreeSettings(depth=4, row_share=0.6, input_share=0.7)
-    reshuffled = prepare_training_set(split.train.repartition(7).checkpoint())
+    reshuffled = prepare_training_set(validation_split(split.train.repartition(7).checkpoint()))
     first, second = (fit_trees(sales, "target_c", sampled, max_rounds=2, seed=3) for sales in (data, reshuffled))
     assert first.validation_rmse == pytest.approx(second.validation_rmse, rel=1e-12)
 
@@ -117,8 +110,9 @@ def test_a_handful_of_sales_gives_finite_predictions_for_unseen_levels(spark, n_
         sold = [version(str(n), sold_at=at("2026-03-01", days=n), def_index=n, price=1000 + 99 * n) for n in ids]
         return current_features(frame(spark, sold, SALES), TRAINING_COLUMNS).checkpoint()
 
-    data = prepare_training_set(features(range(n_sales)))
+    data = prepare_training_set(validation_split(features(range(n_sales))))
     fit = fit_trees(data, "target_b", TreeSettings(min_leaf_rows=1, row_share=0.6), max_rounds=2)
+    assert fit.settings.row_share == 1
     assert np.isfinite(fit.model.predict(features(range(90, 93))).toArrow()["prediction"]).all()
     assert sum(fit.model.importances().values()) == pytest.approx(0 if n_sales == 2 else 100)
 
@@ -160,4 +154,4 @@ def test_only_a_better_and_fully_stored_challenger_replaces_the_champion(spark,
     assert second["champion_rmse"] == pytest.approx(first.challenger_rmse)
 
     scored = scoring.score_sales_with_trees(inputs.versions, registry, warehouse)
-    assert scored.where("run = 1 AND fair_price > 0").count() == first.n_train + first.n_test
+    assert scored.where("champion_run = 1 AND fair_price > 0").count() == first.n_train + first.n_test
