@@ -96,12 +96,13 @@ def each(values: pa.Array | pa.ChunkedArray) -> Iterator:
     return (value.as_py() for value in values)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into parts with about `n_bytes` in a text column, to bound the memory of working on one."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = 2 * 2**20) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into parts with about `n_bytes` in a text column, to bound the working memory."""
     for batch in batches:
         part = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // n_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def _version() -> Column:
