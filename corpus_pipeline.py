@@ -7,6 +7,8 @@ All stages but the last return exactly the columns that they were given, whateve
 texts, ties and repeated rows are handled as each operator describes, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from salelens.llm.queries import read_table, training_labels
 from salelens.llm.simhash import drop_near_duplicates
 from salelens.llm.tokenization import round_trip
 from salelens.llm.toxicity.scoring import drop_toxic, train_toxicity_model
+from salelens.session import build_session
 from salelens.sources.scratch import staged
 
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    given = parser.parse_args()
+    run(build_session(), given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
