@@ -73,7 +73,7 @@ class Option(NamedTuple):
 
     flag: str
     help: str
-    open: Callable[[SparkSession, str], Any] | None = None
+    open: Callable[..., Any] | None = None
     type: Callable[[str], Any] = str
     nargs: str | None = None
     choices: Sequence[str] | None = None
@@ -113,6 +113,7 @@ OPTIONS = {
     "inputs": Option("--data", "data folder with the input tables", Inputs),
     "query": Option("--name", "one of: %(choices)s", choices=tuple(catalogue.QUERIES)),
 }
+_SALES_OPTIONS = {"versions", "sales"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -141,6 +142,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
             )
+    if "report_folder" in parameters and _SALES_OPTIONS & parameters.keys():
+        command.add_argument("--months", type=int, nargs=2, metavar="YYYYMM", help="first and last sale month to read")
     if "landing" in parameters:
         command.add_argument("--files-per-batch", type=int, metavar="FILES", help="limit on the files in one batch")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; 0 saves the work")
@@ -150,12 +153,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. The exit status is 1 if a check of the data fails."""
     given = vars(build_parser().parse_args(argv))
     job, rows_to_show = COMMANDS[given.pop("command")], given.pop("show")
-    files_per_batch = given.pop("files_per_batch", None)
+    files_per_batch, months = given.pop("files_per_batch", None), given.pop("months", None) or ()
     logging.basicConfig(format="%(message)s")
     logging.getLogger("salelens").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session()
-    opened = {name: OPTIONS[name].open(spark, value) for name, value in given.items() if OPTIONS[name].open}
+    opened = {
+        name: OPTIONS[name].open(spark, location, *(months if name in _SALES_OPTIONS else ()))
+        for name, location in given.items()
+        if OPTIONS[name].open
+    }
     if files_per_batch:
         opened["landing"] = replace(opened["landing"], files_per_batch=files_per_batch)
     try:

@@ -94,6 +94,7 @@ def feature_changes(sales: DataFrame, threshold: float = APEX_THRESHOLD) -> Data
 def describe_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that `feature_changes` make to a feature table, with the old and new targets.
 
+    `before` needs to hold only the changed sales.
     A change counts as an update only if it comes from a later version, and deleting an absent row is no change.
     """
     values = f"struct(_ingested_at, sold_at, {', '.join(TARGETS)})"

@@ -36,10 +36,14 @@ def in_months(sales: DataFrame, first_month: int | None, last_month: int | None)
     return sales
 
 
-def read_sales_or_features(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_or_features(
+    spark: SparkSession, path: str, first_month: int | None = None, last_month: int | None = None
+) -> DataFrame:
     """The stored feature table if the path holds one, and otherwise the sales log."""
     table = FeatureTable(spark, path)
-    return table.read() if table.exists() else read_sale_versions(spark, path)
+    if table.exists():
+        return in_months(table.read(), first_month, last_month)
+    return read_sale_versions(spark, path, first_month, last_month)
 
 
 def read_pattern_tiers(spark: SparkSession, path: str) -> DataFrame:

@@ -78,6 +78,7 @@ def stream_daily_premium(
         reduced.append(current_sales(versions, _COUNTED), batch)
         adding.processAllAvailable()
 
+    # A stream can only start on a folder that exists.
     reduced.folder.touch("_created")
     replacements = _replacements(Landing(spark, reduced.path).stream(_COUNTED))
     adder = replacements.writeStream.outputMode("update").foreachBatch(add).trigger(processingTime="100 milliseconds")

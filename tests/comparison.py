@@ -22,12 +22,17 @@ def records(rows: DataFrame) -> list[dict]:
 @cache
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of the named SQL on a data folder."""
+    return run_statement(statement(name), data_dir)
+
+
+def run_statement(sql: str, data_dir: str) -> pa.Table:
+    """The result of SQL text on a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return pa.table(connection.sql(statement(name)))
+        return pa.table(connection.sql(sql))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, as_json: Collection[str] = ()):

@@ -23,15 +23,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
     """About 900 sales."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
+def medium_dir(data_root) -> str:
     """About 9,000 sales: enough for the models to find the signal."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

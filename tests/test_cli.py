@@ -9,7 +9,7 @@ from salelens import cli
 from salelens.schemas import SALES
 from salelens.sources.table import read_published
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import ABSENT, NAME, frame, record, response, version
+from tests.samples import ABSENT, NAME, at, frame, record, response, version
 
 
 def write_responses(path, *sent) -> str:
@@ -57,3 +57,10 @@ def test_a_stream_takes_the_given_number_of_files_per_batch(spark, tmp_path, war
     assert cli.main(["stream-daily-premium", *locations, "--files-per-batch", "2", "--show", "0"]) == 0
     snapshots = spark.read.parquet(warehouse.path("daily_premium/sums"))
     assert sorted((row.load, row.n) for row in snapshots.collect()) == [(0, 2), (1, 3)]
+
+
+def test_a_report_can_be_limited_to_some_months(spark, tmp_path, warehouse):
+    warehouse.sales.append(frame(spark, [version(str(n), sold_at=at(f"2026-0{n}-01")) for n in range(1, 5)], SALES))
+    locations = ["--sales", warehouse.sales.path, "--reports", str(tmp_path)]
+    assert cli.main(["sql", *locations, "--months", "202602", "202603", "--text", "SELECT id FROM sales"]) == 0
+    assert sorted(read_published(spark, f"{tmp_path}/sql_result").collect()) == [("2",), ("3",)]
