@@ -28,7 +28,7 @@ def text_bytes() -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id`, `version` and a `text` that is never null, so that no other column can clash with a working one."""
+    """Only `doc_id`, `version` and a `text` that is never null, so that no column can clash with a working one."""
     return docs.select(F.col("doc_id").cast("long"), _version().alias("version"), text_or_empty().alias("text"))
 
 
@@ -57,7 +57,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a step that drops rows or changes `text`, and return exactly the columns of `docs`, clashing ones intact."""
+    """Apply a step that drops rows or changes `text`, and return just the columns of `docs`, clashing ones intact."""
     narrow = docs.select("doc_id", "text", F.struct("*").alias("original"))
     return step(narrow).select(F.col("original").withField("text", F.col("text")).alias("result")).select("result.*")
 

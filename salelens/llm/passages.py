@@ -72,7 +72,7 @@ def remove_matches(docs: DataFrame, units: Units, window: int, match: Matcher, c
 
     @F.arrow_udf(from_arrow_type(_REMOVAL))
     def remove_spans(contents: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((_removal(units, *text) for text in zip(each(contents), each(spans))), _REMOVAL, size=len(spans))
+        return pa.array([_removal(units, *text) for text in zip(each(contents), each(spans))], _REMOVAL)
 
     findings = marks.withColumnRenamed("source", "version")
     return with_findings(
@@ -124,7 +124,8 @@ class _Search:
                 owners = batch.select(_TEXT).take(np.repeat(np.arange(len(cuts)), [cut.shape[1] for cut in cuts]))
                 yield pa.record_batch([*owners.columns, *np.hstack(cuts)], [*_TEXT, "start", "length", *_PASSAGE])
 
-        return texts.mapInArrow(cut_passages, f"{_text_schema(texts)}, start long, length long, anchor long, digest long")
+        schema = f"{_text_schema(texts)}, start long, length long, anchor long, digest long"
+        return texts.mapInArrow(cut_passages, schema)
 
     def _witnesses(self, texts: DataFrame, shared: DataFrame) -> DataFrame:
         """The first and the last copy of each passage as texts, whose `source` says which passage they stand for."""

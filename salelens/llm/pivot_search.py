@@ -63,7 +63,7 @@ def pivot_distances(fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _search(nodes: np.ndarray, fingerprints: np.ndarray, masks: np.ndarray, max_distance: int) -> Forest:
-    """Sort each bucket by its first coordinate, and compare each member with the next ones while that stays in reach."""
+    """Sort each bucket by its first coordinate, and compare each member with the next while that stays in reach."""
     fingerprints, masks = fingerprints.view(np.uint64), masks.view(np.uint64)
     table, masked = pivot_distances(fingerprints), fingerprints & masks
     order = np.lexsort((table[:, 0], masked, masks))

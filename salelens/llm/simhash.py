@@ -20,7 +20,7 @@ _SHINGLES_AT_ONCE = 2**16 - 1
 
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
-    """The fingerprint of a UTF-8 text, as a signed integer: each bit is set if over half of the shingles' hashes have it."""
+    """A UTF-8 text's fingerprint, as a signed integer: it has the bits that over half of the shingles' hashes have."""
     words = text.lower().split()
     size = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(size))))

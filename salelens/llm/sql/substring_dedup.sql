@@ -8,7 +8,9 @@ runs AS (
     FROM words
 ),
 starts AS (SELECT *, len(run) = 50 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats FROM runs),
-judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS gone FROM starts)
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS gone FROM starts
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id)

@@ -1 +1 @@
-"""Toxicity by weak supervision: lexicons and patterns vote, a label model weighs them, and a classifier learns from that."""
+"""Toxicity by weak supervision: lexicons and patterns vote, a label model weighs them, a classifier learns from it."""

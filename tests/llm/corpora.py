@@ -26,7 +26,8 @@ def prose(seed: int, n_words: int) -> str:
 def frame(spark: SparkSession, docs: Iterable[Document]) -> DataFrame:
     """The documents, spread over a few partitions."""
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, doc)) for doc in docs], schema)).repartition(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, doc)) for doc in docs], schema)
+    return spark.createDataFrame(table).repartition(3)
 
 
 def with_clashing_columns(docs: DataFrame, *results: str) -> DataFrame:
@@ -48,7 +49,7 @@ def rows(result: DataFrame, *columns: str) -> Counter:
     return Counter(_frozen(row) for row in (result.select(*columns) if columns else result).collect())
 
 
-def stored_documents(data_dir: str, table: str = "documents") -> list[Document]:
+def stored_rows(data_dir: str, table: str = "documents") -> list[Document]:
     """The first two columns of a stored table."""
     stored = pq.read_table(f"{data_dir}/{table}.parquet")
     return list(zip(stored[0].to_pylist(), stored[1].to_pylist()))

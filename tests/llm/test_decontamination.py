@@ -7,7 +7,7 @@ import pytest
 from salelens.llm import queries
 from salelens.llm.decontamination import find_contamination
 from salelens.operators import frames
-from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_documents, with_clashing_columns
+from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_rows, with_clashing_columns
 
 RESULTS = ("doc_id", "n_words", "n_hit", "hit_words", "item_ids", "contaminated")
 
@@ -31,7 +31,8 @@ def brute_force(docs, items, window=10) -> Counter:
                 if doc[at : at + length] in windows:
                     hit.update(range(at, at + length))
                     quoted |= windows[doc[at : at + length]]
-        results[doc_id, len(doc), len(hit), tuple(sorted(hit)), tuple(sorted(map(str, quoted - {None}))), bool(hit)] += 1
+        item_ids = tuple(sorted(map(str, quoted - {None})))
+        results[doc_id, len(doc), len(hit), tuple(sorted(hit)), item_ids, bool(hit)] += 1
     return results
 
 
@@ -77,7 +78,7 @@ def test_empty_tables(spark):
 
 
 def test_query(spark, medium_dir):
-    found = brute_force(stored_documents(medium_dir), stored_documents(medium_dir, "benchmark"))
+    found = brute_force(stored_rows(medium_dir), stored_rows(medium_dir, "benchmark"))
     expected = Counter((*row[:3], len(row[4]), sha256(",".join(row[4])), row[5]) for row in found)
     assert any(row[-1] for row in expected)
     assert rows(queries.benchmark_decontamination(spark, medium_dir)) == expected

@@ -6,7 +6,7 @@ import pytest
 from salelens.llm import queries
 from salelens.llm.license_expressions import MalformedExpression, evaluate
 from salelens.llm.license_scan import BASE_PHRASES, NOTICE_PHRASES, LicenseScanner, scan_licenses
-from tests.llm.corpora import assert_columns_survive, frame, prose, rows, stored_documents, with_clashing_columns
+from tests.llm.corpora import assert_columns_survive, frame, prose, rows, stored_rows, with_clashing_columns
 
 # The notices and tags in this file are made up for the tests; they don't license anything.
 SCANNER = LicenseScanner(BASE_PHRASES, NOTICE_PHRASES)
@@ -15,7 +15,7 @@ SCANNER = LicenseScanner(BASE_PHRASES, NOTICE_PHRASES)
 def brute_force(text) -> tuple[int, tuple]:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     phrases = [(phrase.split(), label) for phrase, label in BASE_PHRASES.items()]
-    places = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    places = [(at, label) for at in range(len(words)) for part, label in phrases if words[at : at + len(part)] == part]
     return len(words), tuple(places)
 
 
@@ -76,11 +76,12 @@ def test_odd_rows_long_texts_and_no_rows(spark):
 
 
 def test_query(spark, medium_dir):
-    texts = dict(stored_documents(medium_dir))
+    texts = dict(stored_rows(medium_dir))
     result = queries.license_scan(spark, medium_dir).collect()
     assert len(result) == len(texts) and any(row.n_base for row in result)
     for row in result:
         n_words, places = brute_force(texts[row.doc_id])
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1

@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 from salelens.llm import queries
 from salelens.llm.line_dedup import drop_common_lines
-from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_documents, with_clashing_columns
+from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_rows, with_clashing_columns
 
 RESULTS = ("doc_id", "n_lines", "n_dropped", "kept_text")
 FOOTER = "Subscribe to our newsletter for more of the same"
@@ -46,7 +46,8 @@ def test_a_common_line_stays_only_in_the_last_document(spark):
 def test_thresholds_count_code_points_and_documents(spark):
     just_long, too_short, too_rare = "😀" * 40, "é" * 39, "r" * 50
     docs = [(n, "\n".join([just_long, too_short, ("É" if n % 2 else "é") * 45, *[too_rare] * n])) for n in range(5)]
-    assert set(rows(drop_common_lines(frame(spark, docs)), "doc_id", "n_dropped")) == {(n, int(n < 4)) for n in range(5)}
+    result = drop_common_lines(frame(spark, docs))
+    assert set(rows(result, "doc_id", "n_dropped")) == {(n, int(n < 4)) for n in range(5)}
 
 
 def test_odd_rows_hot_lines_and_long_texts(spark):
@@ -63,5 +64,5 @@ def test_no_documents(spark):
 
 
 def test_query(spark, medium_dir):
-    expected = Counter((*row[:3], sha256(row[3])) for row in brute_force(stored_documents(medium_dir)))
+    expected = Counter((*row[:3], sha256(row[3])) for row in brute_force(stored_rows(medium_dir)))
     assert rows(queries.line_dedup(spark, medium_dir)) == expected

@@ -11,7 +11,7 @@ from salelens.llm.run_length_index import RunLengthIndex
 from salelens.llm.substring_dedup import MAX_BROADCAST_TEXT_BYTES, remove_repeated_words
 from salelens.llm.suffix_array_dedup import remove_repeated_bytes
 from salelens.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_documents, with_clashing_columns
+from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_rows, with_clashing_columns
 
 BYTE_RESULTS = ("doc_id", "n_bytes", "n_removed", "removed", "kept_bytes")
 WORD_RESULTS = ("doc_id", "n_words", "n_removed", "removed", "kept_text")
@@ -71,8 +71,9 @@ def test_run_length_index_gives_the_longest_match_elsewhere():
         texts = [bytes(chance.choices(b"\x00\x01\xff", k=chance.randint(0, 25))) for _ in range(chance.randint(1, 5))]
         texts += texts[: chance.randint(0, 2)]
         counts = Counter(window for text in texts for n in range(1, 26) for window in windows(text, n))
-        expected = [[sum(counts[t[at:end]] > 1 for end in range(at + 1, len(t) + 1)) for at in range(len(t))] for t in texts]
-        assert [lengths.tolist() for lengths in RunLengthIndex(texts).matching_statistics()] == expected
+        for text, lengths in zip(texts, RunLengthIndex(texts).matching_statistics(), strict=True):
+            n = len(text)
+            assert list(lengths) == [sum(counts[text[at : end + 1]] > 1 for end in range(at, n)) for at in range(n)]
 
 
 def test_copies_add_almost_no_runs_even_in_a_large_index():
@@ -85,10 +86,12 @@ def test_copies_add_almost_no_runs_even_in_a_large_index():
 def test_suffix_automaton_matches_only_earlier_documents():
     chance = random.Random(2)
     for _ in range(300):
-        texts = [(chance.randint(-2, 3), tuple(chance.choices([b"a", b"b"], k=chance.randint(0, 14)))) for _ in range(6)]
+        doc_ids = chance.choices(range(-2, 4), k=6)
+        texts = [(doc_id, tuple(chance.choices([b"a", b"b"], k=chance.randint(0, 14)))) for doc_id in doc_ids]
         automaton = SuffixAutomaton(texts[1:])
         for doc_id, words in texts:
-            earlier = {window for other, text in texts[1:] if other < doc_id for n in range(15) for window in windows(text, n)}
+            references = [text for other, text in texts[1:] if other < doc_id]
+            earlier = {window for text in references for n in range(15) for window in windows(text, n)}
             expected = [sum(words[at:end] in earlier for at in range(end)) for end in range(1, len(words) + 1)]
             assert list(automaton.matching_statistics(words, doc_id)) == expected
 
@@ -144,12 +147,12 @@ def test_no_documents(spark, operator):
 
 
 def test_byte_query(spark, small_dir):
-    found = without_repeated_bytes(stored_documents(small_dir), 400)
+    found = without_repeated_bytes(stored_rows(small_dir), 400)
     assert any(row[2] for row in found)
     assert rows(queries.suffix_array_dedup(spark, small_dir)) == {(*r[:3], len(r[3]), sha256(r[4])): 1 for r in found}
 
 
 def test_word_query(spark, medium_dir):
-    found = without_repeated_words(stored_documents(medium_dir), 50)
+    found = without_repeated_words(stored_rows(medium_dir), 50)
     assert any(row[2] for row in found)
     assert rows(queries.substring_dedup(spark, medium_dir)) == {(*row[:3], sha256(row[4])): 1 for row in found}

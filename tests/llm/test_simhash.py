@@ -9,7 +9,7 @@ from salelens.llm import pivot_search, queries
 from salelens.llm.components import connected_components
 from salelens.llm.pivot_search import close_links, pivot_distances
 from salelens.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from tests.llm.corpora import assert_columns_survive, frame, prose, rows, stored_documents, with_clashing_columns
+from tests.llm.corpora import assert_columns_survive, frame, prose, rows, stored_rows, with_clashing_columns
 
 
 def plain_simhash(text) -> int:
@@ -77,7 +77,8 @@ def test_one_row_of_each_group_stays(spark):
     docs += [(6, "twice"), (6, "twice"), (7, "text b"), (7, "text a"), *((n, "Many  Copies") for n in range(10, 400))]
     given = with_clashing_columns(frame(spark, docs).select("text", "doc_id"), "place", "component_id")
     kept = drop_near_duplicates(given)
-    expected = [(1, long_text), (3, None), (None, long_text), (None, None), (6, "twice"), (7, "text a"), (10, "Many  Copies")]
+    expected = [(1, long_text), (3, None), (None, long_text), (None, None), (6, "twice"), (7, "text a")]
+    expected += [(10, "Many  Copies")]
     assert rows(kept, "doc_id", "text") == dict.fromkeys(expected, 1)
     assert kept.columns == given.columns
     assert_columns_survive(kept)
@@ -88,7 +89,7 @@ def test_no_documents(spark):
 
 
 def test_query(spark, small_dir):
-    fingerprints = {doc_id: plain_simhash(text) for doc_id, text in stored_documents(small_dir)}
+    fingerprints = {doc_id: plain_simhash(text) for doc_id, text in stored_rows(small_dir)}
     groups = brute_force(fingerprints)
     assert len(set(groups.values())) < len(groups)
     expected = {(doc_id, f"{value:016x}", groups[doc_id]): 1 for doc_id, value in fingerprints.items()}

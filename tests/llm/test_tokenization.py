@@ -12,9 +12,10 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from salelens.llm import piece_model, queries
 from salelens.llm.piece_model import PieceModel
 from salelens.llm.tokenization import DEFAULT_MODEL, decode_ids, encode_texts, round_trip
-from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_documents, with_clashing_columns
+from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_rows, with_clashing_columns
 
-AWKWARD_TEXTS = ["", " ", "\n", " a", "a ", "▁a▁", "a\r\n\r\r\r\n\tb", "<s></s><unk><0x41>", "\x00a\x00", "𝒳😀梦\ufeff\ufffd"]
+AWKWARD_TEXTS = ["", " ", "\n", " a", "a ", "▁a▁", "a\r\n\r\r\r\n\tb"]
+AWKWARD_TEXTS += ["<s></s><unk><0x41>", "\x00a\x00", "𝒳😀梦\ufeff\ufffd"]
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +102,6 @@ def test_ids_that_cannot_be_decoded_give_null(spark):
 
 
 def test_query(spark, library, small_dir):
-    encoded = [(doc_id, library.encode(text)) for doc_id, text in stored_documents(small_dir)]
-    expected = Counter((n, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))) for n, ids in encoded)
+    encoded = [(doc_id, library.encode(text)) for doc_id, text in stored_rows(small_dir)]
+    expected = {(n, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))): 1 for n, ids in encoded}
     assert rows(queries.sentencepiece_round_trip(spark, small_dir)) == expected

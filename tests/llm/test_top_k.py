@@ -6,7 +6,7 @@ import numpy as np
 
 from salelens.llm import queries
 from salelens.llm.top_k import SortedLists, quantize, top_k_search
-from tests.llm.corpora import rows, stored_documents, with_clashing_columns
+from tests.llm.corpora import rows, stored_rows, with_clashing_columns
 
 
 def brute_force(asked, candidates, k) -> Counter:
@@ -39,7 +39,8 @@ def test_the_threshold_stops_early_and_stays_exact():
 
 
 def test_quantizing_floors_and_leaves_out_broken_embeddings(spark):
-    records = [(1, [0.5, -0.001, 0.999]), (2, None), (3, [None]), (4, [math.nan]), (5, [1.0, -math.inf]), (6, []), (7, [3e38])]
+    records = [(1, [0.5, -0.001, 0.999]), (2, None), (3, [None]), (4, [math.nan]), (5, [1.0, -math.inf])]
+    records += [(6, []), (7, [3e38])]
     embeddings = spark.createDataFrame(records, "vec_id long, embedding array<float>")
     assert set(rows(quantize(embeddings))) == {(1, (32, -1, 63)), (6, ()), (7, (2**63 - 1,))}
 
@@ -62,6 +63,6 @@ def test_nothing_to_find(spark):
 
 
 def test_query(spark, medium_dir):
-    records = [(n, [math.floor(64 * x) for x in vector]) for n, vector in stored_documents(medium_dir, "embeddings")]
+    records = [(n, [math.floor(64 * x) for x in vector]) for n, vector in stored_rows(medium_dir, "embeddings")]
     expected = brute_force([record for record in records if record[0] % 20 == 0], records, 20)
     assert rows(queries.exact_top_k(spark, medium_dir)) == expected

@@ -9,6 +9,7 @@ from salelens.llm.url_filter import Rule, RuleTrie, judge_urls
 from tests.llm.corpora import assert_columns_survive, rows, with_clashing_columns
 
 # The URLs are made up for the tests.
+LONG_HOST, LONG_PATH = "b." * 100_000 + "net", "/es/" + "c/" * 100_000
 CASES = [
     ("https://WWW.Example.COM/en/a?q=/x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
     ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -22,7 +23,7 @@ CASES = [
     ("example.net/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
-    ("a://" + "b." * 100_000 + "net/es/" + "c/" * 100_000, "b." * 100_000 + "net", "/es/" + "c/" * 100_000, "net/es/", "block"),
+    (f"a://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/es/", "block"),
 ]
 
 
