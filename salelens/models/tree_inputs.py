@@ -48,7 +48,7 @@ def constant_columns(rows: DataFrame, columns: Sequence[str]) -> set[str]:
 
 @dataclass(frozen=True)
 class TreeEncoder:
-    """Turns inputs into MLlib's vector. Numbers pass unchanged; each known level has a code, and all others one more."""
+    """Turns inputs into MLlib's vector. Numbers pass unchanged; each known level has a code, and the rest one more."""
 
     numeric: list[str]
     levels: dict[str, list[str]]

@@ -187,9 +187,10 @@ def test_replay_recovers_sound_neighbours_once_even_after_a_stop(spark, warehous
     ingest.ingest_responses(responses, warehouse)
     with stopping_at("source=replay"):
         ingest.replay_quarantine(responses, warehouse)
+    expected = [("new", 2, 9, "inserted"), ("newer", 1, 1500, "kept"), ("older", 1, 9, "updated")]
     for _ in range(2):
         report = ingest.replay_quarantine(responses, warehouse).select("id", "n_recovered", "price", "action")
-        assert sorted(report.collect()) == [("new", 2, 9, "inserted"), ("newer", 1, 1500, "kept"), ("older", 1, 9, "updated")]
+        assert sorted(report.collect()) == expected
     assert warehouse.quarantine.read().count() == 2
 
 

@@ -69,10 +69,10 @@ def test_the_comparison_has_the_candidates_and_the_finalists(results):
 
 
 @pytest.mark.parametrize("target", TARGETS)
-@pytest.mark.parametrize(("query", "step", "n_steps"), [("learning_curve", "round", ROUNDS), ("tune_trees", "trial", 3)])
-def test_the_best_round_or_trial_is_marked_and_beats_the_mean(results, sales, target, query, step, n_steps):
+@pytest.mark.parametrize(("query", "step", "count"), [("learning_curve", "round", ROUNDS), ("tune_trees", "trial", 3)])
+def test_the_best_round_or_trial_is_marked_and_beats_the_mean(results, sales, target, query, step, count):
     own, sizes = results[query].query("target == @target"), sales["role"].value_counts()
-    assert list(own[step]) == list(range(1, n_steps + 1))
+    assert list(own[step]) == list(range(1, count + 1))
     assert set(zip(own["n_fit"], own["n_validation"])) == {(sizes["fit"], sizes["validation"])}
     assert list(own.index[own["is_best"]]) == [own["validation_rmse"].idxmin()]
     assert own["validation_rmse"].min() < error_of_mean(sales, target, "validation")

@@ -35,7 +35,8 @@ def test_hexagons(run):
     # So (9.9, 7.67) is 0.34 from the centre (10, 8), but only 0.24 from (9.5, 7.5).
     points = [(0, 1), (400, 8), (96, 1), (104, 1), (99, 2), (101, 2), (104, 4)]
     sold = [sale(str(n), ratio, keychain_ref_price=x) for n, (x, ratio) in enumerate(points)]
-    assert run(profiling.hexbin_density, "feature", "u2", "v2", "n", where="target = 'target_b'", sale_versions=sold) == [
+    cells = run(profiling.hexbin_density, "feature", "u2", "v2", "n", where="target = 'target_b'", sale_versions=sold)
+    assert cells == [
         ("keychain_ref_price", *cell)
         for cell in [(0, 0, 1), (19, 15, 1), (20, 0, 2), (21, 15, 1), (21, 31, 1), (80, 46, 1)]
     ]
