@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,10 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path of an entry, with its file system spelled out."""
+        return self._files.makeQualified(self._locate(name)).toUri().toString()
+
     def exists(self) -> bool:
         """Whether the folder exists."""
         return self._files.exists(self._location)
@@ -46,6 +50,11 @@ class Folder:
         """Create an empty marker file."""
         self._files.createNewFile(self._locate(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file under a name that is not taken."""
+        with closing(self._files.create(self._locate(name), False)) as file:
+            file.write(content)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Lend the name of a new entry that Spark's readers skip; whatever is left under it is removed afterwards."""

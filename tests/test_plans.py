@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+import zipfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from salelens.jobs.features import write_features
 from salelens.operators import feed, feed_audit, frames, key_filter
@@ -13,6 +15,7 @@ from salelens.operators.versions import current_sales, touched_sales, version_ch
 from salelens.plans import profiling, sales, scoring
 from salelens.plans.inputs import Inputs
 from salelens.schemas import RESPONSES, SALE_KEY, SALES
+from salelens.shipping import ship_library
 from salelens.sources import scratch
 from salelens.sources.readers import read_declared, read_sales_or_features
 from tests.comparison import assert_same_rows
@@ -139,6 +142,14 @@ def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_the_library_is_shipped_once_through_the_shared_folder(spark):
+    for _ in range(2):
+        ship_library(spark)
+    (archive,) = spark.sparkContext.listFiles
+    assert spark.conf.get("spark.checkpoint.dir") in archive
+    assert "salelens/operators/frames.py" in zipfile.ZipFile(SparkFiles.get("salelens.zip")).namelist()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
