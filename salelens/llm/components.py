@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salelens.llm.salting import salted_join
 from salelens.operators.frames import totals
+from salelens.shipping import ship_library
 from salelens.sources.scratch import staged
 
 LINKS = "node long, target long"
@@ -19,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node gets no row. The links never grow in number, and each pass ends in a stored table.
     """
+    ship_library(links.sparkSession)
     links = links.select(F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target"))
     while True:
         links = staged(links.repartition("node").sortWithinPartitions("node").mapInArrow(_small_stars, LINKS))

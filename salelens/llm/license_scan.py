@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from salelens.llm.documents import each, text_bytes, with_fields
 from salelens.llm.license_expressions import RESTRICTION, UNKNOWN, MalformedExpression, Terms, evaluate
+from salelens.shipping import ship_library
 
 # The phrases whose places are counted, with their labels.
 BASE_PHRASES = {
@@ -132,6 +133,7 @@ def scan_licenses(
     A null or empty text has no words and no findings. The work is linear in the length of a text. Each row is scanned
     on its own, repeated or not, and no other column is read. No rows give no rows.
     """
+    ship_library(docs.sparkSession)
     scanner = LicenseScanner(base_phrases, notice_phrases)
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

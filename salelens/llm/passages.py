@@ -24,6 +24,7 @@ from xxhash import xxh3_64_intdigest
 from salelens.llm.documents import each, keyed_texts, slices, text_bytes, with_findings
 from salelens.llm.salting import salted_join
 from salelens.operators.frames import totals
+from salelens.shipping import ship_library
 from salelens.sources.scratch import staged
 
 PASSAGES_PER_SHARD = 1_000
@@ -65,6 +66,7 @@ def remove_matches(docs: DataFrame, units: Units, window: int, match: Matcher, c
     """
     if window < 1:
         raise ValueError("A window must be at least 1 long")
+    ship_library(docs.sparkSession)
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     texts = texts.select("doc_id", F.col("version").alias("source"), text_bytes().alias("content"))
     anchor_lengths = sorted({math.ceil(window * share) for share in (0.25, 0.9, 1)})

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from salelens.llm.components import LINKS, Forest
 from salelens.llm.salting import salted_join
 from salelens.operators.frames import totals, union_all
+from salelens.shipping import ship_library
 from salelens.sources.scratch import staged
 
 N_PIVOTS = 32
@@ -33,6 +34,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     `fingerprints` is a stored table with one `node` for each distinct `fingerprint`. Each task passes on only a
     spanning forest of its pairs, so a dense cluster gives a few links per member rather than all its pairs.
     """
+    ship_library(fingerprints.sparkSession)
     masks = _first_masks(max_distance)
     members = _dealt(fingerprints, F.array(*(F.lit(mask).cast("long") for mask in masks)))
     n_members, small_buckets = fingerprints.count() * len(masks), []

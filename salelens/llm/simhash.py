@@ -12,6 +12,7 @@ from salelens.llm.components import connected_components
 from salelens.llm.documents import each, keyed_texts, text_bytes, unused_name
 from salelens.llm.pivot_search import close_links
 from salelens.llm.salting import salted_join
+from salelens.shipping import ship_library
 from salelens.sources.scratch import staged
 
 HASH_SEED = 42
@@ -51,6 +52,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(text, shingle_words) for text in each(texts)], pa.int64())
 
+    ship_library(docs.sparkSession)
     hashed = keyed_texts(docs).where(F.col("doc_id").isNotNull()).withColumn("fingerprint", fingerprint(text_bytes()))
     documents = staged(hashed.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")))
     distinct = staged(documents.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows")))

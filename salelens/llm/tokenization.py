@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salelens.llm.documents import each, text_bytes, with_fields
 from salelens.llm.piece_model import PieceModel
+from salelens.shipping import ship_library
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -83,6 +84,7 @@ def _decoded(model: PieceModel, values: pa.Array | None) -> str | None:
 
 def _shipped(spark: SparkSession, model_file: str | None) -> Callable[[], PieceModel]:
     """Broadcast a model, whose size is that of its vocabulary, and return how a task gets hold of it."""
+    ship_library(spark)
     model = PieceModel(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     pickled = spark.sparkContext.broadcast(pickle.dumps(model))
     return lambda: _unpickled(pickled.value)

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salelens.shipping import ship_library
 from salelens.sources.scratch import staged
 
 _QUERIES_AT_ONCE = 128
@@ -44,6 +45,7 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    ship_library(queries.sparkSession)
     queries, candidates = staged(_usable(queries)), staged(_usable(candidates))
     # Even a small search is cut into a few tasks per core.
     least = math.ceil(2 * math.sqrt(queries.sparkSession.sparkContext.defaultParallelism))

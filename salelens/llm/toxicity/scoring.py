@@ -14,6 +14,7 @@ from salelens.llm.toxicity.label_model import LabelModel, fit_label_model
 from salelens.llm.toxicity.lexicons import Seeds, mine_lexicons
 from salelens.llm.toxicity.voters import SEED_LEXICONS, Voters
 from salelens.operators.frames import totals
+from salelens.shipping import ship_library
 from salelens.sources.scratch import staged
 
 MAX_EXAMPLES = 100_000
@@ -44,6 +45,7 @@ def train_toxicity_model(
     that share a doc_id are averaged. Documents that share one count once in steps 2 and 3, and those without one are
     not learned from. Trained on no documents, the model scores everything 0.5.
     """
+    ship_library(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _valid_text().alias("text"))
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = staged(known.agg(F.avg(F.col("toxic").cast("double")).alias("toxic")))
@@ -68,12 +70,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like any text without a cue. Long texts are read whole, and judged by how dense their
     cues are. Each row is scored on its own, repeated or not, and no other column is read. No rows give no rows.
     """
+    ship_library(docs.sparkSession)
     score = _score(model.classifier)
     return with_fields(docs, named_struct({"score": score, "predicted": (score >= THRESHOLD).cast("int")}))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows for which `score_toxicity` predicts 0, with their own columns only."""
+    ship_library(docs.sparkSession)
     return docs.where(_score(model.classifier) < THRESHOLD)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salelens.llm.documents import ascii_lower, each, named_struct, with_fields
+from salelens.shipping import ship_library
 
 VERDICTS = ("allow", "block")
 # About 100 MB in each Python worker.
@@ -96,6 +97,7 @@ def judge_urls(
     trie = RuleTrie(rules)
     if trie.n_nodes > max_nodes:
         raise ValueError(f"The rules need {trie.n_nodes} trie nodes, more than the {max_nodes} that may be broadcast")
+    ship_library(pages.sparkSession)
     shared_trie = pages.sparkSession.sparkContext.broadcast(trie)
 
     @F.arrow_udf("rule string, verdict string")
