@@ -18,7 +18,7 @@ from salelens.sources.scratch import staged
 
 STEM_LENGTHS = (4, 5, 6, 7)
 MAX_MINED_TERMS = 20_000
-# Of the documents with a mined term, at least this share are toxic.
+# Of the uses of a mined term, at least this share are toxic.
 MIN_TOXIC_SHARE = 0.6
 # Log-likelihood ratios against chance. Among many rare terms the lower one is often met by luck, the higher one seldom.
 WEAK_EVIDENCE, STRONG_EVIDENCE = 5.0, 14.0
@@ -39,9 +39,9 @@ class Words:
         encoded = split.flatten().dictionary_encode()
         self.per_text = split.value_lengths().to_numpy()
         self.text_of = np.repeat(np.arange(len(texts)), self.per_text)
-        self._distinct_of = encoded.indices.to_numpy()
-        distinct = pc.utf8_lower(pc.utf8_trim(encoded.dictionary, _OTHER_PUNCTUATION))
-        self._forms = [distinct, *(_stems(distinct, length) for length in STEM_LENGTHS)]
+        distinct = pc.utf8_lower(pc.utf8_trim(encoded.dictionary, _OTHER_PUNCTUATION)).dictionary_encode()
+        self._distinct_of = distinct.indices.take(encoded.indices).to_numpy()
+        self._forms = [distinct.dictionary, *(_stems(distinct.dictionary, length) for length in STEM_LENGTHS)]
 
     def find(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All matches, as the position among all words and the index of the term."""
@@ -51,15 +51,20 @@ class Words:
         return np.repeat(positions, (matched >= 0).sum(axis=1)), matched[matched >= 0]
 
     def term_counts(self, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """For each term: how many texts have it, and the sum of their `toxic` values."""
-        n_texts = len(self.per_text)
+        """For each term: its uses, and the sum of their texts' `toxic` values. A use is a distinct word of a text."""
+        uses = np.sort(self._distinct_of.astype(np.int64) * len(self.per_text) + self.text_of)
+        word, text = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(self.per_text))
         for form in self._forms:
             terms = form.dictionary_encode()
-            term_of = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[self._distinct_of]
-            pairs = np.sort((term_of * n_texts + self.text_of)[term_of >= 0])
-            term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_texts)
-            n_toxic = np.bincount(term, toxic[text]).astype(np.float64)
-            yield pa.record_batch({"term": terms.dictionary, "n": np.bincount(term), "n_toxic": n_toxic})
+            term = terms.indices.fill_null(-1).to_numpy()[word]
+            n, n_toxic = (np.bincount(term + 1, weights)[1:] for weights in (None, toxic[text]))
+            yield pa.record_batch({"term": terms.dictionary, "n": n, "n_toxic": n_toxic})
+
+    def own_uses(self, positions: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """For each match of `find`, how many uses of its term its text has."""
+        _, cell = np.unique(terms.astype(np.int64) * len(self.per_text) + self.text_of[positions], return_inverse=True)
+        distinct = np.unique(cell * len(self._forms[0]) + self._distinct_of[positions])
+        return np.bincount(distinct // len(self._forms[0]))[cell]
 
 
 class Hits(NamedTuple):
@@ -77,7 +82,7 @@ class Lexicons:
     """The seed lexicons and four mined ones: words and stems, with strong and with weak evidence."""
 
     def __init__(self, seeds: Seeds, counted: pa.Table, base_rate: float):
-        """`counted` says for each `term` in how many examples it is (`n`), and how many of those are toxic."""
+        """`counted` says for each `term` how many uses the examples have (`n`), and how many are toxic."""
         self.names = [*seeds, "strong_words", "strong_stems", "weak_words", "weak_stems"]
         self.terms = pa.array(sorted(set(counted["term"].to_pylist()).union(*seeds.values())), pa.string())
         self._in_seeds = [np.asarray(pc.is_in(self.terms, pa.array(terms, pa.string()))) for terms in seeds.values()]
@@ -95,7 +100,8 @@ class Lexicons:
         words = Words(texts)
         positions, terms = words.find(self.terms)
         own = own_labels[words.text_of[positions]]
-        evidence = self._evidence(self._n[terms] - np.isfinite(own), self._n_toxic[terms] - np.nan_to_num(own))
+        left_out = words.own_uses(positions, terms) * np.isfinite(own)
+        evidence = self._evidence(self._n[terms] - left_out, self._n_toxic[terms] - left_out * np.nan_to_num(own))
         strong, is_stem = evidence >= STRONG_EVIDENCE, self._is_stem[terms]
         weak = (evidence >= WEAK_EVIDENCE) & ~strong
         members = [in_seed[terms] for in_seed in self._in_seeds]

@@ -23,11 +23,11 @@ def with_words(seed: int, *words: str) -> str:
     return " ".join(f"{prose(seed * 10 + place, 30)} {word}" for place, word in enumerate(words))
 
 
-def test_terms_count_once_per_text():
+def test_a_term_counts_once_per_text_and_distinct_word():
     words = Words(pa.array(["Stones, «STONES» stone", "", "stone ox"]))
     counts = pa.Table.from_batches(words.term_counts(np.array([1, 0, 0.25]))).to_pylist()
     found = {row["term"]: (row["n"], row["n_toxic"]) for row in counts}
-    assert (found["stones"], found["stone"], found["ston*"], found["ox"]) == ((1, 1), (2, 1.25), (2, 1.25), (1, 0.25))
+    assert (found["stones"], found["stone"], found["ston*"], found["ox"]) == ((1, 1), (2, 1.25), (3, 2.25), (1, 0.25))
 
 
 @pytest.mark.parametrize(
