@@ -1,5 +1,6 @@
 """Jobs that apply saved models and decide which of them are in use."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from salelens.models import saved, tree_scores
 from salelens.models.linear import fit_ridge
 from salelens.models.registry import ModelRegistry, load_tree_model
 from salelens.models.tree_inputs import TRAINING_COLUMNS, TREE_INPUTS
+from salelens.models.trees import TreeModel
 from salelens.operators.features import current_features, usable_sales
 from salelens.operators.premiums import FINISH_KEY
 from salelens.operators.splits import temporal_split
@@ -20,6 +22,8 @@ from salelens.sources.scratch import materialize, staged
 from salelens.sources.table import publish
 from salelens.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def score_sales(versions: DataFrame, store: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the multiplier and fair price of every usable current sale by each saved champion, and return them."""
@@ -32,7 +36,7 @@ def score_sales_with_trees(versions: DataFrame, registry: ModelRegistry, warehou
 
     Without a champion there are no rows.
     """
-    run, model = registry.champion() or (None, None)
+    run, model = _champion(registry)
     prices = ("price", REFERENCE_PRICE[WEEKLY_TARGET])
     split = temporal_split(staged(current_features(versions, (*TRAINING_COLUMNS, *prices))))
     scored = tree_scores.with_fair_price(split.rows, model, REFERENCE_PRICE[WEEKLY_TARGET]).selectExpr(
@@ -53,7 +57,7 @@ def explain_premiums(sales: DataFrame, registry: ModelRegistry, warehouse: Wareh
 
     Without a champion there are no rows.
     """
-    _, model = registry.champion() or (None, None)
+    _, model = _champion(registry)
     explained = tree_scores.with_premium_parts(usable_sales(sales, (*SALE_KEY, WEEKLY_TARGET, *TREE_INPUTS)), model)
     parts = explained.drop(*TREE_INPUTS).withColumnRenamed(WEEKLY_TARGET, "actual")
     return publish(parts, warehouse.path("premium_parts"))
@@ -67,6 +71,8 @@ def score_listings_with_trees(
     If the folder has no model, there are no rows.
     """
     model = load_tree_model(warehouse.spark, model_folder)
+    if model is None:
+        _log.warning("%s holds no model yet, so nothing is scored.", model_folder)
     scored = tree_scores.score_listings(listings, current_sales(versions, (*FINISH_KEY, "rarity")), model)
     return publish(scored, warehouse.path("tree_scored_listings"))
 
@@ -94,3 +100,10 @@ def promote_models(versions: DataFrame, store: DataFrame, warehouse: Warehouse)
     decisions = publish(saved.promotion_decisions(test, store), warehouse.path("promotion_decisions"))
     warehouse.saved_models.append(saved.apply_promotions(store, decisions))
     return decisions
+
+
+def _champion(registry: ModelRegistry) -> tuple[int | None, TreeModel | None]:
+    champion = registry.champion()
+    if champion is None:
+        _log.warning("%s has no champion yet, so nothing is scored.", registry.path)
+    return champion or (None, None)
