@@ -67,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`: the one with the smallest doc_id.
 
-    If several rows have that doc_id, the one with the smallest text stays. Rows without a doc_id all stay.
+    If several rows have that doc_id, one with the smallest text stays. Rows without a doc_id all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     keepers = staged(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
