@@ -113,7 +113,7 @@ class _Search:
         shard = F.pmod(F.xxhash64("source.anchor"), F.lit(n_witnesses // PASSAGES_PER_SHARD + 1))
         marks = self.match(witnesses.where("NOT source.crowded").withColumn("shard", shard))
         if any_crowded:
-            marks = marks.unionByName(self.marks(witnesses.where("source.crowded"), anchor_lengths[1:]))
+            marks = staged(marks).unionByName(self.marks(witnesses.where("source.crowded"), anchor_lengths[1:]))
         return _for_all_copies(marks, shared, n_shared)
 
     def _cuts(self, texts: DataFrame, anchor_length: int) -> DataFrame:
