@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from salelens.models import additive, gamma, linear
-from salelens.plans import splits, steps, training
+from salelens.plans import splits, training
 from salelens.schemas import MODEL_INPUTS, SALE_KEY, TREE_CATEGORIES
 from tests.comparison import run_sql
 from tests.samples import at, version, write_data_folder
@@ -139,7 +139,7 @@ def test_baseline_comparison(spark, awkward_dir, train, held_out):
 
 
 def test_gamma_joins_the_wider_comparison(spark, small_dir):
-    compared = steps.model_comparison(spark, small_dir).collect()
+    compared = training.baseline_comparison(spark, small_dir).collect()
     assert sorted(row.model for row in compared) == ["additive", "gamma", "ridge"]
     assert [row for row in compared if row.is_best] == [min(compared, key=lambda row: row.rmse_log)]
 
