@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links
         targets = vertices.where("n_rows > 0").drop("n_parents")
         skipping = salted_join(links, targets, ["target"], total_rows=n_links)
-        links = skipping.select("node", F.coalesce("parent", "target").alias("target"))
+        links = skipping.select("node", F.coalesce("parent", "target").alias("target")).distinct()
 
 
 class Forest:
