@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from salelens.llm.documents import named_struct, slices, text_or_empty, with_fields
 from salelens.llm.toxicity.classifier import FEATURES, Classifier, Featurizer, fit_classifier
+from salelens.llm.toxicity.examples import choose_examples
 from salelens.llm.toxicity.label_model import LabelModel, fit_label_model
 from salelens.llm.toxicity.lexicons import Seeds, mine_lexicons
 from salelens.llm.toxicity.voters import SEED_LEXICONS, Voters
-from salelens.operators.frames import totals
 from salelens.shipping import ship_library
 from salelens.sources.scratch import staged
 
@@ -39,7 +39,7 @@ def train_toxicity_model(
     2. They vote on every document, and the label model is fitted to the counts of all their votes.
     3. Its posteriors stand in for the missing labels, and the classifier picks its terms and weights by them.
 
-    Steps 1 and 3 each read a hash sample of at most `max_examples` documents.
+    Steps 1 and 3 each read a hash sample of at most `max_examples` documents, without copies or near copies.
 
     A null label, or one without a document, is ignored; with no labels at all, the seeds and patterns decide. Labels
     that share a doc_id are averaged. Documents that share one count once in steps 2 and 3, and those without one are
@@ -49,14 +49,14 @@ def train_toxicity_model(
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _valid_text().alias("text"))
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = staged(known.agg(F.avg(F.col("toxic").cast("double")).alias("toxic")))
-    examples, base_rate = _sampled(known, max_examples)
+    examples, base_rate = choose_examples(texts, known, max_examples)
     voters = Voters(mine_lexicons(seeds, texts.join(examples, "doc_id"), base_rate))
 
     votes = texts.join(examples, "doc_id", "left").withColumn("votes", _on_labelled_texts(voters.vote, "long"))
     voted = staged(votes.groupBy("doc_id").agg(F.min("votes").alias("votes")).join(known, "doc_id", "left"))
     label_model, soft_labels = _weigh_votes(voters, voted)
 
-    examples, base_rate = _sampled(soft_labels, max_examples)
+    examples, base_rate = choose_examples(texts, soft_labels, max_examples)
     featurizer = Featurizer(mine_lexicons(seeds, texts.join(examples, "doc_id"), base_rate))
     featured = texts.join(examples, "doc_id").withColumn("features", _on_labelled_texts(featurizer.features, FEATURES))
     sample = featured.groupBy("doc_id", "toxic").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
@@ -81,15 +81,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(_score(model.classifier) < THRESHOLD)
 
 
-def _sampled(labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
-    """At most `max_examples` labels, which makes them safe to broadcast, and their mean."""
-    draw = F.xxhash64("doc_id")
-    likely = labels.where(F.pmod(draw, F.lit(max(labels.count(), 1))) < max_examples)
-    sample = staged(likely.orderBy(draw).limit(max_examples))
-    (base_rate,) = totals(sample, "coalesce(avg(toxic), 0D)")
-    return F.broadcast(sample), base_rate
-
-
 def _weigh_votes(voters: Voters, voted: DataFrame) -> tuple[LabelModel, DataFrame]:
     """Fit the label model and fill in the missing labels. The tally grows with the voters, not with the corpus."""
     tally = voted.groupBy("votes", F.round("toxic").alias("known")).count().toArrow()

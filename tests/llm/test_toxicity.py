@@ -81,6 +81,16 @@ def test_unknown_insults_are_learned_from_a_sample_of_labels_among_odd_rows(spar
     assert (kept.columns, kept.count()) == (table.columns, 480 + len(odd))
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
+    rant = with_words(9000, "gardening", "idiot", "tulips", "moron", "compost")
+    docs = [(n, with_words(n, *(["idiot", "moron"] if n < 20 else "ab"))) for n in range(200)]
+    docs += [(n, f"{rant} {n}") for n in range(200, 300)]
+    table = frame(spark, docs)
+    model = train_toxicity_model(table, labels(spark, [(n, int(not 20 <= n < 200)) for n in range(300)]))
+    harmless, copy = model.classifier.score(pa.array([with_words(9001, "gardening", "tulips", "compost"), rant]))
+    assert harmless < 0.5 < copy
+
+
 def test_without_labels_the_seeds_decide(spark):
     docs = frame(spark, [(n, with_words(n, *(["idiot", "vermin", "crap"] if n < 20 else "abc"))) for n in range(200)])
     scored = score_toxicity(docs, train_toxicity_model(docs, labels(spark, [])))
