@@ -6,8 +6,6 @@ A variant keeps apart what `from_json` merges: an absent key is SQL NULL, a JSON
 
 from collections.abc import Iterable
 
-from salelens.functions.syntax import let
-
 # A decimal number written as text, with any white space around it.
 _DECIMAL_TEXT = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 
@@ -92,8 +90,7 @@ def integer_candidate(value: str) -> str:
     That catches a fraction too fine for a double, which would be rounded to a whole number.
     """
     digits = rf"length(btrim(regexp_replace(try_cast({value} AS STRING), r'(?s)[eE].*|\D', ''), '0'))"
-    all_before_point = let("digits", digits, "digits = 0 OR abs(candidate) >= pow(10, digits - 1)")
-    checked = let("candidate", number_value(value), f"IF({all_before_point}, candidate, NULL)")
+    checked = f"IF(abs({number_value(value)}) >= rint(pow(10, {digits} - 1)), {number_value(value)}, NULL)"
     return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS DOUBLE), {checked})"
 
 
