@@ -7,7 +7,6 @@ exactly one last piece, the one that is compatible with the last piece of the pr
 
 import math
 import re
-from array import array
 from collections.abc import Callable, Hashable
 from functools import cached_property
 from pathlib import Path
@@ -18,13 +17,9 @@ import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
-MAX_CACHED_WORDS = 600_000
 MAX_CACHED_PAIRS = 500_000
 
-_MAX_CACHED_WORD_BYTES = 64
 _KIND = model_format.ModelProto.SentencePiece
-# No piece holds a line feed, or a space after anything but spaces, so these words can be encoded one by one.
-_WORD = re.compile(rb" *[^ \n]+| +|\n")
 _ACROSS_WORDS = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.", re.DOTALL)
 _REPLACE_ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 _NO_PIECE = -1
@@ -45,8 +40,7 @@ class PieceModel:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text, without begin and end ids."""
-        spaced = self._prefix + text.replace(SPACE.encode(), b" ") if text else b""
-        return np.frombuffer(b"".join(map(self._word_ids.__getitem__, _WORD.findall(spaced))), np.int32)
+        return np.array(self.encode_normalized(self.normalize(text)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids. Control ids give nothing, and bytes that form no character give U+FFFD each."""
@@ -56,26 +50,30 @@ class PieceModel:
         starts_with_space = text and self.pieces[ids[is_control.argmin()]].startswith(SPACE)
         return text[len(self._prefix) :] if starts_with_space else text
 
-    def _encode_word(self, raw: bytes) -> bytes:
+    def normalize(self, text: bytes) -> bytes:
+        """A text with the model's leading space, and with the mark that stands for a space read as one."""
+        return self._prefix + text.replace(SPACE.encode(), b" ") if text else b""
+
+    def encode_normalized(self, normalized: bytes) -> list[int]:
         """Fill the table of each prefix's last piece from left to right, then read the ids off it backwards."""
-        word = _characters(raw).replace(" ", SPACE)
-        last = [_NO_PIECE] * (len(word) + 1)
+        text = _characters(normalized).replace(" ", SPACE)
+        last = [_NO_PIECE] * (len(text) + 1)
         compatible, n_pieces = self._compatible, len(self.pieces)
-        for final, (piece, length) in self._automaton.iter(word):
+        for final, (piece, length) in self._automaton.iter(text):
             end = final + 1
             if last[end] == _NO_PIECE:
                 before = last[end - length]
                 if before == _NO_PIECE or compatible[before * n_pieces + piece]:
                     last[end] = piece
-        ids, end = array("i"), len(word)
+        ids, end = [], len(text)
         while end:
             if last[end] == _NO_PIECE:
                 end -= 1
-                ids.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
+                ids.extend(self._byte_ids[byte] for byte in reversed(text[end].encode()))
             else:
                 ids.append(last[end])
                 end -= len(self.pieces[last[end]])
-        return ids[::-1].tobytes()
+        return ids[::-1]
 
     def _stays_apart(self, pair: int) -> bool:
         """Replay the merges that build two neighbouring pieces, and see whether one across their seam gets ahead."""
@@ -128,10 +126,6 @@ class PieceModel:
 
         return pa.array(map(surface, self.pieces, self._kinds.tolist()), pa.large_binary())
 
-    @cached_property
-    def _word_ids(self) -> "_Memo":
-        return _Memo(self._encode_word, MAX_CACHED_WORDS, keeps=lambda word: len(word) <= _MAX_CACHED_WORD_BYTES)
-
     @cached_property
     def _compatible(self) -> "_Memo":
         return _Memo(self._stays_apart, MAX_CACHED_PAIRS)
@@ -144,15 +138,13 @@ class PieceModel:
 class _Memo(dict):
     """A function's results, forgotten all at once when full. A hit costs no more than a dictionary lookup."""
 
-    def __init__(self, function: Callable, capacity: int, keeps: Callable[[Hashable], bool] | None = None):
-        self._function, self._capacity, self._keeps = function, capacity, keeps
+    def __init__(self, function: Callable, capacity: int):
+        self._function, self._capacity = function, capacity
 
     def __missing__(self, key: Hashable):
-        value = self._function(key)
-        if self._keeps is None or self._keeps(key):
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
+        if len(self) >= self._capacity:
+            self.clear()
+        value = self[key] = self._function(key)
         return value
 
 

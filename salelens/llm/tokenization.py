@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salelens.llm.documents import each, text_bytes, with_fields
+from salelens.llm.batch_encoder import BatchEncoder
+from salelens.llm.documents import slices, text_bytes, with_fields
 from salelens.llm.piece_model import PieceModel
 from salelens.shipping import ship_library
 
@@ -28,11 +29,11 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     A null or empty text has no ids. The work is linear in the length of a text, even one without spaces. Each row is
     encoded on its own, repeated or not, and no other column is read. No rows give no rows.
     """
-    load_model = _shipped(docs.sparkSession, model_file)
+    load_encoder = _shipped(docs.sparkSession, model_file)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encoded(load_model(), batches)
+        return _encoded(load_encoder(), batches)
 
     return docs.withColumn("ids", encode(text_bytes()))
 
@@ -43,11 +44,11 @@ def decode_ids(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     No ids give the empty text. A list that is null, or holds a null or an id that the model lacks, gives null. Each
     row is decoded on its own, whatever its length. No rows give no rows.
     """
-    load_model = _shipped(rows.sparkSession, model_file)
+    load_encoder = _shipped(rows.sparkSession, model_file)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
+        model = load_encoder().model
         for lists in batches:
             for texts in batched((_decoded(model, ids.values) for ids in lists), _ROWS_PER_OUTPUT):
                 yield pa.array(texts, pa.string())
@@ -57,22 +58,21 @@ def decode_ids(rows: DataFrame, model_file: str | None = None) -> DataFrame:
 
 def round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """`encode_texts` followed by `decode_ids`, in one visit to Python: adds `ids` and `decoded`."""
-    load_model = _shipped(docs.sparkSession, model_file)
+    load_encoder = _shipped(docs.sparkSession, model_file)
 
     @F.arrow_udf("ids array<int>, decoded string")
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_model()
-        for lists in _encoded(model, batches):
-            texts = pa.array([_decoded(model, ids.values) for ids in lists], pa.string())
+        encoder = load_encoder()
+        for lists in _encoded(encoder, batches):
+            texts = pa.array([_decoded(encoder.model, ids.values) for ids in lists], pa.string())
             yield pa.StructArray.from_arrays([lists, texts], ["ids", "decoded"])
 
     return with_fields(docs, encode_and_decode(text_bytes()))
 
 
-def _encoded(model: PieceModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        for ids in batched(map(model.encode, each(texts)), _ROWS_PER_OUTPUT):
-            yield pa.array(ids, pa.list_(pa.int32()))
+def _encoded(encoder: BatchEncoder, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
+        yield encoder.encode(batch["text"])
 
 
 def _decoded(model: PieceModel, values: pa.Array | None) -> str | None:
@@ -82,15 +82,15 @@ def _decoded(model: PieceModel, values: pa.Array | None) -> str | None:
     return model.decode(ids) if np.all((ids >= 0) & (ids < len(model.pieces))) else None
 
 
-def _shipped(spark: SparkSession, model_file: str | None) -> Callable[[], PieceModel]:
-    """Broadcast a model, whose size is that of its vocabulary, and return how a task gets hold of it."""
+def _shipped(spark: SparkSession, model_file: str | None) -> Callable[[], BatchEncoder]:
+    """Broadcast a model, whose size is that of its vocabulary, and return how a task gets an encoder for it."""
     ship_library(spark)
     model = PieceModel(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     pickled = spark.sparkContext.broadcast(pickle.dumps(model))
-    return lambda: _unpickled(pickled.value)
+    return lambda: _worker_encoder(pickled.value)
 
 
 @lru_cache(maxsize=1)
-def _unpickled(pickled: bytes) -> PieceModel:
-    """One model per Python worker, so that its tables and remembered words serve task after task."""
-    return pickle.loads(pickled)
+def _worker_encoder(pickled: bytes) -> BatchEncoder:
+    """One encoder per Python worker, so that its tables and remembered words serve task after task."""
+    return BatchEncoder(pickle.loads(pickled))

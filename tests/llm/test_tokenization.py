@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from salelens.llm import piece_model, queries
+from salelens.llm.batch_encoder import BatchEncoder
 from salelens.llm.piece_model import PieceModel
 from salelens.llm.tokenization import DEFAULT_MODEL, decode_ids, encode_texts, round_trip
 from tests.llm.corpora import assert_columns_survive, frame, prose, rows, sha256, stored_rows, with_clashing_columns
@@ -39,16 +41,23 @@ def assert_same_round_trip(model, library, text):
     assert model.decode(ids) == library.decode(ids.tolist()), repr(text)
 
 
+def assert_same_batch(encoder, library, texts):
+    assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == [library.encode(text) for text in texts]
+
+
 def test_awkward_texts_and_runs_with_tied_merges(model, library):
     runs = [f"{edge}{char * length}{edge}" for char in " a=-\r" for length in range(1, 70) for edge in ("", "t", "\n")]
     for text in AWKWARD_TEXTS + runs:
         assert_same_round_trip(model, library, text)
+    assert_same_batch(BatchEncoder(model), library, AWKWARD_TEXTS + runs)
 
 
 def test_every_piece_beside_random_neighbours(model, library):
     chance = random.Random(0)
-    for piece in model.pieces:
-        assert_same_round_trip(model, library, piece + "".join(chance.choices(model.pieces, k=2)).lstrip("▁"))
+    texts = [piece + "".join(chance.choices(model.pieces, k=2)).lstrip("▁") for piece in model.pieces]
+    for text in texts:
+        assert_same_round_trip(model, library, text)
+    assert_same_batch(BatchEncoder(model), library, texts)
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -57,10 +66,27 @@ def test_any_text(model, library, text):
     assert_same_round_trip(model, library, text)
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(batches=st.lists(st.lists(st.text(" ▁\nethé"))), max_bytes=st.sampled_from([0, 100, 10_000]))
+def test_any_batches_within_the_memory_bound(model, library, batches, max_bytes):
+    encoder = BatchEncoder(model, max_bytes)
+    for texts in batches:
+        assert_same_batch(encoder, library, texts)
+        assert encoder.remembered.nbytes <= max_bytes
+
+
+def test_the_least_recently_used_words_are_forgotten(model, library):
+    encoder = BatchEncoder(model, max_bytes=32)
+    for text in ("the", "and", "the", "for"):
+        assert_same_batch(encoder, library, [text])
+    assert encoder.remembered["word"].to_pylist() == [b" for", b" the"]
+
+
 def test_bytes_that_are_no_utf8(model, library):
     # Corrupted on purpose for this test.
     for text in (b"a\xffb", b"\xe2\x96 x", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf"):
         assert model.encode(text).tolist() == library.encode(text)
+        assert_same_batch(BatchEncoder(model), library, [text, b"\x81" + text])
 
 
 def test_decoding_ids_that_no_text_gives(model, library):
@@ -71,9 +97,11 @@ def test_decoding_ids_that_no_text_gives(model, library):
 
 
 def test_full_caches_change_nothing(model_file, library, monkeypatch):
-    monkeypatch.setattr(piece_model, "MAX_CACHED_WORDS", 5)
     monkeypatch.setattr(piece_model, "MAX_CACHED_PAIRS", 5)
-    assert_same_round_trip(PieceModel(model_file), library, prose(0, 500))
+    encoder = BatchEncoder(PieceModel(model_file), max_bytes=150)
+    assert_same_round_trip(encoder.model, library, prose(0, 500))
+    for seed in (0, 1, 0):
+        assert_same_batch(encoder, library, [prose(seed, 500)])
 
 
 def test_other_kinds_of_model_are_refused(library, tmp_path):
