@@ -14,7 +14,7 @@ from salelens.llm.documents import each
 from salelens.llm.piece_model import PieceModel
 
 # For prose, that is about a million words with their ids.
-MAX_REMEMBERED_BYTES = 40 * 2**20
+MAX_REMEMBERED_BYTES = 32 * 2**20
 
 _IDS = pa.list_(pa.int32())
 # Each remembered word also has an offset into the words and one into the ids.
@@ -39,11 +39,11 @@ class BatchEncoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Only these are hashed into a table; the many remembered ones stream past it."""
         recurs = pc.is_in(self.remembered["word"], words)
-        known = self.remembered.filter(recurs)
+        known, self.remembered = self.remembered.filter(recurs), self.remembered.filter(pc.invert(recurs))
         new = words.filter(pc.invert(pc.is_in(words, known["word"])))
         new_ids = pa.array(map(self.model.encode_normalized, new.to_pylist()), _IDS, size=len(new))
         used = pa.concat_batches([known, pa.record_batch({"word": new, "ids": new_ids})])
-        self._remember(pa.concat_batches([used, self.remembered.filter(pc.invert(recurs))]))
+        self._remember(pa.concat_batches([used, self.remembered]))
         return used["ids"].take(pc.index_in(words, used["word"]))
 
     def _remember(self, newest_first: pa.RecordBatch) -> None:

@@ -18,6 +18,7 @@ from salelens.shipping import ship_library
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_BYTES_AT_ONCE = 2**20
 _ROWS_PER_OUTPUT = 256
 
 
@@ -71,7 +72,7 @@ def round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
 
 def _encoded(encoder: BatchEncoder, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
+    for batch in slices((pa.record_batch({"text": texts}) for texts in batches), "text", _BYTES_AT_ONCE):
         yield encoder.encode(batch["text"])
 
 
