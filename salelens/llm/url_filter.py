@@ -1,4 +1,4 @@
-"""Allowing and blocking URLs by host and path rules, looked up in a broadcast trie."""
+"""Allowing and blocking URLs by host and path rules, looked up in a broadcast trie, or joined if there are too many."""
 
 import string
 from collections.abc import Iterable, Iterator
@@ -8,13 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salelens.llm.documents import ascii_lower, each, named_struct, with_fields
+from salelens.llm.documents import ascii_lower, each, named_struct, unused_name, with_fields
+from salelens.llm.salting import salted_join
+from salelens.operators.frames import totals
 from salelens.shipping import ship_library
+from salelens.sources.scratch import staged
 
 VERDICTS = ("allow", "block")
 # About 100 MB in each Python worker.
 MAX_TRIE_NODES = 250_000
 
+_RULE_NEEDS = f"A rule needs a verdict in {VERDICTS}, a host, and no path or one from the root"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _MATCH = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
@@ -30,7 +34,7 @@ class Rule:
 
     def __post_init__(self):
         if self.verdict not in VERDICTS or not self.host or self.path[:1] not in ("", "/"):
-            raise ValueError(f"A rule needs a verdict in {VERDICTS}, a host, and no path or one from the root: {self}")
+            raise ValueError(f"{_RULE_NEEDS}: {self}")
 
     @property
     def name(self) -> str:
@@ -81,22 +85,32 @@ class RuleTrie:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[Rule], default: str = "allow", max_nodes: int = MAX_TRIE_NODES
+    pages: DataFrame, rules: Iterable[Rule] | DataFrame, default: str = "allow", max_nodes: int = MAX_TRIE_NODES
 ) -> DataFrame:
-    """Judge the `url` of every row by the longest rule that fits it, without a shuffle.
+    """Judge the `url` of every row by the longest rule that fits it.
 
     Adds `host` (after the first `://` up to `/`, `?` or `#`, with A to Z in lower case; a port stays part of it),
     `path` (from there up to `?` or `#`), `rule` (its host and path; null if none fits) and `verdict` (the rule's, else
-    `default`). `Rule.precedence` settles ties. Rules that need more than `max_nodes` trie nodes are refused.
+    `default`). `Rule.precedence` settles ties.
+
+    Listed rules are broadcast as a trie of at most `max_nodes` nodes, and nothing is shuffled. Give a longer list as a
+    table with the fields of `Rule`, in which a null path is none: it is joined, whatever its size, with equal results.
 
     A URL that is null or has no `://` has an empty host and path, which no rule fits. URLs of any length are read
     whole. Each row is judged on its own, repeated or not, and no other column is read. No rows give no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
-    trie = RuleTrie(rules)
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = with_fields(pages, named_struct({"host": ascii_lower(host), "path": path}))
+    if isinstance(rules, DataFrame):
+        return _judged_by_table(parsed, rules, default)
+    return _judged_by_trie(parsed, RuleTrie(rules), default, max_nodes)
+
+
+def _judged_by_trie(pages: DataFrame, trie: RuleTrie, default: str, max_nodes: int) -> DataFrame:
     if trie.n_nodes > max_nodes:
-        raise ValueError(f"The rules need {trie.n_nodes} trie nodes, more than the {max_nodes} that may be broadcast")
+        raise ValueError(f"The rules need {trie.n_nodes} trie nodes, but {max_nodes} may be broadcast; give a table")
     ship_library(pages.sparkSession)
     shared_trie = pages.sparkSession.sparkContext.broadcast(trie)
 
@@ -105,6 +119,44 @@ def judge_urls(
         matches = map(shared_trie.value.longest_match, each(hosts), each(paths))
         return pa.array([(rule.name, rule.verdict) if rule else (None, default) for rule in matches], _MATCH)
 
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = with_fields(pages, named_struct({"host": ascii_lower(host), "path": path}))
-    return with_fields(parsed, match_rules("host", "path"))
+    return with_fields(pages, match_rules("host", "path"))
+
+
+def _judged_by_table(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+    """Each distinct URL tries the suffixes of its host, and then its path cut to the lengths that their rules have."""
+    rules = staged(_ranked_rules(rules))
+    (depth,) = totals(rules, "coalesce(max(size(split(suffix, '[.]'))), 1)")
+    suffixes = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
+    urls = staged(pages.select("host", "path").distinct()).selectExpr("*", f"explode({suffixes}) AS suffix")
+    hosts = rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    tries = _spread_join(urls, hosts, ["suffix"]).selectExpr(
+        "host", "path", "suffix", "explode(array_distinct(transform(lengths, n -> left(path, n)))) AS prefix"
+    )
+    fitting = _spread_join(staged(tries), rules, ["suffix", "prefix"])
+    matches = staged(fitting.groupBy("host", "path").agg(F.max("ranked").alias("ranked")))
+
+    name = unused_name(pages, "match")
+    match = F.col(name)
+    same_url = (F.col("host") == match["host"]) & (F.col("path") == match["path"])
+    # Adaptive execution splits the partition of a much-repeated URL, since both sides come straight from a shuffle.
+    joined = pages.join(matches.select(F.struct("*").alias(name)).hint("merge"), same_url, "left")
+    results = {"rule": match["ranked"]["rule"], "verdict": F.coalesce(match["ranked"]["verdict"], F.lit(default))}
+    return with_fields(joined, named_struct(results)).drop(name)
+
+
+def _ranked_rules(rules: DataFrame) -> DataFrame:
+    """The winning rule of each host `suffix` and path `prefix`, as a struct that sorts by `Rule.precedence`."""
+    rules = rules.select("verdict", "host", "path").fillna("")
+    is_sound = F.col("verdict").isin(*VERDICTS) & (F.col("host") != "") & F.substring("path", 1, 1).isin("", "/")
+    if unsound := rules.where(~is_sound).first():
+        raise ValueError(f"{_RULE_NEEDS}: {unsound}")
+    rule = F.concat("host", "path")
+    ranked = F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
+    places = rules.groupBy(ascii_lower(F.col("host")).alias("suffix"), F.col("path").alias("prefix"))
+    return places.agg(F.max(ranked).alias("ranked"))
+
+
+def _spread_join(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join that salts keys such as the suffix `com`, which most rows have."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).join(facts, keys)
+    return salted_join(rows, staged(counted), keys)

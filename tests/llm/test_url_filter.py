@@ -1,5 +1,6 @@
 import itertools
 import random
+from dataclasses import astuple
 
 import pytest
 
@@ -8,6 +9,7 @@ from salelens.llm.queries import URL_RULES
 from salelens.llm.url_filter import Rule, RuleTrie, judge_urls
 from tests.llm.corpora import assert_columns_survive, rows, with_clashing_columns
 
+RULE_COLUMNS = "verdict string, host string, path string"
 # The URLs are made up for the tests.
 LONG_HOST, LONG_PATH = "b." * 100_000 + "net", "/es/" + "c/" * 100_000
 CASES = [
@@ -51,6 +53,31 @@ def test_the_trie_agrees_with_trying_every_rule():
         assert all(trie.longest_match(*url) == brute_force(rules, *url) for url in itertools.product(hosts, paths))
 
 
+def test_a_table_of_rules_agrees_with_trying_every_rule(spark):
+    hosts = [".".join(labels) for n in (1, 2, 3) for labels in itertools.product(["a", "ab"], repeat=n)]
+    paths = [""] + ["/" + "".join(chars) for n in range(5) for chars in itertools.product("é/", repeat=n)]
+    chance = random.Random(0)
+    rules = [Rule(chance.choice(["allow", "block"]), chance.choice(hosts), chance.choice(paths)) for _ in range(60)]
+    rules += [*URL_RULES, *URL_RULES, Rule("allow", "a"), Rule("block", "a")]
+    table = spark.createDataFrame([*map(astuple, rules), ("allow", "A", None)], RULE_COLUMNS)
+    urls = [case[:3] for case in CASES] + [(f"x://{host}{path}", host, path) for host in hosts for path in paths]
+    pages = spark.createDataFrame([url[:1] for url in urls * 2], "url string")
+
+    result = judge_urls(with_clashing_columns(pages, "host", "verdict", "match"), table)
+    deciding = {url: brute_force(rules, *url[1:]) for url in urls}
+    expected = {url + ((rule.name, rule.verdict) if rule else (None, "allow")): 2 for url, rule in deciding.items()}
+    assert rows(result, "url", "host", "path", "rule", "verdict") == expected
+    assert_columns_survive(result)
+
+
+def test_empty_and_unsound_tables_of_rules(spark):
+    pages = spark.createDataFrame([("http://example.org/",)], "url string")
+    unsound = spark.createDataFrame([("block", None, "/")], RULE_COLUMNS)
+    assert rows(judge_urls(pages, unsound.limit(0), default="block"), "rule", "verdict") == {(None, "block"): 1}
+    with pytest.raises(ValueError, match="a host"):
+        judge_urls(pages, unsound)
+
+
 def test_blocking_wins_a_tie():
     assert RuleTrie([Rule("block", "A.org"), Rule("allow", "a.org")]).longest_match("a.org", "").verdict == "block"
 
