@@ -10,7 +10,7 @@ from salelens.functions.metrics import lift, root_mean_square
 from salelens.functions.syntax import double
 from salelens.models.tree_inputs import TreeInputs, constant_columns, prepare_training_set
 from salelens.models.tree_scores import EXTRAS
-from salelens.models.trees import MAX_ROUNDS, TreeSettings, fit_trees
+from salelens.models.trees import MAX_ROUNDS, TreeSettings, fit_trees, fits_at_once
 from salelens.operators.frames import aggregate, small_frame, totals, union_all, with_columns
 from salelens.operators.pattern_tiers import NO_TIER
 from salelens.operators.splits import TemporalSplit, validation_split
@@ -55,20 +55,23 @@ def compare_input_sets(
     The best set has the lowest validation error, and among equals the first name. No fit sales give no rows.
     """
     spark, roles = split.rows.sparkSession, validation_split(split.train)
-    if not roles.n_fit:
+    if not roles.n_fit or not input_sets:
         return small_frame(spark, [], _SET_ERRORS)
     constant = constant_columns(roles.fit, sorted({name for inputs in input_sets.values() for name in inputs.names}))
     mean_rmse = _error_of_mean(roles.fit, target)
+    varying = {name: inputs.without(constant) for name, inputs in input_sets.items()}
+    distinct = list(dict.fromkeys(varying.values()))
+    widest = prepare_training_set(roles, max(distinct, key=lambda inputs: len(inputs.names)))
 
     def errors(inputs: TreeInputs) -> tuple[int, float, float, float]:
-        fit = fit_trees(prepare_training_set(roles, inputs), target, settings, max_rounds, seed)
+        data = widest.narrowed(inputs) or prepare_training_set(roles, inputs)
+        fit = fit_trees(data, target, settings, max_rounds, seed)
         tested = totals(fit.model.predict(split.test), mean_rmse, root_mean_square(f"{target} - prediction"))
         return split.n_test, tested[0], fit.best_rmse, tested[1]
 
-    varying = {name: inputs.without(constant) for name, inputs in input_sets.items()}
-    distinct = list(set(varying.values()))
-    found = dict(zip(distinct, run_together(spark, [partial(errors, inputs) for inputs in distinct])))
-    best = min(varying, key=lambda name: (found[varying[name]][2], name), default=None)
+    runs = [partial(errors, inputs) for inputs in distinct]
+    found = dict(zip(distinct, run_together(spark, runs, fits_at_once(widest))))
+    best = min(varying, key=lambda name: (found[varying[name]][2], name))
     records = [(name, ",".join(sorted(inputs.names)), *found[inputs], name == best) for name, inputs in varying.items()]
     return small_frame(spark, records, _SET_ERRORS)
 

@@ -1,10 +1,81 @@
 """What keeps tree fits affordable on many sales: few tasks per job, and no more fits at a time than memory holds."""
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
-from salelens.models import tree_inputs
+from salelens.concurrency import MAX_CONCURRENT_JOBS
+from salelens.models import input_selection, tree_inputs, trees
+from salelens.models.tree_inputs import TRAINING_COLUMNS, TreeInputs, prepare_training_set
+from salelens.operators.splits import validation_split
+from salelens.plans import training
+from salelens.plans.inputs import Inputs
+from tests.samples import at, version, write_data_folder
+
+
+@pytest.fixture(scope="module")
+def sales_dir(spark, tmp_path_factory) -> str:
+    """Every sale has its own weapon type, so a training set with that input needs weightless copies."""
+    sold = [
+        version(str(n), sold_at=at("2026-01-01", days=n), def_index=n, float_value=n % 9 / 10, price=1000 + n % 9 * 99)
+        | {"rarity": n % 4}
+        for n in range(100)
+    ]
+    return write_data_folder(tmp_path_factory.mktemp("sales"), {"sale_versions": sold})
+
+
+@pytest.fixture(scope="module")
+def roles(spark, sales_dir):
+    return validation_split(Inputs(spark, sales_dir).split(*TRAINING_COLUMNS).train)
 
 
 @pytest.mark.parametrize(("n_rows", "tasks"), [(1, 1), (64_000, 3), (700_000, 24), (7_000_000, 24), (40_000_000, 48)])
 def test_tasks_fill_up_before_there_are_more_of_them(n_rows, tasks):
     assert tree_inputs._task_count(n_rows) == tasks
+
+
+@pytest.mark.parametrize(
+    ("query", "n_fits"),
+    [
+        (training.select_model_inputs, 3),
+    ],
+)
+def test_fits_that_fill_the_memory_run_in_turn(spark, sales_dir, monkeypatch, query, n_fits):
+    running, overlaps, fit_block = set(), [], GBTRegressor.fit
+
+    def watched(booster, rows):
+        running.add(booster.uid)
+        overlaps.append(len(running))
+        model = fit_block(booster, rows)
+        running.remove(booster.uid)
+        return model
+
+    monkeypatch.setattr(GBTRegressor, "fit", watched)
+    monkeypatch.setattr(trees, "_CACHED_BYTES_PER_ROW", 2**40)
+    query(spark, sales_dir, max_rounds=1)
+    assert overlaps == [1] * n_fits
+
+
+def test_small_fits_still_run_side_by_side(roles):
+    assert trees.fits_at_once(prepare_training_set(roles)) == MAX_CONCURRENT_JOBS
+
+
+def test_input_sets_share_one_training_set(spark, sales_dir, monkeypatch):
+    prepared = []
+
+    def counted(roles, inputs):
+        prepared.append(inputs)
+        return prepare_training_set(roles, inputs)
+
+    monkeypatch.setattr(input_selection, "prepare_training_set", counted)
+    assert training.select_model_inputs(spark, sales_dir, max_rounds=1).count() == len(input_selection.INPUT_SETS)
+    assert len(prepared) == 1
+
+
+@pytest.mark.parametrize("categorical", [(), ("rarity",), ("rarity", "def_index")])
+def test_a_narrowed_training_set_gives_the_trees_of_one_prepared_on_its_own(roles, categorical):
+    inputs, settings = TreeInputs(("n_stickers", "float_value"), categorical), trees.TreeSettings(0.1, 2, 5, 0.8)
+    narrowed, own = prepare_training_set(roles).narrowed(inputs), prepare_training_set(roles, inputs)
+    assert (narrowed.encoder, narrowed.rows.collect()) == (own.encoder, own.rows.collect())
+    first, second = (trees.fit_trees(data, "target_b", settings, max_rounds=2) for data in (narrowed, own))
+    assert (first.fit_rmse, first.validation_rmse) == (second.fit_rmse, second.validation_rmse)
+    assert own.narrowed(TreeInputs()) is None
