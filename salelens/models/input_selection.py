@@ -84,9 +84,11 @@ def tier_lift(
     if not roles.n_fit:
         return small_frame(spark, [], _TIER_ERRORS)
     variants = run_together(spark, [partial(prepare_training_set, roles, both) for both in (TreeInputs(), WITH_TIER)])
+    runs = [partial(fit_trees, data, target, settings, max_rounds, seed) for target in TARGETS for data in variants]
+    all_fits = run_together(spark, runs, fits_at_once(variants[-1]))
 
     def errors(target: str) -> DataFrame:
-        fits = run_together(spark, [partial(fit_trees, data, target, settings, max_rounds, seed) for data in variants])
+        fits = [fit for fit in all_fits if fit.target == target]
         plain = fits[0].model.predict(split.test).withColumnRenamed("prediction", "plain")
         segments = f"explode(array('all', IF(pattern_tier = '{NO_TIER}', 'untiered', 'tiered')))"
         return aggregate(

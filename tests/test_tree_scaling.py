@@ -37,6 +37,7 @@ def test_tasks_fill_up_before_there_are_more_of_them(n_rows, tasks):
     ("query", "n_fits"),
     [
         (training.select_model_inputs, 3),
+        (training.pattern_tier_lift, 4),
         (training.tune_trees, 6),
     ],
 )
