@@ -81,3 +81,19 @@ def test_a_narrowed_training_set_gives_the_trees_of_one_prepared_on_its_own(role
     first, second = (trees.fit_trees(data, "target_b", settings, max_rounds=2) for data in (narrowed, own))
     assert (first.fit_rmse, first.validation_rmse) == (second.fit_rmse, second.validation_rmse)
     assert own.narrowed(TreeInputs()) is None
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.model_comparison,
+    ],
+)
+def test_a_set_with_rows_for_many_tasks_is_fitted_in_few(spark, sales_dir, monkeypatch, query):
+    def stop(booster, rows):
+        raise InterruptedError(f"{rows.rdd.getNumPartitions()} tasks")
+
+    monkeypatch.setattr(GBTRegressor, "fit", stop)
+    monkeypatch.setattr(tree_inputs, "_MIN_ROWS_PER_TASK", 1)
+    with pytest.raises(InterruptedError, match="^24 tasks$"):
+        query(spark, sales_dir)
