@@ -1,7 +1,7 @@
 """What keeps tree fits affordable on many sales: few tasks per job, and no more fits at a time than memory holds."""
 
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from salelens.concurrency import MAX_CONCURRENT_JOBS
 from salelens.models import input_selection, tree_inputs, trees
@@ -61,6 +61,21 @@ def test_small_fits_still_run_side_by_side(roles):
     assert trees.fits_at_once(prepare_training_set(roles)) == MAX_CONCURRENT_JOBS
 
 
+def test_fit_sales_are_scored_only_when_their_curve_is_read(roles, monkeypatch):
+    scored, evaluate = [], GBTRegressionModel.evaluateEachIteration
+
+    def counted(block, rows, loss):
+        scored.append(rows.where("weight > 0").count())
+        return evaluate(block, rows, loss)
+
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", counted)
+    fit = trees.fit_trees(prepare_training_set(roles), "target_b", max_rounds=2)
+    assert scored == [roles.n_validation]
+    (error,) = fit.model.predict(roles.fit).selectExpr("sqrt(avg(pow(target_b - prediction, 2)))").first()
+    assert len(fit.fit_rmse) == 2 and fit.fit_rmse[fit.best_round - 1] == pytest.approx(error)
+    assert scored == [roles.n_validation, roles.n_fit]
+
+
 def test_input_sets_share_one_training_set(spark, sales_dir, monkeypatch):
     prepared = []
 
