@@ -152,6 +152,15 @@ def test_byte_query(spark, small_dir):
     assert rows(queries.suffix_array_dedup(spark, small_dir)) == {(*r[:3], len(r[3]), sha256(r[4])): 1 for r in found}
 
 
+def test_byte_query_judges_a_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    # The passages are made up for the test: 80 words each, of 399 and 400 bytes.
+    short, long = (" ".join(f"{letter}{n:03}" for n in range(80)) + end for letter, end in (("a", ""), ("b", ".")))
+    texts = [f"<{short}>", f"({short})", f"<{long}>", f"({long})", "nothing repeats here"]
+    frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(queries.suffix_array_dedup(spark, str(tmp_path)), "doc_id", "n_bytes", "n_removed")
+    assert found == Counter([(0, 401, 0), (1, 401, 0), (2, 402, 400), (3, 402, 400), (4, 20, 0)])
+
+
 def test_word_query(spark, medium_dir):
     found = without_repeated_words(stored_rows(medium_dir), 50)
     assert any(row[2] for row in found)
